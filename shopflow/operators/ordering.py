@@ -53,27 +53,35 @@ def _range_expr(key: Column, splits: list[Column]) -> Column:
     return build(0, len(splits))
 
 
-def with_ranges(df: DataFrame, key: Column, num_ranges: int | None = None) -> tuple[DataFrame, int]:
+def with_ranges(
+    df: DataFrame, key: Column, num_ranges: int | None = None, weight: str | None = None
+) -> tuple[DataFrame, int, list[int]]:
     """Add the order key and a deterministic range index to ``df``.
 
-    Returns the frame and the number of ranges.
+    One pass range-partitions the keys and returns, per non-empty range, its
+    smallest key and its row (or weight) total.  The smallest keys become the
+    literal split points; a range's total is exact because a row's range under
+    the literals is the partition it was counted in.  Returns the frame, the
+    number of ranges and the per-range totals.
     """
     spark = df.sparkSession
     n = num_ranges or default_parallelism(spark)
     keyed = df.withColumn(_KEY, key)
     key_type = keyed.schema[_KEY].dataType
-    mins = (
-        keyed.select(_KEY)
+    total = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    summary = (
+        keyed.select(_KEY, *([weight] if weight else []))
         .repartitionByRange(n, _KEY)
         .withColumn("_p", F.spark_partition_id())
         .groupBy("_p")
-        .agg(F.min(_KEY).alias("m"))
+        .agg(F.min(_KEY).alias("m"), total.alias("c"))
         .collect()
     )
-    # one bounded value per range partition; range partitions are in key order
-    ordered = [r["m"] for r in sorted(mins, key=lambda r: r["_p"])]
-    splits = [typed_lit(v, key_type) for v in ordered[1:]]
-    return keyed.withColumn(_RANGE, _range_expr(F.col(_KEY), splits)), len(splits) + 1
+    # one bounded row per range partition; range partitions are in key order
+    ordered = sorted(summary, key=lambda r: r["_p"])
+    splits = [typed_lit(r["m"], key_type) for r in ordered[1:]]
+    counts = [int(r["c"] or 0) for r in ordered] or [0]
+    return keyed.withColumn(_RANGE, _range_expr(F.col(_KEY), splits)), len(splits) + 1, counts
 
 
 def with_global_position(
@@ -90,16 +98,14 @@ def with_global_position(
     for ``w`` items occupies positions ``[position, position + w)``.  Rows
     with equal keys take consecutive positions in an arbitrary order.
     """
-    w_col = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight).cast("long")
-    ranged, n = with_ranges(df.withColumn("_w", w_col), nulls_last_key(order_by), num_ranges)
-    counts = {
-        r[_RANGE]: r["c"] or 0
-        for r in ranged.groupBy(_RANGE).agg(F.sum("_w").alias("c")).collect()
-    }
-    offsets, total = [], 0
-    for i in range(n):
-        offsets.append(total)
-        total += counts.get(i, 0)
+    w_col = F.lit(1) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
+    ranged, n, counts = with_ranges(
+        df.withColumn("_w", w_col.cast("long")), nulls_last_key(order_by), num_ranges, weight="_w"
+    )
+    offsets, running = [], 0
+    for c in counts:
+        offsets.append(running)
+        running += c
     offset_of = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_RANGE) + 1)
     within = Window.partitionBy(_RANGE).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.stages import is_stage
 from shopflow.functions.timeexpr import days, whole_days
-from shopflow.operators.scoring import add_quantile_score, threshold_score
+from shopflow.operators.scoring import QuantileSpec, add_quantile_scores, threshold_score
 from shopflow.schemas import PAYMENT_COMPLETED
 
 CHAMPIONS = "Champions"
@@ -116,8 +116,12 @@ def score_rfm(metrics: DataFrame, group_cols: Sequence[str] = (), q: int = 5) ->
     quantile score of Monetary, F the fixed thresholds 1, 2, 3-4, 5-7, 8+.
     """
     keys = list(group_cols)
-    scored = add_quantile_score(metrics, "Recency", "R_Score", q=q, ascending=False, group_cols=keys)
-    scored = add_quantile_score(scored, "Monetary", "M_Score", q=q, ascending=True, group_cols=keys)
+    scored = add_quantile_scores(
+        metrics,
+        [QuantileSpec("Recency", "R_Score", ascending=False), QuantileSpec("Monetary", "M_Score")],
+        q=q,
+        group_cols=keys,
+    )
     r, f, m = F.col("R_Score"), threshold_score(F.col("Frequency")), F.col("M_Score")
     return scored.withColumn("F_Score", f).select(
         *keys,

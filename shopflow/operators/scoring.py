@@ -12,36 +12,58 @@ Only the q+1 order statistics (and their successors) are needed.  They are
 found without sorting in one task: values are reduced to a (value, count)
 histogram, running counts come from the range helper in
 :mod:`shopflow.operators.ordering`, and the few needed positions are looked up
-with a join.  Everything is computed per group, so many snapshots (months,
-cut-offs) are scored in one pass.  The edge table is tiny: q+1 keys per group.
+with a join against a tiny broadcast table.  Several columns and several
+groups (months, cut-offs) are scored in the same pass: each (column, group)
+is its own distribution.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.operators.ordering import with_global_position
+from shopflow.session import ensure_checkpoint_dir
 
 _G = "_grp"
+_VALUE_TYPE = "decimal(38,4)"
+
+
+@dataclass(frozen=True)
+class QuantileSpec:
+    """Score column ``out`` from ``value``; descending scores are q + 1 - score."""
+
+    value: str
+    out: str
+    ascending: bool = True
 
 
 def _group_key(group_cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.lit(0)
 
 
-def quantile_edges(df: DataFrame, value: str, q: int = 5, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Per group: distinct values ``_d`` and the sorted edge values ``_edges``.
-
-    Returns one row per group with columns ``_grp``, ``_d`` and ``_edges``
-    (array of edge first parts, one per distinct edge key, sorted).
-    """
-    vals = df.filter(F.col(value).isNotNull()).select(_group_key(group_cols).alias(_G), F.col(value).alias("_v"))
-    hist = vals.groupBy(_G, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    placed = with_global_position(hist, [F.col(_G), F.col("_v")], position_col="_cum", weight="_c")
-    stats = placed.groupBy(_G).agg(
+def quantile_edges(
+    df: DataFrame, specs: Sequence[QuantileSpec], q: int = 5, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """One row per (spec, group): ``_s`` spec index, ``_grp``, distinct count ``_d``
+    and the sorted edge values ``_edges`` (one per distinct edge key)."""
+    stacked = df.select(
+        _group_key(group_cols).alias(_G),
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("s"), F.col(sp.value).cast(_VALUE_TYPE).alias("v"))
+                    for i, sp in enumerate(specs)
+                ]
+            )
+        ).alias("_sv"),
+    ).select(F.col("_sv.s").alias("_s"), _G, F.col("_sv.v").alias("_v"))
+    hist = stacked.filter(F.col("_v").isNotNull()).groupBy("_s", _G, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    placed = with_global_position(hist, [F.col("_s"), F.col(_G), F.col("_v")], position_col="_cum", weight="_c")
+    stats = placed.groupBy("_s", _G).agg(
         F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"), F.min("_cum").alias("_start")
     )
     # for k = 0..q: the position i and remainder r of edge k, and the successor i + 1
@@ -53,60 +75,87 @@ def quantile_edges(df: DataFrame, value: str, q: int = 5, group_cols: Sequence[s
         .withColumn("_at", F.col("_start") + F.col("_i") + F.col("_which"))
         .filter((F.col("_which") == 0) | (F.col("_r") > 0))
     )
-    # the lookup table has 2(q+1) rows per group, so it is broadcast and the
-    # histogram is probed where it lies
+    # the lookup table has at most 2(q+1) rows per distribution, so it is
+    # broadcast and the histogram is probed where it lies
     found = F.broadcast(needed).join(
-        placed.select(F.col(_G).alias("_pg"), "_v", "_cum", "_c"),
-        (F.col(_G) == F.col("_pg")) & (F.col("_at") >= F.col("_cum")) & (F.col("_at") < F.col("_cum") + F.col("_c")),
+        placed.select(F.col("_s").alias("_ps"), F.col(_G).alias("_pg"), "_v", "_cum", "_c"),
+        (F.col("_s") == F.col("_ps"))
+        & (F.col(_G) == F.col("_pg"))
+        & (F.col("_at") >= F.col("_cum"))
+        & (F.col("_at") < F.col("_cum") + F.col("_c")),
     )
-    per_edge = found.groupBy(_G, "_d", "_k", "_r").agg(
+    per_edge = found.groupBy("_s", _G, "_d", "_k", "_r").agg(
         F.max(F.when(F.col("_which") == 0, F.col("_v"))).alias("_x"),
         F.max(F.when(F.col("_which") == 1, F.col("_v"))).alias("_x1"),
     )
     keyed = per_edge.select(
+        "_s",
         _G,
         "_d",
         F.struct(
             F.col("_x").alias("x"),
-            F.when((F.col("_r") > 0) & (F.col("_x1") > F.col("_x")), F.col("_r")).otherwise(F.lit(0).cast("long")).alias("r"),
+            F.when((F.col("_r") > 0) & (F.col("_x1") > F.col("_x")), F.col("_r"))
+            .otherwise(F.lit(0).cast("long"))
+            .alias("r"),
         ).alias("_key"),
     )
-    return keyed.groupBy(_G, "_d").agg(F.array_sort(F.collect_set("_key")).alias("_keys")).select(
-        _G, "_d", F.transform("_keys", lambda k: k["x"]).alias("_edges")
+    return keyed.groupBy("_s", _G, "_d").agg(F.array_sort(F.collect_set("_key")).alias("_keys")).select(
+        "_s", _G, "_d", F.transform("_keys", lambda k: k["x"]).alias("_edges")
     )
 
 
-def add_quantile_score(
-    df: DataFrame,
-    value: str,
-    out: str,
-    q: int = 5,
-    ascending: bool = True,
-    group_cols: Sequence[str] = (),
+def add_quantile_scores(
+    df: DataFrame, specs: Sequence[QuantileSpec], q: int = 5, group_cols: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the 1..q quantile score of ``value`` (per group) as ``out``.
+    """Add one 1..q quantile score column per spec (per group).  Null values score null.
 
-    Null values score null.  Descending scores are ``q + 1 - score``.
+    The input is read several times (range split points, edges, the scored
+    rows), so it is first written to the reliable checkpoint folder; later
+    reads start from there instead of recomputing its lineage.
     """
-    edges = quantile_edges(df, value, q, group_cols).withColumnRenamed(_G, "_eg")
-    middle = F.lit((q + 1) // 2)
-    n_bins = F.size("_edges") - 1
-    below = F.size(F.filter("_edges", lambda e: e < F.col(value)))
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
+    edges = quantile_edges(df, specs, q, group_cols)
+    # one row per (spec, group): pivot the specs into columns of one row per group
+    per_group = edges.groupBy(F.col(_G).alias("_eg")).agg(
+        *[
+            F.max(F.when(F.col("_s") == i, F.struct(F.col("_d").alias("d"), F.col("_edges").alias("e")))).alias(
+                f"_q{i}"
+            )
+            for i in range(len(specs))
+        ]
+    )
+    # one row per group: broadcast, so a single group never meets its rows in one task
+    out = df.withColumn("_jg", _group_key(group_cols)).join(
+        F.broadcast(per_group), F.col("_jg") == F.col("_eg"), "left"
+    )
+    for i, sp in enumerate(specs):
+        out = out.withColumn(sp.out, _score(F.col(sp.value), F.col(f"_q{i}"), q, sp.ascending))
+    return out.drop("_jg", "_eg", *[f"_q{i}" for i in range(len(specs))])
+
+
+def _score(value: Column, dist: Column, q: int, ascending: bool) -> Column:
+    v = value.cast(_VALUE_TYPE)
+    edges = dist["e"]
+    n_bins = F.size(edges) - 1
+    below = F.size(F.filter(edges, lambda e: e < v))
     bin_ = F.greatest(below, F.lit(1)) - 1
     spread = F.bround(
         F.lit(1) + F.try_divide(bin_.cast("decimal(10,0)") * F.lit(q - 1), (n_bins - 1).cast("decimal(10,0)")), 0
     ).cast("int")
-    score = (
-        F.when(F.col(value).isNull(), F.lit(None).cast("int"))
-        .when((F.col("_d") <= 1) | (n_bins <= 1), middle)
+    return (
+        F.when(value.isNull(), F.lit(None).cast("int"))
+        .when(dist.isNull() | (dist["d"] <= 1) | (n_bins <= 1), F.lit((q + 1) // 2))
         .otherwise(spread if ascending else F.lit(q + 1) - spread)
         .cast("int")
     )
-    # one row per group: broadcast, so a single group never meets its rows in one task
-    joined = df.withColumn("_jg", _group_key(group_cols)).join(
-        F.broadcast(edges), F.col("_jg") == F.col("_eg"), "left"
-    )
-    return joined.withColumn(out, score).drop("_jg", "_eg", "_d", "_edges")
+
+
+def add_quantile_score(
+    df: DataFrame, value: str, out: str, q: int = 5, ascending: bool = True, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Add the 1..q quantile score of ``value`` (per group) as ``out``."""
+    return add_quantile_scores(df, [QuantileSpec(value, out, ascending)], q, group_cols)
 
 
 def threshold_score(value: Column, edges: Sequence[int] = (0, 1, 2, 4, 7)) -> Column:
