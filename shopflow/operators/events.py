@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.labels import canonical_stage
-from shopflow.functions.timeexpr import minutes
+from shopflow.functions.timeexpr import hour_start, minutes
 from shopflow.operators.ordering import with_global_position
 from shopflow.schemas import (
     ADD_TO_CART,
@@ -62,7 +62,7 @@ def warehouse_events(events: DataFrame) -> DataFrame:
 
 
 def _hour_bucket(ts: str = "event_timestamp") -> Column:
-    return F.date_trunc("hour", F.col(ts))
+    return hour_start(F.col(ts))
 
 
 def sessionize(events: DataFrame, gap_minutes: int = 30, key: str = "user_id") -> DataFrame:
