@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import abandonment, events as event_ops, funnel, kpis, quality
+from shopflow.operators import abandonment, approx, events as event_ops, funnel, identity, kpis, quality
 from shopflow.sources.tables import read_events
 
 _FLAG_INPUT = ["session_id", "user_id", "event_timestamp", "event_type", "cart_value_inr"]
@@ -135,6 +135,21 @@ def late_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.late_event_report(read_events(spark, base_dir, ["event_id", "event_timestamp", "received_at"]))
 
 
+def approx_daily_distinct_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct sessions and users per event date (HyperLogLog++)."""
+    return approx.approx_daily_distinct(read_events(spark, base_dir, ["session_id", "user_id", "event_timestamp"]))
+
+
+def approx_top_users_by_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users holding at least 1% of the rows with a user, such as bots and bulk buyers."""
+    return approx.heavy_users(read_events(spark, base_dir, ["user_id"]))
+
+
+def user_identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users linked through shared sessions into identity groups."""
+    return identity.identity_components(read_events(spark, base_dir, ["session_id", "user_id"]))
+
+
 # --- the same results in DuckDB SQL ----------------------------------------
 
 SESSION_STAGE_FLAGS_SQL = """
@@ -420,3 +435,14 @@ SELECT CAST(event_timestamp AS DATE) AS event_date, count(*)::BIGINT AS events,
        max(floor((epoch_us(received_at) - epoch_us(event_timestamp)) / 1000000.0))::BIGINT AS max_lateness_seconds
 FROM ev GROUP BY 1
 """
+
+APPROX_DAILY_DISTINCT_SESSIONS_EXACT_SQL = """
+SELECT CAST(event_timestamp AS DATE) AS event_date, count(DISTINCT session_id)::BIGINT AS sessions,
+       count(DISTINCT user_id)::BIGINT AS users
+FROM user_events WHERE event_timestamp IS NOT NULL GROUP BY 1
+"""
+
+USER_ROW_COUNTS_SQL = """
+SELECT user_id, count(*)::BIGINT AS n, (SELECT count(*) FROM user_events WHERE user_id IS NOT NULL) AS total
+FROM user_events WHERE user_id IS NOT NULL GROUP BY user_id
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions.timeexpr import days
-from shopflow.operators import kpis, orders as order_ops, rfm
+from shopflow.operators import kpis, models, orders as order_ops, rfm
 from shopflow.plans.orders import (
     BUILD_ORDER_FACT_SQL,
     converted_orders,
@@ -198,6 +198,16 @@ def approx_rfm_quantile_edges(spark: SparkSession, base_dir: str, accuracy: int
     return rows[0].unionByName(rows[1])
 
 
+def rfm_kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data-driven customer groups: k-means on recency, frequency and log spend."""
+    return models.rfm_clusters(rfm_plan(spark, base_dir))
+
+
+def session_conversion_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that a session pays, learned from its early events; held-out split marked."""
+    return models.conversion_model(read_events(spark, base_dir, RFM_INPUT))
+
+
 # --- the same results in DuckDB SQL ----------------------------------------
 
 
