@@ -196,6 +196,7 @@ def orders_to_events(
     prefix: str = "EVT_",
     start: int = 900000,
     loops: Column | None = None,
+    numbered: bool = True,
 ) -> DataFrame:
     """Backfill one completed funnel session per order.
 
@@ -222,6 +223,18 @@ def orders_to_events(
         )
         .withColumn("_n", F.size("_stages"))
     )
+    if not numbered:
+        return sessions.select(
+            "user_id", "session_id", "order_timestamp", "transaction_amount_inr",
+            F.posexplode("_stages").alias("_pos", "event_type"),
+        ).select(
+            F.concat(F.col("session_id"), F.lit("#"), F.col("_pos").cast("string")).alias("event_id"),
+            "user_id",
+            "session_id",
+            (F.col("order_timestamp") + minutes(F.col("_pos") * step_minutes)).alias("event_timestamp"),
+            "event_type",
+            F.col("transaction_amount_inr").alias("cart_value_inr"),
+        )
     placed = with_global_position(sessions, ["session_id"], position_col="_first_pos", weight="_n")
     return placed.select(
         "user_id",

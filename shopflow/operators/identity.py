@@ -5,7 +5,7 @@ user-session graph.  Only sessions carrying two or more users can link
 anyone, so the graph is cut down to those first; every other user is a group
 of one.  Each round is two grouped aggregates (combined map-side, so a hot
 session or user never meets all its edges in one task) and a join; lineage
-is cut with a reliable checkpoint every round, and the loop stops when no
+is cut every round by writing the labels to the reliable checkpoint folder, and the loop stops when no
 label changes (a count, not a collect).
 """
 
@@ -14,27 +14,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.session import ensure_checkpoint_dir
+from shopflow.session import materialize
 
 
 def identity_components(events: DataFrame, max_rounds: int = 100) -> DataFrame:
     """One row per non-null user: ``group_id`` (smallest member id) and ``group_size``."""
-    spark = events.sparkSession
-    ensure_checkpoint_dir(spark)
     pairs = events.filter(F.col("user_id").isNotNull() & F.col("session_id").isNotNull()).select(
         "session_id", "user_id"
     ).distinct()
     shared = pairs.groupBy("session_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select("session_id")
-    edges = pairs.join(shared, "session_id", "left_semi").checkpoint(eager=True)
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint(eager=True)
+    edges = materialize(pairs.join(shared, "session_id", "left_semi"), "identity-edges")
+    labels = materialize(edges.select("user_id").distinct().withColumn("label", F.col("user_id")), "identity-labels")
     for _ in range(max_rounds):
         session_label = edges.join(labels, "user_id").groupBy("session_id").agg(F.min("label").alias("_sl"))
         proposed = edges.join(session_label, "session_id").groupBy("user_id").agg(F.min("_sl").alias("_new"))
         updated = (
             labels.join(proposed, "user_id", "left")
             .select("user_id", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label"))
-            .checkpoint(eager=True)
         )
+        updated = materialize(updated, "identity-labels")
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "user_id").filter(
             F.col("label") != F.col("_old")
         ).count()

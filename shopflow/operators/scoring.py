@@ -22,11 +22,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.operators.ordering import with_global_position
-from shopflow.session import ensure_checkpoint_dir
+from shopflow.session import materialize
 
 _G = "_grp"
 _VALUE_TYPE = "decimal(38,4)"
@@ -45,63 +46,158 @@ def _group_key(group_cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.lit(0)
 
 
-def quantile_edges(
-    df: DataFrame, specs: Sequence[QuantileSpec], q: int = 5, group_cols: Sequence[str] = ()
-) -> DataFrame:
-    """One row per (spec, group): ``_s`` spec index, ``_grp``, distinct count ``_d``
-    and the sorted edge values ``_edges`` (one per distinct edge key)."""
-    stacked = df.select(
-        _group_key(group_cols).alias(_G),
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("s"), F.col(sp.value).cast(_VALUE_TYPE).alias("v"))
-                    for i, sp in enumerate(specs)
-                ]
-            )
-        ).alias("_sv"),
-    ).select(F.col("_sv.s").alias("_s"), _G, F.col("_sv.v").alias("_v"))
-    hist = stacked.filter(F.col("_v").isNotNull()).groupBy("_s", _G, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    placed = with_global_position(hist, [F.col("_s"), F.col(_G), F.col("_v")], position_col="_cum", weight="_c")
-    stats = placed.groupBy("_s", _G).agg(
-        F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"), F.min("_cum").alias("_start")
+def _stack(df: DataFrame, specs: Sequence[QuantileSpec], group_cols: Sequence[str]) -> DataFrame:
+    """One row per (spec, group, non-null value): ``_s``, ``_grp``, ``_v``."""
+    return (
+        df.select(
+            _group_key(group_cols).alias(_G),
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(F.lit(i).alias("s"), F.col(sp.value).cast(_VALUE_TYPE).alias("v"))
+                        for i, sp in enumerate(specs)
+                    ]
+                )
+            ).alias("_sv"),
+        )
+        .select(F.col("_sv.s").alias("_s"), _G, F.col("_sv.v").alias("_v"))
+        .filter(F.col("_v").isNotNull())
     )
-    # for k = 0..q: the position i and remainder r of edge k, and the successor i + 1
-    needed = (
+
+
+def _needed_positions(stats: DataFrame, q: int) -> DataFrame:
+    """For k = 0..q: position i and remainder r of edge k (per distribution)."""
+    return (
         stats.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(q))))
         .withColumn("_i", F.expr(f"(_k * (_n - 1)) div {int(q)}").cast("long"))
         .withColumn("_r", ((F.col("_k") * (F.col("_n") - 1)) % q).cast("long"))
-        .withColumn("_which", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("_at", F.col("_start") + F.col("_i") + F.col("_which"))
-        .filter((F.col("_which") == 0) | (F.col("_r") > 0))
     )
-    # the lookup table has at most 2(q+1) rows per distribution, so it is
-    # broadcast and the histogram is probed where it lies
+
+
+def _order_statistics_by_brackets(stacked: DataFrame, q: int, accuracy: int) -> DataFrame:
+    """x_i and x_(i+1) for every needed position, found inside approximate brackets.
+
+    ``percentile_approx`` returns, for a fraction p, a value whose rank is
+    within n/accuracy of p·n.  Bracketing k/q by 5/accuracy on each side
+    therefore encloses positions i and i + 1 of edge k.  Exact positions
+    come from the count of values below the bracket plus a running count
+    inside it; a bracket holds about 10n/accuracy distinct values, so its
+    window is small.  Returns one row per (distribution, k).
+    """
+    delta = 5.0 / accuracy
+    lo_p = [max(0.0, k / q - delta) for k in range(q + 1)]
+    hi_p = [min(1.0, k / q + delta) for k in range(q + 1)]
+    as_double = F.col("_v").cast("double")
+    stats = stacked.groupBy("_s", _G).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
+        F.percentile_approx(as_double, lo_p + hi_p, accuracy).alias("_cuts"),
+    )
+    needed = (
+        _needed_positions(stats, q)
+        .withColumn("_lo", F.element_at("_cuts", F.col("_k") + 1))
+        .withColumn("_hi", F.element_at("_cuts", F.col("_k") + q + 2))
+        .drop("_cuts")
+    )
+    hist = stacked.groupBy("_s", _G, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_dv", F.col("_v").cast("double"))
+    # at most q + 1 brackets per distribution: broadcast, probe the histogram in place
+    probed = hist.join(F.broadcast(needed.select("_s", _G, "_k", "_lo", "_hi")), ["_s", _G])
+    below = probed.filter(F.col("_dv") < F.col("_lo")).groupBy("_s", _G, "_k").agg(F.sum("_c").alias("_below"))
+    inside = probed.filter((F.col("_dv") >= F.col("_lo")) & (F.col("_dv") <= F.col("_hi")))
+    running = Window.partitionBy("_s", _G, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = (
+        inside.join(below, ["_s", _G, "_k"], "left")
+        .withColumn("_at", F.coalesce("_below", F.lit(0)) + F.sum("_c").over(running) - F.col("_c"))
+        .join(needed.select("_s", _G, "_k", "_i"), ["_s", _G, "_k"])
+    )
+
+    def hit(off: int) -> Column:
+        return (F.col("_at") <= F.col("_i") + off) & (F.col("_i") + off < F.col("_at") + F.col("_c"))
+
+    found = placed.groupBy("_s", _G, "_k").agg(
+        F.max(F.when(hit(0), F.col("_v"))).alias("_x"),
+        F.max(F.when(hit(1), F.col("_v"))).alias("_x1"),
+    )
+    return needed.join(found, ["_s", _G, "_k"], "left").select("_s", _G, "_n", "_min", "_max", "_k", "_i", "_r", "_x", "_x1")
+
+
+def _order_statistics_by_ranges(stacked: DataFrame, q: int) -> DataFrame:
+    """The same order statistics from exact global running counts (range helper)."""
+    hist = stacked.groupBy("_s", _G, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    placed = with_global_position(hist, [F.col("_s"), F.col(_G), F.col("_v")], position_col="_cum", weight="_c")
+    stats = placed.groupBy("_s", _G).agg(
+        F.sum("_c").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"), F.min("_cum").alias("_start")
+    )
+    needed = _needed_positions(stats, q)
     found = F.broadcast(needed).join(
         placed.select(F.col("_s").alias("_ps"), F.col(_G).alias("_pg"), "_v", "_cum", "_c"),
         (F.col("_s") == F.col("_ps"))
         & (F.col(_G) == F.col("_pg"))
-        & (F.col("_at") >= F.col("_cum"))
-        & (F.col("_at") < F.col("_cum") + F.col("_c")),
+        & (F.col("_start") + F.col("_i") + 1 >= F.col("_cum"))
+        & (F.col("_start") + F.col("_i") < F.col("_cum") + F.col("_c")),
     )
-    per_edge = found.groupBy("_s", _G, "_d", "_k", "_r").agg(
-        F.max(F.when(F.col("_which") == 0, F.col("_v"))).alias("_x"),
-        F.max(F.when(F.col("_which") == 1, F.col("_v"))).alias("_x1"),
+    at = F.col("_start") + F.col("_i")
+
+    def inside(p: Column) -> Column:
+        return (F.col("_cum") <= p) & (p < F.col("_cum") + F.col("_c"))
+
+    return found.groupBy("_s", _G, "_n", "_min", "_max", "_k", "_i", "_r").agg(
+        F.max(F.when(inside(at), F.col("_v"))).alias("_x"),
+        F.max(F.when(inside(at + 1), F.col("_v"))).alias("_x1"),
     )
-    keyed = per_edge.select(
-        "_s",
-        _G,
-        "_d",
-        F.struct(
-            F.col("_x").alias("x"),
-            F.when((F.col("_r") > 0) & (F.col("_x1") > F.col("_x")), F.col("_r"))
-            .otherwise(F.lit(0).cast("long"))
-            .alias("r"),
-        ).alias("_key"),
+
+
+def _edges_from_rows(rows, q: int):
+    """Per distribution: (spec, group, degenerate, sorted edge values), or None if incomplete."""
+    by_dist: dict = {}
+    for r in rows:
+        by_dist.setdefault((r["_s"], r["_grp"]), []).append(r)
+    out = []
+    for (spec, grp), ks in by_dist.items():
+        if len(ks) != q + 1:
+            return None
+        keys = set()
+        for r in ks:
+            if r["_x"] is None or (r["_r"] > 0 and r["_x1"] is None):
+                return None
+            keys.add((r["_x"], r["_r"] if r["_r"] > 0 and r["_x1"] > r["_x"] else 0))
+        degenerate = ks[0]["_min"] == ks[0]["_max"]
+        out.append((spec, grp, degenerate, [x for x, _ in sorted(keys)]))
+    return out
+
+
+def quantile_edge_table(
+    df: DataFrame,
+    specs: Sequence[QuantileSpec],
+    q: int = 5,
+    group_cols: Sequence[str] = (),
+    accuracy: int = 10000,
+) -> DataFrame:
+    """One row per group: ``_eg`` and, per spec i, ``_q{i}`` = (deg, edges).
+
+    ``deg`` says the distribution has at most one distinct value; ``edges``
+    are the sorted edge values (one per distinct edge key).  The few order
+    statistics are found in one pass (approximate brackets, then exact
+    positions), collected (at most q + 1 rows per distribution) and checked;
+    should a bracket ever miss, the exact range method is used instead.
+    """
+    spark = df.sparkSession
+    stacked = _stack(df, specs, group_cols)
+    grp_type = stacked.schema[_G].dataType
+    edges = _edges_from_rows(_order_statistics_by_brackets(stacked, q, accuracy).collect(), q)
+    if edges is None:
+        edges = _edges_from_rows(_order_statistics_by_ranges(stacked, q).collect(), q)
+    per_group: dict = {}
+    for spec, grp, degenerate, values in edges or []:
+        per_group.setdefault(grp, [None] * len(specs))[spec] = (degenerate, values)
+    dist_type = T.StructType(
+        [T.StructField("deg", T.BooleanType()), T.StructField("e", T.ArrayType(T.DecimalType(38, 4)))]
     )
-    return keyed.groupBy("_s", _G, "_d").agg(F.array_sort(F.collect_set("_key")).alias("_keys")).select(
-        "_s", _G, "_d", F.transform("_keys", lambda k: k["x"]).alias("_edges")
+    schema = T.StructType(
+        [T.StructField("_eg", grp_type)] + [T.StructField(f"_q{i}", dist_type) for i in range(len(specs))]
     )
+    return spark.createDataFrame([(g, *d) for g, d in per_group.items()], schema)
 
 
 def add_quantile_scores(
@@ -109,22 +205,12 @@ def add_quantile_scores(
 ) -> DataFrame:
     """Add one 1..q quantile score column per spec (per group).  Null values score null.
 
-    The input is read several times (range split points, edges, the scored
-    rows), so it is first written to the reliable checkpoint folder; later
-    reads start from there instead of recomputing its lineage.
+    The input is read twice (edges, then the scored rows), so it is first
+    written once to the reliable checkpoint folder; both reads start there
+    instead of recomputing its lineage.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    edges = quantile_edges(df, specs, q, group_cols)
-    # one row per (spec, group): pivot the specs into columns of one row per group
-    per_group = edges.groupBy(F.col(_G).alias("_eg")).agg(
-        *[
-            F.max(F.when(F.col("_s") == i, F.struct(F.col("_d").alias("d"), F.col("_edges").alias("e")))).alias(
-                f"_q{i}"
-            )
-            for i in range(len(specs))
-        ]
-    )
+    df = materialize(df, "quantile-input")
+    per_group = quantile_edge_table(df, specs, q, group_cols)
     # one row per group: broadcast, so a single group never meets its rows in one task
     out = df.withColumn("_jg", _group_key(group_cols)).join(
         F.broadcast(per_group), F.col("_jg") == F.col("_eg"), "left"
@@ -145,7 +231,7 @@ def _score(value: Column, dist: Column, q: int, ascending: bool) -> Column:
     ).cast("int")
     return (
         F.when(value.isNull(), F.lit(None).cast("int"))
-        .when(dist.isNull() | (dist["d"] <= 1) | (n_bins <= 1), F.lit((q + 1) // 2))
+        .when(dist.isNull() | dist["deg"] | (n_bins <= 1), F.lit((q + 1) // 2))
         .otherwise(spread if ascending else F.lit(q + 1) - spread)
         .cast("int")
     )

@@ -35,7 +35,7 @@ def unpaid_observed_events(events: DataFrame) -> DataFrame:
 
 def combined_events(converted: DataFrame, events: DataFrame) -> DataFrame:
     """Backfilled order sessions plus observed unpaid sessions, renumbered."""
-    backfill = event_ops.orders_to_events(converted)
+    backfill = event_ops.orders_to_events(converted, numbered=False)
     combined = backfill.unionByName(unpaid_observed_events(events))
     return event_ops.sequence_events(combined).select(*EVENT_COLUMNS)
 

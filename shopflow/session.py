@@ -91,3 +91,18 @@ def default_parallelism(spark: SparkSession) -> int:
         return max(1, int(value))
     except ValueError:
         return max(1, os.cpu_count() or 1)
+
+
+def materialize(df, name: str = "table"):
+    """Write ``df`` once as Parquet under the reliable checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but in a single job (an RDD
+    checkpoint recomputes its input a second time to write it).  The folder
+    is shared storage on a cluster, so the result survives executor loss.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/materialized/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -111,3 +111,21 @@ def test_windows_are_partitioned(spark, sf0001, job):
     """Ordered windows never gather all rows into one partition."""
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_bracketed_and_ranged_order_statistics_agree(spark, scale):
+    from shopflow.operators import scoring
+
+    base = os.path.join(data_root(), scale)
+    metrics = rfm.rfm_metrics(
+        read_events(spark, base, customers.RFM_INPUT), rfm.scope_ends(read_events(spark, base, customers.RFM_INPUT))
+    )
+    specs = [scoring.QuantileSpec("Recency", "r"), scoring.QuantileSpec("Monetary", "m")]
+    stacked = scoring._stack(metrics, specs, [])
+    a = scoring._edges_from_rows(scoring._order_statistics_by_brackets(stacked, 5, 10000).collect(), 5)
+    b = scoring._edges_from_rows(scoring._order_statistics_by_ranges(stacked, 5).collect(), 5)
+    assert a is not None and sorted(a) == sorted(b)
+    # a coarse sketch still gives exact results, or falls back to the ranges
+    c = scoring._edges_from_rows(scoring._order_statistics_by_brackets(stacked, 5, 50).collect(), 5)
+    assert c is None or sorted(c) == sorted(b)
