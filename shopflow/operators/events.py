@@ -65,6 +65,16 @@ def _hour_bucket(ts: str = "event_timestamp") -> Column:
     return hour_start(F.col(ts))
 
 
+def _bucketed(ev: DataFrame) -> DataFrame:
+    """Add the hour bucket, stating that it is never null.
+
+    The explicit filter matches the one the optimiser infers for the join
+    back to the bucket summaries, so both branches share one scan and one
+    shuffle (the exchange is reused) instead of reading the events twice.
+    """
+    return ev.withColumn(_BUCKET, _hour_bucket()).filter(F.col(_BUCKET).isNotNull())
+
+
 def sessionize(events: DataFrame, gap_minutes: int = 30, key: str = "user_id") -> DataFrame:
     """Derive session ids from inactivity gaps, per ``key``.
 
@@ -76,10 +86,10 @@ def sessionize(events: DataFrame, gap_minutes: int = 30, key: str = "user_id") -
     session number.
     """
     gap = minutes(gap_minutes)
-    ev = (
-        events.filter(F.col(key).isNotNull() & F.col("event_timestamp").isNotNull())
-        .select("event_id", key, "event_timestamp")
-        .withColumn(_BUCKET, _hour_bucket())
+    ev = _bucketed(
+        events.filter(F.col(key).isNotNull() & F.col("event_timestamp").isNotNull()).select(
+            "event_id", key, "event_timestamp"
+        )
     )
     in_bucket = Window.partitionBy(key, _BUCKET).orderBy("event_timestamp", "event_id")
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -126,10 +136,10 @@ def next_event(events: DataFrame) -> DataFrame:
     count once.  Order is timestamp, then event id; the last event of a
     session gets null.
     """
-    ev = (
-        events.filter(F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull())
-        .select("event_id", "session_id", "event_timestamp", "event_type")
-        .withColumn(_BUCKET, _hour_bucket())
+    ev = _bucketed(
+        events.filter(F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()).select(
+            "event_id", "session_id", "event_timestamp", "event_type"
+        )
     )
     in_bucket = Window.partitionBy("session_id", _BUCKET).orderBy("event_timestamp", "event_id")
     e1 = (

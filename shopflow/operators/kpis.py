@@ -46,21 +46,20 @@ def kpi_measures(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     if "event_type" in by:
         raise ValueError("event_type cannot be a slice: every measure sets its own stage filter")
     keys = list(by)
-    sessions = (
-        events.filter(F.col("session_id").isNotNull())
-        .groupBy(*keys, "session_id")
-        .agg(
-            F.max(stage_flag("event_type", PRODUCT_VIEW)).alias("v"),
-            F.max(stage_flag("event_type", ADD_TO_CART)).alias("c"),
-            F.max(stage_flag("event_type", PAYMENT_COMPLETED)).alias("p"),
-            F.max("cart_value_inr").cast(MONEY).alias("value"),
-        )
+    # rows without a session form one group per slice: they count toward
+    # no measure but still make their slice appear
+    sessions = events.groupBy(*keys, "session_id").agg(
+        F.max(stage_flag("event_type", PRODUCT_VIEW)).alias("v"),
+        F.max(stage_flag("event_type", ADD_TO_CART)).alias("c"),
+        F.max(stage_flag("event_type", PAYMENT_COMPLETED)).alias("p"),
+        F.max("cart_value_inr").cast(MONEY).alias("value"),
     )
+    real = F.col("session_id").isNotNull()
     session_side = sessions.groupBy(*keys).agg(
-        F.sum("v").alias("_viewed"),
-        F.sum("c").alias("_carted"),
-        F.sum("p").alias("_paid"),
-        F.sum(F.when((F.col("c") == 1) & (F.col("p") == 0), F.col("value"))).alias("_lost"),
+        F.sum(F.when(real, F.col("v"))).alias("_viewed"),
+        F.sum(F.when(real, F.col("c"))).alias("_carted"),
+        F.sum(F.when(real, F.col("p"))).alias("_paid"),
+        F.sum(F.when(real & (F.col("c") == 1) & (F.col("p") == 0), F.col("value"))).alias("_lost"),
     )
     payments = (
         events.filter(is_stage("event_type", PAYMENT_COMPLETED))
@@ -70,8 +69,7 @@ def kpi_measures(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .agg(F.sum("value").alias("_completed"))
     )
     if keys:
-        slices = events.select(*keys).distinct()
-        joined = _left_join_null_safe(_left_join_null_safe(slices, session_side, keys), payments, keys)
+        joined = _left_join_null_safe(session_side, payments, keys)
     else:
         joined = _one_row(session_side, payments)
     zero = F.lit(0)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions.timeexpr import days
-from shopflow.operators import kpis, models, orders as order_ops, rfm
+from shopflow.operators import funnel, kpis, models, orders as order_ops, rfm
+from shopflow.plans.clickstream import KPI_SQL_TEMPLATE, SESSION_STAGE_FLAGS_SQL, SUMMARY_SELECT_SQL
 from shopflow.plans.orders import (
     BUILD_ORDER_FACT_SQL,
     converted_orders,
@@ -18,7 +19,7 @@ from shopflow.plans.orders import (
     quantile_score_sql,
 )
 from shopflow.session import output_path
-from shopflow.sources.tables import read_events
+from shopflow.sources.tables import read_events, read_payments
 from shopflow.sources.warehouse import declare_table, replace_table_contents, write_csv
 
 RFM_INPUT = ["event_id", "user_id", "session_id", "event_timestamp", "event_type", "cart_value_inr"]
@@ -208,6 +209,52 @@ def session_conversion_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.conversion_model(read_events(spark, base_dir, RFM_INPUT))
 
 
+def funnel_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The SQL funnel summary per RFM segment of each (session, user) pair's user.
+
+    Pairs of users without a segment (including a null user) form the null
+    slice.  Shows where in the funnel each customer group drops off.
+    """
+    events = read_events(spark, base_dir, RFM_INPUT)
+    segments = rfm.rfm_segments(events).select("user_id", "Customer_Segment")
+    flags = funnel.session_stage_flags(events).join(segments, "user_id", "left")
+    return funnel.funnel_summary(flags, by=["Customer_Segment"])
+
+
+def payment_mix_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payment types per customer segment, scored from prepared orders.
+
+    Segments come from order-based RFM; payments are the distinct payment
+    rows of the prepared orders.  Per (segment, payment type): payment rows,
+    orders, paid value in BRL and its share of the segment's paid value.
+    """
+    converted = converted_orders(spark, base_dir)
+    segments = rfm.rfm_segments(order_ops.orders_as_payments(converted)).select("user_id", "Customer_Segment")
+    payments = read_payments(spark, base_dir, ["order_id", "payment_sequential", "payment_type", "payment_value"])
+    rows = (
+        payments.dropDuplicates(["order_id", "payment_sequential"])
+        .join(converted.select("order_id", "user_id"), "order_id")
+        .join(segments, "user_id", "left")
+    )
+    per_type = rows.groupBy("Customer_Segment", "payment_type").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_distinct("order_id").alias("orders"),
+        F.coalesce(F.sum("payment_value"), F.lit(0)).cast("decimal(22,2)").alias("value_brl"),
+    )
+    totals = per_type.groupBy(F.col("Customer_Segment").alias("_seg")).agg(F.sum("value_brl").alias("_total"))
+    # one row per segment (at most seven): broadcast
+    return per_type.join(F.broadcast(totals), F.col("Customer_Segment").eqNullSafe(F.col("_seg"))).select(
+        "Customer_Segment",
+        "payment_type",
+        "payments",
+        "orders",
+        "value_brl",
+        F.try_divide(F.col("value_brl").cast("double"), F.when(F.col("_total") != 0, F.col("_total").cast("double"))).alias(
+            "value_share"
+        ),
+    )
+
+
 # --- the same results in DuckDB SQL ----------------------------------------
 
 
@@ -282,3 +329,36 @@ SELECT coalesce(prev.Customer_Segment, 'none') AS previous_segment,
 FROM prev FULL OUTER JOIN cur ON prev.user_id = cur.user_id
 GROUP BY 1, 2
 """
+
+FUNNEL_BY_SEGMENT_SQL = f"""
+WITH r AS ({RFM_SEGMENTS_SQL}),
+flags AS (
+  SELECT f.*, r.Customer_Segment FROM ({SESSION_STAGE_FLAGS_SQL}) f LEFT JOIN r ON f.user_id = r.user_id)
+SELECT Customer_Segment, {SUMMARY_SELECT_SQL}
+FROM flags GROUP BY Customer_Segment
+"""
+
+PAYMENT_MIX_BY_SEGMENT_SQL = f"""
+WITH r AS ({RFM_FROM_ORDER_FACT_SQL}),
+o AS ({BUILD_ORDER_FACT_SQL}),
+p AS (SELECT DISTINCT order_id, payment_sequential, payment_type, payment_value FROM order_payments),
+j AS (SELECT r.Customer_Segment, p.* FROM p JOIN o USING (order_id) LEFT JOIN r ON o.user_id = r.user_id),
+t AS (SELECT Customer_Segment, payment_type, count(*) AS payments, count(DISTINCT order_id) AS orders,
+             coalesce(sum(payment_value), 0) AS value_brl FROM j GROUP BY 1, 2),
+s AS (SELECT Customer_Segment, sum(value_brl) AS total FROM t GROUP BY 1)
+SELECT t.Customer_Segment, payment_type, payments::BIGINT, orders::BIGINT, value_brl::DOUBLE,
+       CASE WHEN total <> 0 THEN value_brl / total END::DOUBLE AS value_share
+FROM t JOIN s ON t.Customer_Segment IS NOT DISTINCT FROM s.Customer_Segment
+"""
+
+KPI_PANEL_BY_SEGMENT_SQL = KPI_SQL_TEMPLATE.format(
+    source=f"""(SELECT e.*, r.Customer_Segment FROM user_events e
+                LEFT JOIN ({RFM_SEGMENTS_SQL}) r ON e.user_id = r.user_id)""",
+    slice_expr="",
+    where="",
+    slice_key="Customer_Segment,",
+    group_slice="GROUP BY Customer_Segment",
+    slice_out="Customer_Segment,",
+    join_a="LEFT JOIN a ON keys.Customer_Segment IS NOT DISTINCT FROM a.Customer_Segment",
+    join_pay="LEFT JOIN pay ON keys.Customer_Segment IS NOT DISTINCT FROM pay.Customer_Segment",
+)

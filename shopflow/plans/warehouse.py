@@ -62,7 +62,10 @@ def write_event_layout(spark: SparkSession, base_dir: str, buckets: int | None =
 
     Reading one event type prunes other partitions; a session lookup reads
     one bucket (bucket pruning) and few row groups, since rows are sorted by
-    session; user lookups use Parquet bloom filters on ``user_id``.
+    session; user lookups use Parquet bloom filters on ``user_id``.  Rows are
+    hash-partitioned by session first so each task writes one bucket; a
+    session holding a large share of rows therefore lands in one writer task,
+    which is the price of keeping every session in a single bucket.
     Returns the stored table read back, without the partition key.
     """
     n = buckets or default_parallelism(spark)
@@ -108,12 +111,14 @@ def create_event_store(initial: DataFrame, buckets: int | None = None) -> None:
     """Replace the event store with one row per distinct event id of ``initial``.
 
     The store is bucketed by ``event_id``, so later merges anti-join against
-    it without shuffling the stored side.
+    it without shuffling the stored side.  Rows are hash-partitioned by the
+    bucket column first, so each task writes one file per bucket.
     """
     spark = initial.sparkSession
     n = buckets or default_parallelism(spark)
     (
         initial.dropDuplicates(["event_id"])
+        .repartition(n, "event_id")
         .write.mode("overwrite")
         .option("path", output_path(spark, STORE_TABLE))
         .bucketBy(n, "event_id")
