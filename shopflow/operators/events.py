@@ -171,14 +171,18 @@ def stage_transitions(next_events: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("transitions"))
 
 
-def sequence_events(events: DataFrame, prefix: str = "EVT_", start: int = 900000) -> DataFrame:
+def sequence_events(
+    events: DataFrame, prefix: str = "EVT_", start: int = 900000, materialize_input: bool = False
+) -> DataFrame:
     """Renumber events consecutively in (session, timestamp, event id) order.
 
     Session ids compare as binary strings, nulls sort last in each key, and
     the original id is kept as ``old_event_id``.  Identical rows take adjacent
     positions in either order.
     """
-    positioned = with_global_position(events, ["session_id", "event_timestamp", "event_id"])
+    positioned = with_global_position(
+        events, ["session_id", "event_timestamp", "event_id"], materialize_input=materialize_input
+    )
     return positioned.select(
         F.concat(F.lit(prefix), (F.col("position") + F.lit(start)).cast("string")).alias("event_id"),
         F.col("event_id").alias("old_event_id"),
@@ -245,7 +249,9 @@ def orders_to_events(
             "event_type",
             F.col("transaction_amount_inr").alias("cart_value_inr"),
         )
-    placed = with_global_position(sessions, ["session_id"], position_col="_first_pos", weight="_n")
+    placed = with_global_position(
+        sessions, ["session_id"], position_col="_first_pos", weight="_n", materialize_input=True
+    )
     return placed.select(
         "user_id",
         "session_id",

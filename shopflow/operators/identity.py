@@ -1,7 +1,8 @@
 """Identity groups: users linked by shared sessions, followed transitively.
 
-Connected components by alternating min-label propagation on the bipartite
-user-session graph.  Only sessions carrying two or more users can link
+Connected components by min-label propagation on the bipartite user-session
+graph, with pointer jumping (a user adopts its label's label) so long chains
+collapse in logarithmically many rounds.  Only sessions carrying two or more users can link
 anyone, so the graph is cut down to those first; every other user is a group
 of one.  Each round is two grouped aggregates (combined map-side, so a hot
 session or user never meets all its edges in one task) and a join; lineage
@@ -28,11 +29,14 @@ def identity_components(events: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         session_label = edges.join(labels, "user_id").groupBy("session_id").agg(F.min("label").alias("_sl"))
         proposed = edges.join(session_label, "session_id").groupBy("user_id").agg(F.min("_sl").alias("_new"))
-        updated = (
-            labels.join(proposed, "user_id", "left")
-            .select("user_id", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label"))
+        stepped = labels.join(proposed, "user_id", "left").select(
+            "user_id", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label")
         )
-        updated = materialize(updated, "identity-labels")
+        # pointer jumping: take the label's own label, halving chains each round
+        jumped = stepped.join(
+            stepped.select(F.col("user_id").alias("label"), F.col("label").alias("_jump")), "label", "left"
+        ).select("user_id", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"))
+        updated = materialize(jumped, "identity-labels")
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "user_id").filter(
             F.col("label") != F.col("_old")
         ).count()

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.literals import typed_lit
-from shopflow.session import default_parallelism
+from shopflow.session import default_parallelism, materialize
 
 _KEY = "_order_key"
 _RANGE = "_order_range"
@@ -90,6 +90,7 @@ def with_global_position(
     position_col: str = "position",
     weight: str | Column | None = None,
     num_ranges: int | None = None,
+    materialize_input: bool = False,
 ) -> DataFrame:
     """Add the 0-based position of each row in the global order ``order_by``.
 
@@ -97,7 +98,13 @@ def with_global_position(
     of the weights of all earlier rows (a running offset), so a row standing
     for ``w`` items occupies positions ``[position, position + w)``.  Rows
     with equal keys take consecutive positions in an arbitrary order.
+
+    The input is read by the range pass and by the final numbering; with
+    ``materialize_input`` a derived input (joins, aggregates) is written
+    once to the checkpoint folder instead of being recomputed for each read.
     """
+    if materialize_input:
+        df = materialize(df, "ordered-input")
     w_col = F.lit(1) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
     ranged, n, counts = with_ranges(
         df.withColumn("_w", w_col.cast("long")), nulls_last_key(order_by), num_ranges, weight="_w"

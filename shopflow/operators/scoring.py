@@ -79,10 +79,13 @@ def _order_statistics_by_brackets(stacked: DataFrame, q: int, accuracy: int) ->
 
     ``percentile_approx`` returns, for a fraction p, a value whose rank is
     within n/accuracy of p·n.  Bracketing k/q by 5/accuracy on each side
-    therefore encloses positions i and i + 1 of edge k.  Exact positions
-    come from the count of values below the bracket plus a running count
-    inside it; a bracket holds about 10n/accuracy distinct values, so its
-    window is small.  Returns one row per (distribution, k).
+    leaves a margin of 4n/accuracy positions, so for n above ``accuracy``
+    the bracket encloses positions i and i + 1 of edge k; a distribution of
+    at most ``accuracy`` values is bracketed by its minimum and maximum.
+    Exact positions come from the count of values below the bracket plus a
+    running count inside it; a bracket holds at most about 10n/accuracy (or
+    ``accuracy``) distinct values, so its window is small.  Returns one row
+    per (distribution, k).
     """
     delta = 5.0 / accuracy
     lo_p = [max(0.0, k / q - delta) for k in range(q + 1)]
@@ -96,8 +99,18 @@ def _order_statistics_by_brackets(stacked: DataFrame, q: int, accuracy: int) ->
     )
     needed = (
         _needed_positions(stats, q)
-        .withColumn("_lo", F.element_at("_cuts", F.col("_k") + 1))
-        .withColumn("_hi", F.element_at("_cuts", F.col("_k") + q + 2))
+        .withColumn(
+            "_lo",
+            F.when(F.col("_n") <= accuracy, F.col("_min").cast("double")).otherwise(
+                F.element_at("_cuts", F.col("_k") + 1)
+            ),
+        )
+        .withColumn(
+            "_hi",
+            F.when(F.col("_n") <= accuracy, F.col("_max").cast("double")).otherwise(
+                F.element_at("_cuts", F.col("_k") + q + 2)
+            ),
+        )
         .drop("_cuts")
     )
     hist = stacked.groupBy("_s", _G, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_dv", F.col("_v").cast("double"))

@@ -37,7 +37,7 @@ def combined_events(converted: DataFrame, events: DataFrame) -> DataFrame:
     """Backfilled order sessions plus observed unpaid sessions, renumbered."""
     backfill = event_ops.orders_to_events(converted, numbered=False)
     combined = backfill.unionByName(unpaid_observed_events(events))
-    return event_ops.sequence_events(combined).select(*EVENT_COLUMNS)
+    return event_ops.sequence_events(combined, materialize_input=True).select(*EVENT_COLUMNS)
 
 
 def run_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,7 +50,9 @@ def test_conform_handles_spelling_variants():
         assert canonical_stage_label(raw) == want
 
 
-def test_monthly_history_equals_scoring_each_month(spark, sf0001):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_monthly_history_equals_scoring_each_month(spark, scale):
+    sf0001 = os.path.join(data_root(), scale)
     ev = read_events(spark, sf0001, customers.RFM_INPUT)
     history = customers.monthly_rfm(ev).select("snapshot_month", "user_id", "R_Score", "F_Score", "M_Score", "Customer_Segment")
     months = sorted(r[0] for r in ev.filter("event_timestamp is not null")
@@ -113,7 +115,7 @@ def test_windows_are_partitioned(spark, sf0001, job):
     assert "SinglePartition" not in plan
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_bracketed_and_ranged_order_statistics_agree(spark, scale):
     from shopflow.operators import scoring
 
