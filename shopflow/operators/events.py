@@ -9,8 +9,6 @@ exact because a bucket's first event only needs the last event before it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -234,20 +232,21 @@ def orders_to_events(
             "order_timestamp",
             "transaction_amount_inr",
             F.when(loop, looping).otherwise(linear).alias("_stages"),
+            loop.alias("_loops"),
         )
         .withColumn("_n", F.size("_stages"))
     )
     if not numbered:
-        return sessions.select(
-            "user_id", "session_id", "order_timestamp", "transaction_amount_inr",
-            F.posexplode("_stages").alias("_pos", "event_type"),
-        ).select(
-            F.concat(F.col("session_id"), F.lit("#"), F.col("_pos").cast("string")).alias("event_id"),
-            "user_id",
-            "session_id",
-            (F.col("order_timestamp") + minutes(F.col("_pos") * step_minutes)).alias("event_timestamp"),
-            "event_type",
-            F.col("transaction_amount_inr").alias("cart_value_inr"),
+        return expand_session_events(
+            sessions.select(
+                "session_id",
+                "user_id",
+                F.col("order_timestamp").alias("base_ts"),
+                F.col("transaction_amount_inr").alias("cart_value"),
+                F.lit(3).alias("reach_stage"),
+                F.col("_loops").alias("non_linear"),
+            ),
+            step_minutes,
         )
     placed = with_global_position(
         sessions, ["session_id"], position_col="_first_pos", weight="_n", materialize_input=True
@@ -269,6 +268,48 @@ def orders_to_events(
     )
 
 
+def expand_session_events(sessions: DataFrame, step_minutes: int = 3) -> DataFrame:
+    """Unnest session summaries into one event per stage reached.
+
+    Input columns: ``session_id``, ``user_id``, ``base_ts``, ``cart_value``,
+    ``reach_stage`` (0 = view only .. 3 = payment) and ``non_linear``.  A
+    session reaching checkout or further with ``non_linear`` set browses
+    again right after its cart (a second view).  Events are ``step_minutes``
+    apart from ``base_ts``; view-only sessions carry value 0.  Event ids are
+    the session id and the step; number them with :func:`sequence_events`.
+    """
+    stages = F.slice(
+        F.array(*[F.lit(s) for s in (PRODUCT_VIEW, ADD_TO_CART, CHECKOUT_INITIATED, PAYMENT_COMPLETED)]),
+        1,
+        F.col("reach_stage") + 1,
+    )
+    with_loop = F.when(
+        F.coalesce(F.col("non_linear"), F.lit(False)) & (F.col("reach_stage") >= 2),
+        F.concat(F.slice(stages, 1, 2), F.array(F.lit(PRODUCT_VIEW)), F.slice(stages, 3, 2)),
+    ).otherwise(stages)
+    value = F.when(F.col("reach_stage") == 0, F.lit(0)).otherwise(F.col("cart_value")).cast(
+        sessions.schema["cart_value"].dataType
+    )
+    return sessions.select(
+        "session_id", "user_id", "base_ts", value.alias("_value"), F.posexplode(with_loop).alias("_pos", "event_type")
+    ).select(
+        F.concat(F.col("session_id"), F.lit("#"), F.col("_pos").cast("string")).alias("event_id"),
+        "user_id",
+        "session_id",
+        (F.col("base_ts") + minutes(F.col("_pos") * step_minutes)).alias("event_timestamp"),
+        "event_type",
+        F.col("_value").alias("cart_value_inr"),
+    )
+
+
+def union_event_logs(*logs: DataFrame) -> DataFrame:
+    """Append event logs by column name, keeping duplicates."""
+    out = logs[0]
+    for log in logs[1:]:
+        out = out.unionByName(log)
+    return out
+
+
 def latest_user_history(events: DataFrame, user_id: str | None = None) -> DataFrame:
     """One user's distinct events ordered by time (nulls last), then event id.
 
@@ -293,7 +334,3 @@ def latest_user_history(events: DataFrame, user_id: str | None = None) -> DataFr
         .dropDuplicates(["event_id"])
         .orderBy(F.col("event_timestamp").asc_nulls_last(), F.col("event_id"))
     )
-
-
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)

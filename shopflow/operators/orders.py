@@ -165,18 +165,3 @@ def orders_as_payments(converted: DataFrame) -> DataFrame:
         F.col("transaction_amount_inr").alias("cart_value_inr"),
     )
 
-
-__all__ = [
-    "MONEY",
-    "build_order_fact",
-    "convert_currency",
-    "customer_identity",
-    "distinct_orders",
-    "distinct_users",
-    "order_daily_totals",
-    "order_fact_rejects",
-    "order_time_span",
-    "orders_as_payments",
-    "payment_totals",
-    "repeat_buyer_share",
-]

@@ -233,12 +233,17 @@ def add_quantile_scores(
     return out.drop("_jg", "_eg", *[f"_q{i}" for i in range(len(specs))])
 
 
-def _score(value: Column, dist: Column, q: int, ascending: bool) -> Column:
+def _bin(value: Column, dist: Column) -> Column:
+    """0-based right-closed bin of ``value`` among the distinct edges; the first bin holds the minimum."""
     v = value.cast(_VALUE_TYPE)
+    below = F.size(F.filter(dist["e"], lambda e: e < v))
+    return F.when(value.isNotNull() & dist.isNotNull(), F.greatest(below, F.lit(1)) - 1)
+
+
+def _score(value: Column, dist: Column, q: int, ascending: bool) -> Column:
     edges = dist["e"]
     n_bins = F.size(edges) - 1
-    below = F.size(F.filter(edges, lambda e: e < v))
-    bin_ = F.greatest(below, F.lit(1)) - 1
+    bin_ = _bin(value, dist)
     spread = F.bround(
         F.lit(1) + F.try_divide(bin_.cast("decimal(10,0)") * F.lit(q - 1), (n_bins - 1).cast("decimal(10,0)")), 0
     ).cast("int")
@@ -257,6 +262,35 @@ def add_quantile_score(
     return add_quantile_scores(df, [QuantileSpec(value, out, ascending)], q, group_cols)
 
 
+def add_quantile_bins(
+    df: DataFrame, value: str, out: str, q: int = 5, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Add the 0-based quantile bin of ``value`` (repeated edges collapse) as ``out``.
+
+    With at most one distinct value there are no bins and the result is null.
+    """
+    df = materialize(df, "quantile-input")
+    per_group = quantile_edge_table(df, [QuantileSpec(value, out)], q, group_cols)
+    out_df = df.withColumn("_jg", _group_key(group_cols)).join(
+        F.broadcast(per_group), F.col("_jg") == F.col("_eg"), "left"
+    )
+    dist = F.col("_q0")
+    return out_df.withColumn(out, F.when(~dist["deg"], _bin(F.col(value), dist)).cast("int")).drop("_jg", "_eg", "_q0")
+
+
+def dense_rank_values(df: DataFrame, value: str, out: str = "dense_rank") -> DataFrame:
+    """Global ascending dense rank of ``value`` (1-based; equal values tie; nulls get null).
+
+    Distinct values are numbered with the range helper, so no single task
+    sorts the whole column; the ranks are joined back by value.
+    """
+    distinct = df.select(F.col(value).alias("_dv")).filter(F.col("_dv").isNotNull()).distinct()
+    ranked = with_global_position(distinct, ["_dv"], position_col="_pos", materialize_input=True)
+    return df.join(ranked, F.col(value).eqNullSafe(F.col("_dv")), "left").select(
+        *[F.col(c) for c in df.columns], (F.col("_pos") + 1).cast("long").alias(out)
+    )
+
+
 def threshold_score(value: Column, edges: Sequence[int] = (0, 1, 2, 4, 7)) -> Column:
     """Right-closed fixed bins scored 1..len(edges); null at or below the first edge.
 
