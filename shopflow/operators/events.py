@@ -92,11 +92,11 @@ def sessionize(events: DataFrame, gap_minutes: int = 30, key: str = "user_id") -
     in_bucket = Window.partitionBy(key, _BUCKET).orderBy("event_timestamp", "event_id")
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_ts = F.lag("event_timestamp").over(in_bucket)
-    e1 = (
-        ev.withColumn("_prev_id", F.lag("event_id").over(in_bucket))
-        .withColumn("_inner_start", (prev_ts.isNotNull() & (F.col("event_timestamp") > prev_ts + gap)).cast("int"))
-        .withColumn("_run", F.sum("_inner_start").over(running))
-    )
+    e1 = ev.select(
+        "*",
+        F.lag("event_id").over(in_bucket).alias("_prev_id"),
+        (prev_ts.isNotNull() & (F.col("event_timestamp") > prev_ts + gap)).cast("int").alias("_inner_start"),
+    ).withColumn("_run", F.sum("_inner_start").over(running))
     per_bucket = e1.groupBy(key, _BUCKET).agg(
         F.min("event_timestamp").alias("_first"),
         F.max("event_timestamp").alias("_last"),
@@ -104,8 +104,8 @@ def sessionize(events: DataFrame, gap_minutes: int = 30, key: str = "user_id") -
     )
     across = Window.partitionBy(key).orderBy(_BUCKET)
     prev_last = F.lag("_last").over(across)
-    per_bucket = per_bucket.withColumn(
-        "_opens", (prev_last.isNull() | (F.col("_first") > prev_last + gap)).cast("long")
+    per_bucket = per_bucket.select(
+        "*", (prev_last.isNull() | (F.col("_first") > prev_last + gap)).cast("long").alias("_opens")
     ).withColumn(
         "_offset",
         F.coalesce(
@@ -140,11 +140,11 @@ def next_event(events: DataFrame) -> DataFrame:
         )
     )
     in_bucket = Window.partitionBy("session_id", _BUCKET).orderBy("event_timestamp", "event_id")
-    e1 = (
-        ev.withColumn("_next_id", F.lead("event_id").over(in_bucket))
-        .withColumn("_next_type", F.lead("event_type").over(in_bucket))
-        .filter(F.col("_next_id").isNull() | (F.col("_next_id") != F.col("event_id")))
-    )
+    e1 = ev.select(
+        "*",
+        F.lead("event_id").over(in_bucket).alias("_next_id"),
+        F.lead("event_type").over(in_bucket).alias("_next_type"),
+    ).filter(F.col("_next_id").isNull() | (F.col("_next_id") != F.col("event_id")))
     firsts = ev.groupBy("session_id", _BUCKET).agg(
         F.min(F.struct("event_timestamp", "event_id", "event_type")).alias("_first")
     )

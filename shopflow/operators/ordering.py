@@ -115,8 +115,7 @@ def with_global_position(
         running += c
     offset_of = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_RANGE) + 1)
     within = Window.partitionBy(_RANGE).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        ranged.repartitionById(n, F.col(_RANGE))
-        .withColumn(position_col, offset_of + F.sum("_w").over(within) - F.col("_w"))
-        .drop(_KEY, _RANGE, "_w")
+    keep = [c for c in df.columns]
+    return ranged.repartitionById(n, F.col(_RANGE)).select(
+        *keep, (offset_of + F.sum("_w").over(within) - F.col("_w")).alias(position_col)
     )

@@ -67,10 +67,12 @@ def _stack(df: DataFrame, specs: Sequence[QuantileSpec], group_cols: Sequence[st
 
 def _needed_positions(stats: DataFrame, q: int) -> DataFrame:
     """For k = 0..q: position i and remainder r of edge k (per distribution)."""
-    return (
-        stats.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(q))))
-        .withColumn("_i", F.expr(f"(_k * (_n - 1)) div {int(q)}").cast("long"))
-        .withColumn("_r", ((F.col("_k") * (F.col("_n") - 1)) % q).cast("long"))
+    k = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(q))).alias("_k"))
+    return k.withColumns(
+        {
+            "_i": F.expr(f"(_k * (_n - 1)) div {int(q)}").cast("long"),
+            "_r": ((F.col("_k") * (F.col("_n") - 1)) % q).cast("long"),
+        }
     )
 
 
@@ -97,23 +99,20 @@ def _order_statistics_by_brackets(stacked: DataFrame, q: int, accuracy: int) ->
         F.max("_v").alias("_max"),
         F.percentile_approx(as_double, lo_p + hi_p, accuracy).alias("_cuts"),
     )
-    needed = (
-        _needed_positions(stats, q)
-        .withColumn(
-            "_lo",
-            F.when(F.col("_n") <= accuracy, F.col("_min").cast("double")).otherwise(
-                F.element_at("_cuts", F.col("_k") + 1)
-            ),
-        )
-        .withColumn(
-            "_hi",
-            F.when(F.col("_n") <= accuracy, F.col("_max").cast("double")).otherwise(
-                F.element_at("_cuts", F.col("_k") + q + 2)
-            ),
-        )
-        .drop("_cuts")
+    small = F.col("_n") <= accuracy
+    needed = _needed_positions(stats, q).select(
+        "_s",
+        _G,
+        "_n",
+        "_min",
+        "_max",
+        "_k",
+        "_i",
+        "_r",
+        F.when(small, F.col("_min").cast("double")).otherwise(F.element_at("_cuts", F.col("_k") + 1)).alias("_lo"),
+        F.when(small, F.col("_max").cast("double")).otherwise(F.element_at("_cuts", F.col("_k") + q + 2)).alias("_hi"),
     )
-    hist = stacked.groupBy("_s", _G, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_dv", F.col("_v").cast("double"))
+    hist = stacked.groupBy("_s", _G, "_v").agg(F.count(F.lit(1)).alias("_c"), F.first(F.col("_v").cast("double")).alias("_dv"))
     # at most q + 1 brackets per distribution: broadcast, probe the histogram in place
     probed = hist.join(F.broadcast(needed.select("_s", _G, "_k", "_lo", "_hi")), ["_s", _G])
     below = probed.filter(F.col("_dv") < F.col("_lo")).groupBy("_s", _G, "_k").agg(F.sum("_c").alias("_below"))
@@ -121,7 +120,7 @@ def _order_statistics_by_brackets(stacked: DataFrame, q: int, accuracy: int) ->
     running = Window.partitionBy("_s", _G, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = (
         inside.join(below, ["_s", _G, "_k"], "left")
-        .withColumn("_at", F.coalesce("_below", F.lit(0)) + F.sum("_c").over(running) - F.col("_c"))
+        .select("*", (F.coalesce("_below", F.lit(0)) + F.sum("_c").over(running) - F.col("_c")).alias("_at"))
         .join(needed.select("_s", _G, "_k", "_i"), ["_s", _G, "_k"])
     )
 
