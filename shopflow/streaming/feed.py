@@ -33,10 +33,16 @@ def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
 
 
 def stream_location(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    """(checkpoint folder, sink folder) of stream ``name`` reading ``source``."""
+    """(checkpoint folder, sink folder) of stream ``name`` reading ``source``.
+
+    Checkpoints go under ``spark.sql.streaming.checkpointLocation`` when the
+    cluster sets it, else next to the sink under the warehouse root.
+    """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     root = output_path(spark, f"streams/{name}-{tag}")
-    return f"{root}/checkpoint", f"{root}/sink"
+    configured = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    checkpoint = f"{configured.rstrip('/')}/{name}-{tag}" if configured else f"{root}/checkpoint"
+    return checkpoint, f"{root}/sink"
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> None:
