@@ -74,12 +74,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     wins.  Without it, a folder under the warehouse root is used, which is
     shared storage whenever the warehouse is.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    target = configured or f"{warehouse_root(spark)}/{APP_PREFIX}/_checkpoints"
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # sessions without a local context handle (remote clients) only need the folder
+        return target
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or f"{warehouse_root(spark)}/{APP_PREFIX}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
 
