@@ -8,6 +8,8 @@ funnel and the customer scoring read it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,9 +53,17 @@ def run_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     combined = replace_parquet(
         combined_events(converted, read_events(spark, base_dir)), output_path(spark, "refresh_events")
     )
-    publish_events(combined)
-    replace_parquet(funnel.events_funnel_summary(combined), output_path(spark, "refresh_funnel_summary"))
-    stored = store_rfm(rfm.rfm_segments(combined))
+    # the three outputs below only read the stored combined events, so their
+    # Spark jobs are submitted together and share the cluster
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        published = pool.submit(publish_events, combined)
+        summary = pool.submit(
+            replace_parquet, funnel.events_funnel_summary(combined), output_path(spark, "refresh_funnel_summary")
+        )
+        customers = pool.submit(lambda: store_rfm(rfm.rfm_segments(combined)))
+        published.result()
+        summary.result()
+        stored = customers.result()
     return rfm.segment_counts(stored)
 
 
