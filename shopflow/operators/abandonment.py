@@ -142,6 +142,7 @@ def browse_loop_share(events: DataFrame) -> DataFrame:
     looping = (
         ev.filter(is_stage("event_type", PRODUCT_VIEW))
         .select("session_id", key.alias("_view"))
+        .distinct()
         .join(checkout_sessions.filter(F.col("_first_cart").isNotNull()), "session_id")
         .filter((F.col("_view") > F.col("_first_cart")) & (F.col("_view") < F.col("_last_checkout")))
         .select("session_id")

@@ -5,6 +5,8 @@ by the key *and* an hourly time bucket, so one hot user or session cannot put
 its whole history into a single sort.  Bucket boundaries are stitched back
 together with small per-bucket summaries (one row per key and hour), which is
 exact because a bucket's first event only needs the last event before it.
+Redelivered copies are collapsed by a distinct aggregate first, which Spark
+combines map-side, so even a huge group of copies never reaches one sort.
 """
 
 from __future__ import annotations
@@ -85,9 +87,9 @@ def sessionize(events: DataFrame, gap_minutes: int = 30, key: str = "user_id") -
     """
     gap = minutes(gap_minutes)
     ev = _bucketed(
-        events.filter(F.col(key).isNotNull() & F.col("event_timestamp").isNotNull()).select(
-            "event_id", key, "event_timestamp"
-        )
+        events.filter(F.col(key).isNotNull() & F.col("event_timestamp").isNotNull())
+        .select("event_id", key, "event_timestamp")
+        .distinct()
     )
     in_bucket = Window.partitionBy(key, _BUCKET).orderBy("event_timestamp", "event_id")
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -135,9 +137,9 @@ def next_event(events: DataFrame) -> DataFrame:
     session gets null.
     """
     ev = _bucketed(
-        events.filter(F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()).select(
-            "event_id", "session_id", "event_timestamp", "event_type"
-        )
+        events.filter(F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull())
+        .select("event_id", "session_id", "event_timestamp", "event_type")
+        .distinct()
     )
     in_bucket = Window.partitionBy("session_id", _BUCKET).orderBy("event_timestamp", "event_id")
     e1 = ev.select(
@@ -169,20 +171,46 @@ def stage_transitions(next_events: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("transitions"))
 
 
+COPY_CHUNK = 100_000
+
+
 def sequence_events(
     events: DataFrame, prefix: str = "EVT_", start: int = 900000, materialize_input: bool = False
 ) -> DataFrame:
     """Renumber events consecutively in (session, timestamp, event id) order.
 
     Session ids compare as binary strings, nulls sort last in each key, and
-    the original id is kept as ``old_event_id``.  Identical rows take adjacent
-    positions in either order.
+    the original id is kept as ``old_event_id``.  Identical rows (copies)
+    take adjacent positions: they are first collapsed to one row with a
+    count (combined map-side), the distinct rows are positioned with the
+    counts as weights, and each group is expanded again in chunks of at most
+    ``COPY_CHUNK`` rows spread over tasks, so a group of copies holding a
+    large share of the table is never expanded, or sorted, by one task.
     """
+    columns = [c for c in EVENT_COLUMNS if c in events.columns]
+    grouped = events.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     positioned = with_global_position(
-        events, ["session_id", "event_timestamp", "event_id"], materialize_input=materialize_input
+        grouped,
+        ["session_id", "event_timestamp", "event_id"],
+        position_col="_first",
+        weight="_copies",
+        materialize_input=materialize_input,
+    )
+    chunked = positioned.select(
+        "*",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPY_CHUNK).cast("long"))).alias("_chunk"),
+    ).repartition("_first", "_chunk")
+    rows = chunked.select(
+        "*",
+        F.explode(
+            F.sequence(
+                F.col("_chunk") * COPY_CHUNK,
+                F.least(F.col("_chunk") * COPY_CHUNK + COPY_CHUNK, F.col("_copies")) - 1,
+            )
+        ).alias("_copy"),
     )
-    return positioned.select(
-        F.concat(F.lit(prefix), (F.col("position") + F.lit(start)).cast("string")).alias("event_id"),
+    return rows.select(
+        F.concat(F.lit(prefix), (F.col("_first") + F.col("_copy") + F.lit(start)).cast("string")).alias("event_id"),
         F.col("event_id").alias("old_event_id"),
         "user_id",
         "session_id",

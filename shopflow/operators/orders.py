@@ -2,11 +2,12 @@
 
 The exports repeat rows, split payments over several rows, carry payments
 for unknown orders and per-order customer ids.  Deduplication and payment
-totals are aggregates keyed by ``order_id``; the payment side is hash
-partitioned by ``order_id`` once, so its two aggregates and the join with the
-orders share one shuffle.  The customer join shuffles on ``customer_id``,
-which is unique per order and therefore never skewed, even when one person
-places a large share of all orders.
+totals are aggregates keyed by ``order_id``; repeated export rows collapse
+map-side before any shuffle, and the payment totals come out hash
+partitioned by ``order_id``, ready for the join with the orders.  The
+customer join shuffles on ``customer_id``, which is unique per order and
+therefore never skewed, even when one person places a large share of all
+orders.
 """
 
 from __future__ import annotations
@@ -30,8 +31,7 @@ def distinct_orders(raw_orders: DataFrame) -> DataFrame:
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Sum of non-null payment values per order over distinct payment rows, 0.00 when all null."""
     return (
-        payments.repartition("order_id")
-        .dropDuplicates(["order_id", "payment_sequential"])
+        payments.dropDuplicates(["order_id", "payment_sequential"])
         .groupBy("order_id")
         .agg(F.coalesce(F.sum("payment_value"), F.lit(0).cast(MONEY)).cast(MONEY_SUM).alias("paid_total"))
     )

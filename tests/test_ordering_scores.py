@@ -67,3 +67,35 @@ def test_positions_exact_with_weights_nulls_and_a_hot_key(spark):
     assert n >= 4 and max(counts) < 0.5 * len(rows)
     sizes = [r["count"] for r in ranged.groupBy("_order_range").count().collect()]
     assert sorted(sizes) == sorted(c for c in counts if c)
+
+
+def test_renumbering_a_huge_group_of_copies(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from shopflow.operators.events import COPY_CHUNK, sequence_events, sessionize
+
+    # made-up feed for the test: one event redelivered 250,000 times among ordinary events
+    copies = 250_000
+    base = dt.datetime(2025, 6, 1, 12, 0)
+    hot = spark.range(copies).select(
+        F.lit("EVT_HOT").alias("event_id"),
+        F.lit("u-hot").alias("user_id"),
+        F.lit("SES_2").alias("session_id"),
+        F.lit(base).cast("timestamp_ntz").alias("event_timestamp"),
+        F.lit("Product View").alias("event_type"),
+        F.lit(5).cast("decimal(12,2)").alias("cart_value_inr"),
+    )
+    others = spark.createDataFrame(
+        [(f"EVT_{i}", "u1", f"SES_{i % 3}", base + dt.timedelta(minutes=i), "Add to Cart", None) for i in range(20)],
+        "event_id string, user_id string, session_id string, event_timestamp timestamp_ntz, event_type string, "
+        "cart_value_inr decimal(12,2)",
+    )
+    out = sequence_events(hot.unionByName(others))
+    ids = sorted(int(r.event_id[4:]) for r in out.select("event_id").collect())
+    assert ids == list(range(900000, 900000 + copies + 20))
+    hot_ids = [int(r.event_id[4:]) for r in out.filter("old_event_id = 'EVT_HOT'").select("event_id").collect()]
+    assert max(hot_ids) - min(hot_ids) == copies - 1 and copies > 2 * COPY_CHUNK
+    sessions = sessionize(hot.unionByName(others)).collect()
+    assert len(sessions) == 21
