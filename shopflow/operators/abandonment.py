@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions.stages import is_stage, stage_flag, stage_rank
+from shopflow.functions.timeexpr import interval_seconds
 from shopflow.schemas import (
     ADD_TO_CART,
     CHECKOUT_INITIATED,
@@ -271,3 +272,45 @@ def user_funnel_profile(events: DataFrame) -> DataFrame:
         F.min("first_ts").alias("first_seen"),
         F.max("last_ts").alias("last_seen"),
     )
+
+
+def session_duration_distribution(events: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Session length and size per furthest stage reached ('none' when no stage).
+
+    Per non-null session id: the seconds from its first to its last event
+    (rows with a timestamp), and its distinct events.  Per furthest stage:
+    sessions, mean and approximate median duration (rank error at most
+    1/accuracy), and mean events.  Always five rows.
+    """
+    spark = events.sparkSession
+    labels = spark.createDataFrame(
+        [("none", -1)] + [(s, i) for i, s in enumerate(STAGES)], "furthest_stage string, _rank int"
+    )
+    per_session = (
+        events.filter(F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(
+            F.max(stage_rank("event_type")).alias("_r"),
+            F.min("event_timestamp").alias("_first"),
+            F.max("event_timestamp").alias("_last"),
+            F.count_distinct("event_id").alias("_events"),
+        )
+        .select(
+            F.coalesce("_r", F.lit(-1)).alias("_rank"),
+            interval_seconds(F.col("_last") - F.col("_first")).cast("double").alias("_seconds"),
+            "_events",
+        )
+    )
+    stats = per_session.groupBy("_rank").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("_seconds").alias("avg_duration_seconds"),
+        F.percentile_approx("_seconds", 0.5, accuracy).alias("median_duration_seconds"),
+        F.avg(F.col("_events").cast("double")).alias("avg_events"),
+    )
+    return labels.join(F.broadcast(stats), "_rank", "left").select(
+        "furthest_stage",
+        F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
+        "avg_duration_seconds",
+        F.col("median_duration_seconds").cast("double").alias("median_duration_seconds"),
+        "avg_events",
+    )

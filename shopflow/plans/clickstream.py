@@ -135,6 +135,13 @@ def late_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.late_event_report(read_events(spark, base_dir, ["event_id", "event_timestamp", "received_at"]))
 
 
+def session_duration_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Session length and size per furthest stage, to tune the sessionization gap."""
+    return abandonment.session_duration_distribution(
+        read_events(spark, base_dir, ["event_id", "session_id", "event_timestamp", "event_type"])
+    )
+
+
 def approx_daily_distinct_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct sessions and users per event date (HyperLogLog++)."""
     return approx.approx_daily_distinct(read_events(spark, base_dir, ["session_id", "user_id", "event_timestamp"]))
@@ -447,3 +454,18 @@ USER_ROW_COUNTS_SQL = """
 SELECT user_id, count(*)::BIGINT AS n, (SELECT count(*) FROM user_events WHERE user_id IS NOT NULL) AS total
 FROM user_events WHERE user_id IS NOT NULL GROUP BY user_id
 """
+
+SESSION_DURATION_EXACT_SQL = """
+WITH s AS (
+  SELECT session_id,
+         coalesce(max(CASE event_type WHEN 'Product View' THEN 0 WHEN 'Add to Cart' THEN 1
+                      WHEN 'Checkout Initiated' THEN 2 WHEN 'Payment Completed' THEN 3 END), -1) AS r,
+         (epoch_us(max(event_timestamp)) - epoch_us(min(event_timestamp))) / 1e6 AS secs,
+         count(DISTINCT event_id) AS n
+  FROM user_events WHERE session_id IS NOT NULL GROUP BY session_id),
+labels(furthest_stage, r) AS (VALUES ('none', -1), ('Product View', 0), ('Add to Cart', 1),
+                                     ('Checkout Initiated', 2), ('Payment Completed', 3))
+SELECT furthest_stage, coalesce(count(s.session_id), 0)::BIGINT AS sessions, avg(secs) AS avg_duration_seconds,
+       list(secs) AS durations, avg(n::DOUBLE) AS avg_events
+FROM labels LEFT JOIN s USING (r) GROUP BY furthest_stage
+"""

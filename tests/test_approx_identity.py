@@ -78,3 +78,25 @@ def test_identity_components_chain_and_brute_force(spark, odd):
     got = {r.user_id: (r.group_id, r.group_size) for r in clickstream.user_identity_components(spark, odd).collect()}
     pairs = duck(odd).execute("SELECT DISTINCT session_id, user_id FROM user_events WHERE user_id IS NOT NULL").fetchall()
     assert got == _union_find(pairs)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_session_durations_against_exact(spark, scale):
+    base = os.path.join(data_root(), scale)
+    got = {r.furthest_stage: r for r in clickstream.session_duration_distribution(spark, base).collect()}
+    exact = duck(base).execute(clickstream.SESSION_DURATION_EXACT_SQL).fetchall()
+    assert set(got) == {e[0] for e in exact}
+    for stage, sessions, avg_secs, durations, avg_events in exact:
+        r = got[stage]
+        assert r.sessions == sessions
+        if sessions == 0:
+            assert r.avg_duration_seconds is None
+            continue
+        assert r.avg_duration_seconds == pytest.approx(avg_secs, rel=1e-9, abs=1e-6)
+        assert r.avg_events == pytest.approx(avg_events)
+        values = sorted(d for d in durations if d is not None)
+        if values:
+            lo = sum(v < r.median_duration_seconds - 1e-6 for v in values)
+            hi = sum(v <= r.median_duration_seconds + 1e-6 for v in values)
+            target = 0.5 * len(values)
+            assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1
