@@ -53,6 +53,31 @@ def _range_expr(key: Column, splits: list[Column]) -> Column:
     return build(0, len(splits))
 
 
+RANGE_TARGET_BYTES = 64 * 1024 * 1024
+
+
+def range_count(df: DataFrame, cap: int | None = None) -> int:
+    """Number of key ranges for ``df``: about 64 MB of input per range.
+
+    Uses the optimiser's size estimate (no job), never fewer ranges than the
+    cluster's default parallelism and never more than the shuffle
+    partitions, so small inputs are not cut into hundreds of tiny ranges
+    and large ones still spread over the whole cluster.
+    """
+    spark = df.sparkSession
+    upper = cap or default_parallelism(spark)
+    try:
+        floor = spark.sparkContext.defaultParallelism
+    except Exception:
+        floor = upper
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return upper
+    wanted = -(-size // RANGE_TARGET_BYTES)
+    return max(1, min(upper, max(floor, wanted)))
+
+
 def with_ranges(
     df: DataFrame, key: Column, num_ranges: int | None = None, weight: str | None = None
 ) -> tuple[DataFrame, int, list[int]]:
@@ -64,8 +89,7 @@ def with_ranges(
     the literals is the partition it was counted in.  Returns the frame, the
     number of ranges and the per-range totals.
     """
-    spark = df.sparkSession
-    n = num_ranges or default_parallelism(spark)
+    n = num_ranges or range_count(df)
     keyed = df.withColumn(_KEY, key)
     key_type = keyed.schema[_KEY].dataType
     total = F.count(F.lit(1)) if weight is None else F.sum(weight)
