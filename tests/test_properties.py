@@ -50,7 +50,7 @@ def test_conform_handles_spelling_variants():
         assert canonical_stage_label(raw) == want
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_monthly_history_equals_scoring_each_month(spark, scale):
     sf0001 = os.path.join(data_root(), scale)
     ev = read_events(spark, sf0001, customers.RFM_INPUT)
