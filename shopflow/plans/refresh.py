@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.stages import is_stage
 from shopflow.operators import events as event_ops, funnel, rfm
-from shopflow.plans.customers import store_rfm
+from shopflow.plans.customers import rfm_sql, store_rfm
 from shopflow.plans.orders import BACKFILL_ORDER_SESSIONS_SQL, converted_orders
 from shopflow.plans.warehouse import publish_events
-from shopflow.plans.customers import rfm_sql
 from shopflow.schemas import EVENT_COLUMNS, PAYMENT_COMPLETED
 from shopflow.session import output_path
 from shopflow.sources.tables import read_events
@@ -60,10 +59,10 @@ def run_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
         summary = pool.submit(
             replace_parquet, funnel.events_funnel_summary(combined), output_path(spark, "refresh_funnel_summary")
         )
-        customers = pool.submit(lambda: store_rfm(rfm.rfm_segments(combined)))
+        scored = pool.submit(lambda: store_rfm(rfm.rfm_segments(combined)))
         published.result()
         summary.result()
-        stored = customers.result()
+        stored = scored.result()
     return rfm.segment_counts(stored)
 
 
