@@ -89,14 +89,11 @@ def furthest_stage_distribution(events: DataFrame) -> DataFrame:
     joined = labels.join(F.broadcast(counts), "_rank", "left").select(
         "furthest_stage", "_rank", F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions")
     )
-    total = joined.agg(F.sum("sessions").alias("_total"))
-    return (
-        joined.crossJoin(F.broadcast(total))
-        .select(
-            "furthest_stage",
-            "sessions",
-            F.try_divide(F.col("sessions").cast("double"), F.when(F.col("_total") > 0, F.col("_total"))).alias("share"),
-        )
+    total = joined.agg(F.sum("sessions")).scalar()
+    return joined.select(
+        "furthest_stage",
+        "sessions",
+        F.try_divide(F.col("sessions").cast("double"), F.when(total > 0, total)).alias("share"),
     )
 
 
@@ -149,9 +146,8 @@ def browse_loop_share(events: DataFrame) -> DataFrame:
         .select("session_id")
         .distinct()
     )
-    n_checkout = checkout_sessions.agg(F.count(F.lit(1)).alias("checkout_sessions"))
-    n_loop = looping.agg(F.count(F.lit(1)).alias("looping_sessions"))
-    return n_checkout.crossJoin(n_loop).select(
+    n_loop = looping.agg(F.count(F.lit(1))).scalar()
+    return checkout_sessions.agg(F.count(F.lit(1)).alias("checkout_sessions"), n_loop.alias("looping_sessions")).select(
         "checkout_sessions",
         "looping_sessions",
         F.try_divide(
@@ -225,12 +221,16 @@ def lost_gmv_reconciliation(events: DataFrame) -> DataFrame:
         )
     )
     dash_side = sessions.agg(
-        F.coalesce(F.sum(F.when(abandoned_pair, F.col("value"))), F.lit(0)).cast(MONEY_SUM).alias(
-            "dashboard_lost_gmv_inr"
-        ),
-        F.count_if(F.col("users") >= 2).alias("shared_sessions"),
-    )
-    return sql_side.crossJoin(dash_side).select(
+        F.struct(
+            F.coalesce(F.sum(F.when(abandoned_pair, F.col("value"))), F.lit(0)).cast(MONEY_SUM).alias("lost"),
+            F.count_if(F.col("users") >= 2).alias("shared"),
+        )
+    ).scalar()
+    return sql_side.select(
+        "sql_lost_gmv_inr",
+        dash_side["lost"].alias("dashboard_lost_gmv_inr"),
+        dash_side["shared"].alias("shared_sessions"),
+    ).select(
         "sql_lost_gmv_inr",
         "dashboard_lost_gmv_inr",
         (F.col("sql_lost_gmv_inr") - F.col("dashboard_lost_gmv_inr")).cast(T.DecimalType(23, 2)).alias("difference"),

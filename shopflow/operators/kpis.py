@@ -86,8 +86,8 @@ def kpi_measures(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _one_row(session_side: DataFrame, payments: DataFrame) -> DataFrame:
-    """Both global aggregates are exactly one row, so a cross join is one row."""
-    return session_side.crossJoin(payments)
+    """Both global aggregates are one row: attach the payment total as a scalar subquery."""
+    return session_side.select("*", payments.select("_completed").scalar().alias("_completed"))
 
 
 def _left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -68,10 +68,12 @@ def rfm_metrics(
     """
     keys = list(group_cols)
     snap = F.col("scope_end") + days(1)
-    # one row per scoring run, so broadcasting it is bounded by the number of runs
-    ends_small = F.broadcast(ends)
     paid = payments.filter(is_stage("event_type", PAYMENT_COMPLETED) & F.col("user_id").isNotNull())
-    scoped = paid.join(ends_small, keys) if keys else paid.crossJoin(ends_small)
+    if keys:
+        # one row per scoring run, so broadcasting it is bounded by the number of runs
+        scoped = paid.join(F.broadcast(ends), keys)
+    else:
+        scoped = paid.withColumn("scope_end", ends.select("scope_end").scalar())
     in_window = scoped.filter(
         (F.col("event_timestamp") >= snap - days(lookback_days)) & (F.col("event_timestamp") <= F.col("scope_end"))
     )

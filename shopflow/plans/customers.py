@@ -94,16 +94,16 @@ def rfm_segment_migration(spark: SparkSession, base_dir: str, days_back: int = 9
     see it, and metrics and quantile edges are computed per run.
     """
     events = read_events(spark, base_dir, RFM_INPUT)
-    latest = events.agg(F.max("event_timestamp").alias("_t"))
-    cutoff = F.col("_t") - days(days_back)
-    tagged = events.crossJoin(F.broadcast(latest)).withColumn(
+    latest = events.agg(F.max("event_timestamp")).scalar()
+    cutoff = latest - days(days_back)
+    tagged = events.withColumn(
         "run",
         F.explode(
             F.when(F.col("event_timestamp") <= cutoff, F.array(F.lit("current"), F.lit("previous"))).otherwise(
                 F.array(F.lit("current"))
             )
         ),
-    ).drop("_t")
+    )
     scored = rfm.score_rfm(rfm.rfm_metrics(tagged, rfm.scope_ends(tagged, ["run"]), 365, ["run"]), ["run"])
     side = scored.select("run", "user_id", "Customer_Segment")
     prev = side.filter(F.col("run") == "previous").select("user_id", F.col("Customer_Segment").alias("_p"))
