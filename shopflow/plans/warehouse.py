@@ -12,7 +12,8 @@ from shopflow import schemas
 from shopflow.functions.stages import is_stage
 from shopflow.operators import events as event_ops
 from shopflow.schemas import MONEY_SUM, PAYMENT_COMPLETED
-from shopflow.session import default_parallelism, output_path
+from shopflow.operators.ordering import range_count
+from shopflow.session import output_path
 from shopflow.sources.tables import read_events
 from shopflow.sources.warehouse import declare_table, query_warehouse, read_csv, replace_table_contents, write_csv
 
@@ -91,7 +92,9 @@ def event_type_key(event_type: Column) -> Column:
 def write_event_layout(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
     """Store the feed partitioned by event type and bucketed and sorted by session.
 
-    Reading one event type prunes other partitions; a session lookup reads
+    The bucket count follows the input size (about 64 MB per bucket, at
+    least the cluster's parallelism) unless given.  Reading one event type
+    prunes other partitions; a session lookup reads
     one bucket (bucket pruning) and few row groups, since rows are sorted by
     session; user lookups use Parquet bloom filters on ``user_id``.  Rows are
     hash-partitioned by session first so each task writes one bucket; a
@@ -99,8 +102,8 @@ def write_event_layout(spark: SparkSession, base_dir: str, buckets: int | None =
     which is the price of keeping every session in a single bucket.
     Returns the stored table read back, without the partition key.
     """
-    n = buckets or default_parallelism(spark)
     events = read_events(spark, base_dir)
+    n = buckets or range_count(events)
     (
         events.withColumn(TYPE_KEY, event_type_key(F.col("event_type")))
         .repartition(n, "session_id")
@@ -146,7 +149,7 @@ def create_event_store(initial: DataFrame, buckets: int | None = None) -> None:
     bucket column first, so each task writes one file per bucket.
     """
     spark = initial.sparkSession
-    n = buckets or default_parallelism(spark)
+    n = buckets or range_count(initial)
     (
         initial.dropDuplicates(["event_id"])
         .repartition(n, "event_id")
