@@ -314,3 +314,42 @@ def session_duration_distribution(events: DataFrame, accuracy: int = 10000) -> D
         F.col("median_duration_seconds").cast("double").alias("median_duration_seconds"),
         "avg_events",
     )
+
+
+def cohort_conversion(events: DataFrame) -> DataFrame:
+    """Funnel outcomes of users grouped by the month of their first payment.
+
+    A user's cohort is the calendar month of their earliest 'Payment
+    Completed' event with a timestamp; users who never paid form the null
+    cohort.  Per cohort: users, their (session, user) pairs with a session,
+    paying and abandoned pairs, lost cart value of the abandoned pairs, and
+    the share of viewing pairs that paid.  Shows whether newer buyers
+    abandon more than older ones.
+    """
+    with_user = events.filter(F.col("user_id").isNotNull())
+    cohorts = (
+        with_user.filter(is_stage("event_type", PAYMENT_COMPLETED) & F.col("event_timestamp").isNotNull())
+        .groupBy("user_id")
+        .agg(F.trunc(F.min("event_timestamp"), "month").alias("cohort_month"))
+    )
+    pairs = with_user.groupBy("session_id", "user_id").agg(
+        F.max(stage_flag("event_type", PRODUCT_VIEW)).alias("viewed"),
+        F.max(stage_flag("event_type", ADD_TO_CART)).alias("carted"),
+        F.max(stage_flag("event_type", PAYMENT_COMPLETED)).alias("paid"),
+        F.max("cart_value_inr").cast(MONEY).alias("value"),
+    )
+    tagged = pairs.join(cohorts, "user_id", "left")
+    real = F.col("session_id").isNotNull()
+    abandoned = real & (F.col("carted") == 1) & (F.col("paid") == 0)
+    viewing = F.count_if(real & (F.col("viewed") == 1))
+    paying_viewers = F.count_if(real & (F.col("viewed") == 1) & (F.col("paid") == 1))
+    return tagged.groupBy("cohort_month").agg(
+        F.count_distinct("user_id").alias("users"),
+        F.count_if(real).cast("long").alias("sessions"),
+        F.count_if(real & (F.col("paid") == 1)).cast("long").alias("paying_sessions"),
+        F.count_if(abandoned).cast("long").alias("abandoned_sessions"),
+        F.coalesce(F.sum(F.when(abandoned, F.col("value"))), F.lit(0)).cast(MONEY_SUM).alias("lost_gmv_inr"),
+        F.try_divide(paying_viewers.cast("double"), F.when(viewing > 0, viewing.cast("double"))).alias(
+            "conversion_rate"
+        ),
+    )

@@ -142,6 +142,11 @@ def session_duration_distribution(spark: SparkSession, base_dir: str) -> DataFra
     )
 
 
+def cohort_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Funnel outcomes of users grouped by the month of their first payment."""
+    return abandonment.cohort_conversion(read_events(spark, base_dir, _FLAG_INPUT))
+
+
 def approx_daily_distinct_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct sessions and users per event date (HyperLogLog++)."""
     return approx.approx_daily_distinct(read_events(spark, base_dir, ["session_id", "user_id", "event_timestamp"]))
@@ -469,3 +474,22 @@ SELECT furthest_stage, coalesce(count(s.session_id), 0)::BIGINT AS sessions, avg
        list(secs) AS durations, avg(n::DOUBLE) AS avg_events
 FROM labels LEFT JOIN s USING (r) GROUP BY furthest_stage
 """
+
+COHORT_CONVERSION_SQL = f"""
+WITH c AS (SELECT user_id, date_trunc('month', min(event_timestamp))::DATE AS cohort_month FROM user_events
+           WHERE user_id IS NOT NULL AND event_type = 'Payment Completed' AND event_timestamp IS NOT NULL
+           GROUP BY user_id),
+f AS ({SESSION_STAGE_FLAGS_SQL}),
+t AS (SELECT f.*, c.cohort_month FROM f LEFT JOIN c USING (user_id) WHERE f.user_id IS NOT NULL)
+SELECT cohort_month, count(DISTINCT user_id)::BIGINT AS users,
+       count(*) FILTER (WHERE session_id IS NOT NULL)::BIGINT AS sessions,
+       count(*) FILTER (WHERE session_id IS NOT NULL AND completed_payment = 1)::BIGINT AS paying_sessions,
+       count(*) FILTER (WHERE session_id IS NOT NULL AND added_to_cart = 1 AND completed_payment = 0)::BIGINT
+           AS abandoned_sessions,
+       coalesce(sum(final_cart_value) FILTER (WHERE session_id IS NOT NULL AND added_to_cart = 1
+                                              AND completed_payment = 0), 0)::DOUBLE AS lost_gmv_inr,
+       CASE WHEN count(*) FILTER (WHERE session_id IS NOT NULL AND visited_product = 1) > 0 THEN
+            (count(*) FILTER (WHERE session_id IS NOT NULL AND visited_product = 1 AND completed_payment = 1))
+            / (count(*) FILTER (WHERE session_id IS NOT NULL AND visited_product = 1)) END::DOUBLE AS conversion_rate
+FROM t GROUP BY cohort_month
+"""

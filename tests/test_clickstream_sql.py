@@ -30,6 +30,7 @@ CASES = [
     (c.user_event_history, c.USER_EVENT_HISTORY_SQL),
     (c.event_contract_check, c.EVENT_CONTRACT_CHECK_SQL),
     (c.late_event_report, c.LATE_EVENT_REPORT_SQL),
+    (c.cohort_conversion, c.COHORT_CONVERSION_SQL),
 ]
 
 
