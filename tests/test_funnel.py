@@ -24,6 +24,7 @@ def _events(spark, sessions):
     return spark.createDataFrame(rows, FACT_USER_EVENTS)
 
 
+# small made-up sessions for the test, one per funnel situation
 HAND_SESSIONS = [
     ("s1", "u1", [(V, 100), (C, 100), (K, 100), (P, 100)]),
     ("s2", "u1", [(V, 200), (C, 200), (V, 200), (K, 200), (P, 200)]),
