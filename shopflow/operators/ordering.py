@@ -54,6 +54,8 @@ def _range_expr(key: Column, splits: list[Column]) -> Column:
 
 
 RANGE_TARGET_BYTES = 64 * 1024 * 1024
+# every split point is a literal in the plan; this keeps the plan small
+MAX_RANGES = 8192
 
 
 def range_count(df: DataFrame, cap: int | None = None) -> int:
@@ -61,11 +63,11 @@ def range_count(df: DataFrame, cap: int | None = None) -> int:
 
     Uses the optimiser's size estimate (no job), never fewer ranges than the
     cluster's default parallelism and never more than the shuffle
-    partitions, so small inputs are not cut into hundreds of tiny ranges
-    and large ones still spread over the whole cluster.
+    partitions (nor ``MAX_RANGES``), so small inputs are not cut into
+    hundreds of tiny ranges and large ones still spread over the cluster.
     """
     spark = df.sparkSession
-    upper = cap or default_parallelism(spark)
+    upper = min(cap or default_parallelism(spark), MAX_RANGES)
     try:
         floor = spark.sparkContext.defaultParallelism
     except Exception:
