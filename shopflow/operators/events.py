@@ -182,33 +182,25 @@ def sequence_events(
     Session ids compare as binary strings, nulls sort last in each key, and
     the original id is kept as ``old_event_id``.  Identical rows (copies)
     take adjacent positions: they are first collapsed to one row with a
-    count (combined map-side), the distinct rows are positioned with the
-    counts as weights, and each group is expanded again in chunks of at most
-    ``COPY_CHUNK`` rows spread over tasks, so a group of copies holding a
-    large share of the table is never expanded, or sorted, by one task.
+    count (combined map-side) and split into chunks of at most
+    ``COPY_CHUNK`` copies; the chunk number is the last sort key, so the
+    range pass spreads a large group of copies over several ranges by
+    itself and no task expands, or sorts, a whole group.
     """
     columns = [c for c in EVENT_COLUMNS if c in events.columns]
     grouped = events.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    chunks = grouped.select(
+        "*",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPY_CHUNK).cast("long"))).alias("_chunk"),
+    ).withColumn("_len", F.least(F.lit(COPY_CHUNK).cast("long"), F.col("_copies") - F.col("_chunk") * COPY_CHUNK))
     positioned = with_global_position(
-        grouped,
-        ["session_id", "event_timestamp", "event_id"],
+        chunks,
+        ["session_id", "event_timestamp", "event_id", "_chunk"],
         position_col="_first",
-        weight="_copies",
+        weight="_len",
         materialize_input=materialize_input,
     )
-    chunked = positioned.select(
-        "*",
-        F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPY_CHUNK).cast("long"))).alias("_chunk"),
-    ).repartition("_first", "_chunk")
-    rows = chunked.select(
-        "*",
-        F.explode(
-            F.sequence(
-                F.col("_chunk") * COPY_CHUNK,
-                F.least(F.col("_chunk") * COPY_CHUNK + COPY_CHUNK, F.col("_copies")) - 1,
-            )
-        ).alias("_copy"),
-    )
+    rows = positioned.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_len") - 1)).alias("_copy"))
     return rows.select(
         F.concat(F.lit(prefix), (F.col("_first") + F.col("_copy") + F.lit(start)).cast("string")).alias("event_id"),
         F.col("event_id").alias("old_event_id"),
