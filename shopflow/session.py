@@ -7,7 +7,10 @@ other helpers read locations from whatever session the caller passes.
 
 from __future__ import annotations
 
+import atexit
 import os
+import uuid
+import weakref
 
 from pyspark.sql import SparkSession
 
@@ -97,16 +100,50 @@ def default_parallelism(spark: SparkSession) -> int:
         return max(1, os.cpu_count() or 1)
 
 
+#: Folders named by ``scratch_folder`` in this process and not yet deleted, and the tables that read them.
+_scratch_paths: dict[str, SparkSession] = {}
+_scratch: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the reliable checkpoint folder, deleted by ``release`` or when the process ends."""
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/materialized/{name}-{uuid.uuid4().hex}"
+    _scratch_paths[path] = spark
+    return path
+
+
 def materialize(df, name: str = "table"):
     """Write ``df`` once as Parquet under the reliable checkpoint folder and read it back.
 
     Cuts the lineage like ``checkpoint()`` but in a single job (an RDD
     checkpoint recomputes its input a second time to write it).  The folder
     is shared storage on a cluster, so the result survives executor loss.
+    ``release`` deletes it; what is left goes when the process ends.
     """
-    import uuid
-
     spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/materialized/{name}-{uuid.uuid4().hex}"
+    path = scratch_folder(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _scratch[stored] = path
+    return stored
+
+
+def _delete(path: str) -> None:
+    spark = _scratch_paths.pop(path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def release(*tables) -> None:
+    """Delete tables made by ``materialize``, or folders named by ``scratch_folder``, that nothing will read again."""
+    for table in tables:
+        _delete(table if isinstance(table, str) else _scratch.pop(table))
+
+
+@atexit.register
+def _release_all() -> None:
+    for path in list(_scratch_paths):
+        try:
+            _delete(path)
+        except Exception:  # the session has ended, and with it the way to the storage
+            return
