@@ -35,12 +35,22 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
+_MARKS = _SPACES.copy()
+_MARKS[[b for b in range(128) if not chr(b).isalnum()]] = True
 _BYTE_CODES = scramble(np.arange(1, 257, dtype=np.uint64))
 _FOLDED_CODES = _BYTE_CODES.copy()
 _FOLDED_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
 _tables = {"powers": _powers(_BASE, 2), "inverses": _powers(_BASE_INVERSE, 2)}
 
 
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the base of all codes, and of its inverse."""
+    if n > len(_tables["powers"]):
+        size = 1 << max(20, n.bit_length())
+        _tables.update(powers=_powers(_BASE, size), inverses=_powers(_BASE_INVERSE, size))
+    return _tables["powers"], _tables["inverses"]
+
+
 class Words(NamedTuple):
     """``codes`` of all words in order; text i has those from ``first[i]`` to ``first[i + 1]``.
 
@@ -69,27 +79,40 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[edges[0] : edges[-1]], edges - edges[0]
 
 
-def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
-    """The words of each text; ``fold_case`` gives A-Z the codes of a-z."""
-    data, edges = text_bytes(texts)
+def _borders(data: np.ndarray, edges: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin and end, given which bytes stand between words."""
     n = len(data)
-    if n >= len(_tables["powers"]):
-        size = 1 << max(20, n.bit_length())
-        _tables.update(powers=_powers(_BASE, size), inverses=_powers(_BASE_INVERSE, size))
-    inside = ~_SPACES[data]
+    inside = ~between[data]
     border = np.zeros(n + 1, bool)
     border[edges] = True
     begins = inside.copy()
     begins[1:] &= ~inside[:-1] | border[1:n]
     ends = inside
     ends[:-1] &= ~inside[1:] | border[1:n]
-    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def words_of(texts: pa.Array, fold_case: bool = False, bare: bool = False) -> Words:
+    """The words of each text.
+
+    ``fold_case`` gives A-Z the codes of a-z; ``bare`` also splits at every ASCII character but letters and digits.
+    """
+    data, edges = text_bytes(texts)
+    n = len(data)
+    powers, inverses = power_tables(n + 1)
+    begins, ends = _borders(data, edges, _MARKS if bare else _SPACES)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((_FOLDED_CODES if fold_case else _BYTE_CODES)[data] * _tables["powers"][:n], out=sums[1:])
-    codes = scramble((sums[ends] - sums[begins]) * _tables["inverses"][begins])
+    np.cumsum((_FOLDED_CODES if fold_case else _BYTE_CODES)[data] * powers[:n], out=sums[1:])
+    codes = scramble((sums[ends] - sums[begins]) * inverses[begins])
     return Words(codes, np.searchsorted(begins, edges), begins, ends, data)
 
 
+def word_counts(texts: pa.Array) -> np.ndarray:
+    """The number of words of each text."""
+    data, edges = text_bytes(texts)
+    return np.diff(np.searchsorted(_borders(data, edges, _SPACES)[0], edges))
+
+
 def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive slices of about ``limit`` bytes, one text at least, each with the number of its first text."""
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
