@@ -2,8 +2,8 @@
 
 Documents pass as a stream of fingerprints.  For each digest the state holds how many documents had it, the one to keep
 (the largest id, which is stable however the stream is cut) and the file that holds its text.  State lives on disk in
-the RocksDB store and is checkpointed to shared storage.  Documents that hit a digest already held are then compared
-with the kept text byte by byte.
+the RocksDB store and is checkpointed to shared storage.  The texts of documents that share
+a digest are then compared in full.
 """
 
 from __future__ import annotations
@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from shopflow.llm.case import lower_ascii
 from shopflow.session import materialize, release, scratch_folder
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # else every partition of the state takes megabytes of disk before it holds a row
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def _keyed_state(fingerprints: DataFrame, files_per_batch: int) -> DataFrame:
@@ -33,13 +37,15 @@ def _keyed_state(fingerprints: DataFrame, files_per_batch: int) -> DataFrame:
         # one folder for each batch, replaced if the batch is repeated after a failure
         batch.write.mode("overwrite").parquet(f"{updates}/batch={number}")
 
-    before = spark.conf.get(_STORE)
-    spark.conf.set(_STORE, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STORE}
+    for key, value in _STORE.items():
+        spark.conf.set(key, value)
     try:
         writer = groups.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(store)
         writer.trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set(_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     release(source, progress)
     schema = groups.schema.add("batch", "long")
     # both the id to keep and the count only grow, so the largest of all updates is the latest
@@ -69,16 +75,14 @@ def exact_duplicates(documents: DataFrame, files_per_batch: int = 1000) -> DataF
     groups = materialize(_keyed_state(fingerprints, files_per_batch), "text-groups")
 
     copied = groups.filter("group_size > 1")
-    hits = fingerprints.join(copied, "digest").select("doc_id", "keep_id").filter("doc_id <> keep_id")
-    kept_ids = copied.select(F.col("keep_id").alias("doc_id"), "keep_id")
-    involved = texts.join(hits.union(kept_ids), "doc_id")
-    kept_texts = involved.filter("doc_id = keep_id").select("keep_id", F.col("text").alias("kept_text"))
-    differing = (
-        involved.filter("doc_id <> keep_id").join(kept_texts, "keep_id")
-        .filter((F.col("text") != F.col("kept_text")) & (lower_ascii(F.col("text")) != lower_ascii(F.col("kept_text"))))
+    members = fingerprints.join(copied, "digest").select("doc_id", "keep_id")
+    # the texts of a group are all equal if its smallest equals its largest
+    compared = (
+        texts.join(members, "doc_id").select("keep_id", lower_ascii(F.col("text")).alias("text"))
+        .groupBy("keep_id").agg(F.min("text").alias("low"), F.max("text").alias("high"))
     )
-    if collisions := differing.select("doc_id", "keep_id").take(1):
-        raise ValueError(f"different texts with one digest: documents {collisions[0][0]} and {collisions[0][1]}")
+    if collisions := compared.filter("low <> high").select("keep_id").take(1):
+        raise ValueError(f"document {collisions[0][0]} shares its digest with a different text")
     return fingerprints.join(groups, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"),
