@@ -17,11 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopflow.llm import words
+
 SPACE = "▁"
 #: Distinct words whose encoding a worker remembers before it starts anew.
 REMEMBERED_WORDS = 400_000
 #: Words merged together, few enough for their arrays to stay in a processor's cache.
 MERGED_WORDS = 4096
+#: Ids decoded together, unless one text alone has more.
+DECODED_IDS = 500_000
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -224,7 +228,9 @@ def encode(text: Column, model_path: str) -> Column:
     """
 
     def ids(texts: pa.Array) -> pa.Array:
-        return _model(model_path).encode(texts)
+        model = _model(model_path)
+        parts = [model.encode(part) for _, part in words.chunks(texts)]
+        return pa.concat_arrays(parts) if parts else model.encode(texts)
 
     ids.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(ids, "array<int>")(text)
@@ -234,7 +240,12 @@ def decode(ids: Column, model_path: str) -> Column:
     """The text that ``ids`` (array<int>) spell; an empty text for none."""
 
     def text(lists: pa.Array) -> pa.Array:
-        return _model(model_path).decode(lists)
+        model = _model(model_path)
+        # few enough lists at a time that working memory stays small, one at least
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(ends // DECODED_IDS)) + 1 if len(ends) else []
+        edges = [0, *map(int, cuts), len(lists)]
+        return pa.concat_arrays([model.decode(lists.slice(a, b - a)) for a, b in zip(edges, edges[1:])])
 
     text.__annotations__ = {"lists": pa.Array, "return": pa.Array}
     return F.arrow_udf(text, "string")(ids)
