@@ -6,8 +6,8 @@ on most.  Documents are posted under each coordinate-value pair.  Lists that are
 that agree on at least ``MATCHES`` coordinates, both have a common list among their ``COORDINATES - MATCHES + 1`` rarest
 ones, so the long lists of common phrases are skipped and only counted for pairs found elsewhere.
 
-Documents that share a list with the same first document are compared together: agreeing coordinates are counted, and
-pairs above the threshold are confirmed on their full shingle sets.
+Documents that share a list with the same first document are compared together: agreeing coordinates are counted, first
+on a byte of each, and pairs above the threshold are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ COORDINATES = 64
 MATCHES = 32
 #: Shingles, and as many for each document as ``DOCUMENT_COST``, that are compared in one group.
 GROUP_COST, DOCUMENT_COST = 500_000, 200
+#: Up to so many ids (8 bytes each) are broadcast to select texts before these are shuffled.
+MAX_SENT_IDS = 2_000_000
 
 _FLIPS = words.scramble(np.arange(1001, 1001 + COORDINATES, dtype=np.uint64))
 _FACTORS = words.scramble(np.arange(1, 1 + COORDINATES, dtype=np.uint64)) | np.uint64(1)
@@ -72,13 +74,37 @@ def _sketches(width: int):
                         pa.array(np.diff(first)),
                         *(pa.array(x.view(np.int64)) for x in sums),
                         pa.ListArray.from_arrays(offsets, pa.array(coordinates)),
+                        pa.array([row.tobytes() for row in coordinates.astype(np.uint8).reshape(-1, COORDINATES)]),
                     ],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "coordinates"],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "coordinates", "outline"],
                 )
 
     return sketch
 
 
+def _promising(percent: int):
+    """Documents that some other of their cell can be linked with, by their size and a byte of each coordinate.
+
+    Equal coordinates have equal bytes, so no pair above the threshold is missed.
+    """
+
+    def promising(cell: pa.Table) -> pa.Table:
+        outlines = np.frombuffer(b"".join(cell["outline"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+        sizes = np.asarray(cell["n_shingles"])
+        found = np.zeros(len(sizes), bool)
+        order = np.argsort(sizes, kind="stable")
+        outlines, ordered = outlines[order], sizes[order]
+        # sorted by size, those that a document can be linked with follow it closely
+        stops = np.searchsorted(ordered, ordered * 100 // percent, "right")
+        for i, stop in enumerate(stops.tolist()):
+            near = np.flatnonzero((outlines[i + 1 : stop] == outlines[i]).sum(axis=1) >= MATCHES) + i + 1
+            if len(near):
+                found[order[i]] = found[order[near]] = True
+        return cell.select(["cell", "doc_id"]).filter(pa.array(found))
+
+    return promising
+
+
 def _links(width: int, percent: int):
     def links(group: pa.Table) -> pa.Table:
         group = group.sort_by("doc_id").combine_chunks()
@@ -113,9 +139,18 @@ def _links(width: int, percent: int):
     return links
 
 
-def _compare(documents: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
+def _compare(documents: DataFrame, sketches: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
     """Links among documents placed in the same cell (``cell``, ``doc_id``)."""
-    texts = placed.distinct().join(documents.select("doc_id", "text"), "doc_id")
+    outlines = sketches.select("doc_id", "n_shingles", "outline")
+    promising = materialize(
+        placed.distinct().join(outlines, "doc_id").select("cell", "doc_id", "n_shingles", "outline")
+        .groupBy("cell").applyInArrow(_promising(percent), "cell long, doc_id long"),
+        "promising",
+    )
+    if promising.count() <= MAX_SENT_IDS:
+        # few enough to be sent to where the texts are, so that only theirs are shuffled
+        documents = documents.join(F.broadcast(promising.select("doc_id").distinct()), "doc_id", "left_semi")
+    texts = promising.join(documents.select("doc_id", "text"), "doc_id")
     return texts.select("cell", "doc_id", "text").groupBy("cell").applyInArrow(_links(width, percent), "a long, b long")
 
 
@@ -134,7 +169,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     sketches = materialize(
         documents.mapInArrow(
-            _sketches(width), "doc_id long, n_shingles long, set_a long, set_b long, coordinates array<long>"
+            _sketches(width), "doc_id long, n_shingles long, set_a long, set_b long, coordinates array<long>, outline binary"
         ),
         "sketches",
     )
@@ -142,24 +177,23 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     firsts = sketches.filter("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first_id"))
     first_ids = firsts.select(F.col("first_id").alias("doc_id"))
 
-    posts = sketches.join(first_ids, "doc_id", "left_semi").select(
-        "doc_id", "n_shingles", F.explode("coordinates").alias("value")
-    )
+    posts = sketches.join(first_ids, "doc_id", "left_semi").select("doc_id", F.explode("coordinates").alias("value"))
     shared = posts.groupBy("value").agg(F.count(F.lit(1)).alias("length")).filter("length > 1")
     # lists of one document come first in the order by length, so they take up places before the shared ones
     places = F.greatest(F.lit(0), F.size("lists") - F.lit(MATCHES - 1))
     rarest = materialize(
         posts.join(shared, "value")
-        .groupBy("doc_id", "n_shingles")
+        .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("length", "value"))).alias("lists"))
-        .select("doc_id", "n_shingles", F.explode(F.slice("lists", F.lit(1), places)).alias("list"))
-        .select("doc_id", "n_shingles", F.col("list.value").alias("value")),
+        .select("doc_id", F.explode(F.slice("lists", F.lit(1), places)).alias("list"))
+        .select("doc_id", F.col("list.value").alias("value")),
         "posts",
     )
     leaders = rarest.groupBy("value").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     cost = F.col("n_shingles") + DOCUMENT_COST
     members = materialize(
-        rarest.join(leaders.filter("leader < last"), "value").select("leader", "doc_id", cost.alias("cost")).distinct(),
+        rarest.join(leaders.filter("leader < last"), "value").select("leader", "doc_id").distinct()
+        .join(sketches.select("doc_id", "n_shingles").distinct(), "doc_id").select("leader", "doc_id", cost.alias("cost")),
         "members",
     )
     release(rarest)
@@ -172,7 +206,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     cell = F.expr(f"pmod(xxhash64(leader, part), {cells})").alias("cell")
     leading = spread.select("leader", F.col("leader").alias("doc_id"), everywhere)
     placed = parts.select("leader", "doc_id", "part").union(leading)
-    links = materialize(_compare(documents, placed.select(cell, "doc_id"), width, percent), "links")
+    links = materialize(_compare(documents, sketches, placed.select(cell, "doc_id"), width, percent), "links")
     groups = components(links)
 
     large = materialize(parts.filter("parts > 1").select("leader", "doc_id", "parts", "part"), "large-groups")
@@ -186,13 +220,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
             .select("leader", "doc_id", everywhere)
         )
         placed = large.select("leader", "doc_id", "part").union(alone)
-        more = materialize(_compare(documents, placed.select(cell, "doc_id"), width, percent), "links")
+        more = materialize(_compare(documents, sketches, placed.select(cell, "doc_id"), width, percent), "links")
         groups = components(links.union(more))
         release(more)
     release(links, members, large)
 
     found = (
-        sketches.drop("coordinates")
+        sketches.drop("coordinates", "outline")
         .join(firsts, same_set, "left")
         .join(groups.select(F.col("doc_id").alias("first_id"), "component_id"), "first_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "first_id", "doc_id").alias("component_id"))
