@@ -9,9 +9,12 @@ from shopflow.schemas import STAGES
 
 
 def is_stage(event_type: Column | str, stage: str) -> Column:
-    """True when the label equals ``stage`` exactly (case and spaces count)."""
+    """True when the label equals ``stage`` exactly (case and spaces count); null for a null label.
+
+    A plain equality, so that filters on it reach the Parquet reader.
+    """
     col = F.col(event_type) if isinstance(event_type, str) else event_type
-    return F.coalesce(col == F.lit(stage), F.lit(False))
+    return col == F.lit(stage)
 
 
 def stage_flag(event_type: Column | str, stage: str) -> Column:

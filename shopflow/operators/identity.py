@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shopflow.session import materialize
 
 
-def identity_components(events: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_components(events: DataFrame) -> DataFrame:
     """One row per non-null user: ``group_id`` (smallest member id) and ``group_size``."""
     pairs = events.filter(F.col("user_id").isNotNull() & F.col("session_id").isNotNull()).select(
         "session_id", "user_id"
@@ -26,7 +26,7 @@ def identity_components(events: DataFrame, max_rounds: int = 100) -> DataFrame:
     shared = pairs.groupBy("session_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select("session_id")
     edges = materialize(pairs.join(shared, "session_id", "left_semi"), "identity-edges")
     labels = materialize(edges.select("user_id").distinct().withColumn("label", F.col("user_id")), "identity-labels")
-    for _ in range(max_rounds):
+    while True:
         session_label = edges.join(labels, "user_id").groupBy("session_id").agg(F.min("label").alias("_sl"))
         proposed = edges.join(session_label, "session_id").groupBy("user_id").agg(F.min("_sl").alias("_new"))
         stepped = labels.join(proposed, "user_id", "left").select(

@@ -155,14 +155,14 @@ def monthly_rfm(events: DataFrame, months: Sequence[dt.date] | None = None, look
 def rfm_snapshot_history(spark: SparkSession, base_dir: str, months: Sequence[dt.date] | None = None) -> DataFrame:
     """Store month-end RFM segments, one partition per month, and return the whole history.
 
-    Given ``months``, only those partitions are recomputed and replaced.
+    Given ``months``, only those partitions are recomputed and replaced; else the whole history is.
     """
     path = output_path(spark, "rfm_snapshot_history")
     scored = monthly_rfm(read_events(spark, base_dir, RFM_INPUT), months)
     (
         scored.select(*[f.name for f in HISTORY_SCHEMA.fields])
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if months is None else "dynamic")
         .partitionBy("snapshot_month")
         .parquet(path)
     )
