@@ -34,24 +34,6 @@ def hours(n: int) -> Column:
     return F.make_dt_interval(hours=F.lit(n))
 
 
-def utc_instant(ts: Column) -> Column:
-    """The instant whose UTC wall clock equals a ``timestamp_ntz`` value.
-
-    Streaming watermarks need a ``timestamp`` column; building it field by
-    field in UTC keeps it independent of the session time zone and of
-    daylight-saving gaps.
-    """
-    return F.make_timestamp(
-        F.year(ts),
-        F.month(ts),
-        F.dayofmonth(ts),
-        F.hour(ts),
-        F.minute(ts),
-        F.extract(F.lit("SECOND"), ts),
-        F.lit("UTC"),
-    )
-
-
 def hour_start(ts: Column) -> Column:
     """The ``timestamp_ntz`` hour containing ``ts`` (``date_trunc`` would return a
     session-time-zone ``timestamp``)."""

@@ -1,72 +1,87 @@
-"""Reading the event feed as a stream, and where streams keep their progress.
+"""Reading the event feed as a stream and keeping what it brought.
 
-The feed is a folder of Parquet files arriving over time; file order is
-arrival order.  Each stream keeps its checkpoint (offsets, commits and
-operator state) and its sink next to each other under the warehouse root,
-keyed by the stream's name and its source, so a restart on the same source
-resumes exactly where it stopped.
+The feed is a folder of Parquet files, and its rows may come in any order.  Every micro-batch writes its results under
+its own number, so a batch that is repeated after a crash replaces what it wrote, and a restart goes on after the last
+finished batch.  Nothing is kept in memory between batches.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from shopflow import schemas
 from shopflow.session import output_path
 
+#: Bytes of feed files that one micro-batch takes (at least one file).
+BATCH_BYTES = 256 << 30
+_MONTH = "event_month"
+
 
 def feed_files(base_dir: str) -> str:
     """Glob of the event feed's files in an exports folder."""
     return f"{base_dir.rstrip('/')}/user_events*.parquet"
 
 
-def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The feed as a stream with its declared schema, ``files_per_batch`` files per micro-batch."""
-    return (
-        spark.readStream.schema(schemas.USER_EVENTS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
-
-
 def stream_location(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    """(checkpoint folder, sink folder) of stream ``name`` reading ``source``.
+    """(checkpoint folder, results folder) of stream ``name`` reading ``source``.
 
     Checkpoints go under ``spark.sql.streaming.checkpointLocation`` when the
-    cluster sets it, else next to the sink under the warehouse root.
+    cluster sets it, else next to the results under the warehouse root.
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     root = output_path(spark, f"streams/{name}-{tag}")
     configured = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     checkpoint = f"{configured.rstrip('/')}/{name}-{tag}" if configured else f"{root}/checkpoint"
-    return checkpoint, f"{root}/sink"
+    return checkpoint, f"{root}/results"
 
 
-def run_until_caught_up(writer: DataStreamWriter) -> None:
-    """Process everything available now, in micro-batches, then stop."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+def _store_new(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """Store the events of a batch that no earlier batch brought, and return them.
 
+    Copies of an event carry the same month, so only those between the batch's first and last are searched.
+    """
+    dated = batch.withColumn(_MONTH, F.coalesce(F.substring(F.col("event_timestamp").cast("string"), 1, 7), F.lit("undated")))
+    new = dated.distinct()
+    if batch_id > 0:
+        first, last = dated.agg(F.min(_MONTH), F.max(_MONTH)).first()
+        stored = (
+            batch.sparkSession.read.schema(f"event_id string, batch long, {_MONTH} string").parquet(folder)
+            .filter((F.col("batch") < batch_id) & F.col(_MONTH).between(first, last))
+        )
+        new = new.join(stored.select("event_id"), "event_id", "left_anti")
+    path = f"{folder}/batch={batch_id}"
+    new.write.mode("overwrite").partitionBy(_MONTH).parquet(path)
+    return batch.sparkSession.read.schema(schemas.USER_EVENTS).parquet(path)
+
+
+def stored_events(spark: SparkSession, results: str) -> DataFrame:
+    """Every event that the feed has brought, once."""
+    return spark.read.schema(schemas.USER_EVENTS).parquet(f"{results}/events").select(*schemas.USER_EVENTS.fieldNames())
+
+
+def follow_feed(
+    spark: SparkSession,
+    source: str,
+    summaries: Mapping[str, Callable[[DataFrame], DataFrame]],
+    batch_bytes: int = BATCH_BYTES,
+) -> str:
+    """Take in what the feed brought since the last run; return the folder of the results.
+
+    ``events`` in that folder holds each event once.  For each of ``summaries`` there is a folder of its name with what
+    the function made of every batch's new events.  One run at a time may follow a source.
+    """
+    checkpoint, results = stream_location(spark, "events", source)
 
-def open_state(spark: SparkSession, checkpoint: str, field: str, max_operators: int = 4) -> DataFrame | None:
-    """State rows of the stateful operator whose keys or values carry ``field``.
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        new = _store_new(batch, batch_id, f"{results}/events")
+        for name, summarise in summaries.items():
+            summarise(new).write.mode("overwrite").parquet(f"{results}/{name}/batch={batch_id}")
 
-    Used at the end of input to report windows a watermark has not closed
-    yet.  Returns None when no operator state exists.
-    """
-    for op in range(max_operators):
-        try:
-            state = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
-        except Exception:
-            continue
-        names = [
-            n
-            for part in ("key", "value")
-            for n in getattr(state.schema[part].dataType, "fieldNames", lambda: [])()
-        ]
-        if field in names:
-            return state
-    return None
+    stream = spark.readStream.schema(schemas.USER_EVENTS).option("maxBytesPerTrigger", batch_bytes).parquet(source)
+    query = stream.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint)
+    query.trigger(availableNow=True).start().awaitTermination()
+    return results

@@ -1,225 +1,162 @@
 """Streaming jobs: exactly-once ingest, live funnel, hourly counts, live sessions.
 
-Each job runs its stream until it has caught up with the feed and returns
-its result as a batch DataFrame.  A later run on the same source resumes from
-the checkpoint, so stopping and restarting never loses or repeats rows.
-
-Watermarks need ``timestamp`` columns, so event times are mapped to the
-instant whose UTC wall clock equals them; outputs keep ``timestamp_ntz``.
-Rows arrive in ``received_at`` order and a row counts only when it arrives
-at most two hours after its window closes, so a three-hour watermark delay
-never drops a row that counts.
+All four are views of one stream.  It stores each event of the feed once and writes small partial results for every
+micro-batch: stage flags, counts by hour, and activity by user and half hour.  A view merges the partial results when it
+is read, so rows may come in any order, and a late row corrects what was reported before.
+
+Each job first catches up with the feed and then returns its view.  A later run on the same source goes on where the
+last one stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shopflow import schemas
 from shopflow.functions.stages import stage_flag
-from shopflow.functions.timeexpr import hour_start, hours, utc_instant
+from shopflow.functions.timeexpr import hour_start, hours, minutes
 from shopflow.operators import funnel
-from shopflow.schemas import ADD_TO_CART, CHECKOUT_INITIATED, MONEY, PAYMENT_COMPLETED, PRODUCT_VIEW
-from shopflow.streaming.feed import (
-    feed_files,
-    open_state,
-    read_feed_stream,
-    run_until_caught_up,
-    stream_location,
-)
+from shopflow.schemas import ADD_TO_CART, CHECKOUT_INITIATED, PAYMENT_COMPLETED, PRODUCT_VIEW
+from shopflow.streaming.feed import BATCH_BYTES, feed_files, follow_feed, stored_events
 
 LATE_LIMIT_HOURS = 2
-WATERMARK = "3 hours"
-_ET = "_event_time"
+#: Activity is kept by half hours; a session's gap is never shorter, so events of one half hour share a session.
+SPAN_MINUTES = 30
+
+_FLAGS = {
+    "visited_product": PRODUCT_VIEW,
+    "added_to_cart": ADD_TO_CART,
+    "initiated_checkout": CHECKOUT_INITIATED,
+    "completed_payment": PAYMENT_COMPLETED,
+}
+_FLAG_FIELDS = ", ".join(f"{name} int" for name in _FLAGS)
+_FLAG_SCHEMA = f"session_id string, user_id string, {_FLAG_FIELDS}, final_cart_value decimal(12,2)"
+_HOUR_SCHEMA = "window_start timestamp_ntz, event_type string, events long"
+_ACTIVITY_SCHEMA = (
+    "user_id string, span timestamp_ntz, session_start timestamp_ntz, last_event_at timestamp_ntz, events long, "
+    f"{_FLAG_FIELDS}, max_cart_value decimal(12,2)"
+)
 
 
-def ingest_events(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Append each distinct event id of the feed once to the event fact files.
+def _hourly_counts(events: DataFrame) -> DataFrame:
+    """Events per hour and type that were received within the limit after the hour's end."""
+    hour = hour_start(F.col("event_timestamp"))
+    counted = events.filter(F.col("received_at") <= hour + hours(1 + LATE_LIMIT_HOURS))
+    return counted.groupBy(hour.alias("window_start"), "event_type").agg(F.count(F.lit(1)).alias("events"))
 
-    Deduplication state is keyed by event id and kept across restarts, so a
-    copy redelivered however late is dropped; the file sink commits each
-    micro-batch exactly once.
+
+def _activity(events: DataFrame) -> DataFrame:
+    """What each user did in each half hour, by events received within the limit.
+
+    However busy a user is, they have no more than 48 of these rows a day.
     """
-    checkpoint, sink = stream_location(spark, "event_ingest", source)
-    stream = read_feed_stream(spark, source, files_per_batch).dropDuplicates(["event_id"])
-    run_until_caught_up(
-        stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    counted = events.filter(
+        F.col("user_id").isNotNull() & (F.col("received_at") <= F.col("event_timestamp") + hours(LATE_LIMIT_HOURS))
+    )
+    half = F.when(F.minute("event_timestamp") < SPAN_MINUTES, 0).otherwise(SPAN_MINUTES)
+    return counted.groupBy("user_id", (hour_start(F.col("event_timestamp")) + minutes(half)).alias("span")).agg(
+        F.min("event_timestamp").alias("session_start"),
+        F.max("event_timestamp").alias("last_event_at"),
+        F.count(F.lit(1)).alias("events"),
+        *[F.max(stage_flag("event_type", stage)).alias(name) for name, stage in _FLAGS.items()],
+        F.max("cart_value_inr").alias("max_cart_value"),
     )
-    return spark.read.schema(schemas.USER_EVENTS).parquet(sink)
 
 
-def stream_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ingest the exports folder's event feed exactly once per event id."""
-    return ingest_events(spark, feed_files(base_dir))
+def _merged_activity() -> list[Column]:
+    return [
+        F.min("session_start").alias("session_start"),
+        F.max("last_event_at").alias("last_event_at"),
+        F.sum("events").alias("events"),
+        *[F.max(name).alias(name) for name in _FLAGS],
+        F.max("max_cart_value").alias("max_cart_value"),
+    ]
 
 
-def live_funnel_summary(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Keep the funnel summary current as events stream in.
+_SUMMARIES = {"flags": funnel.session_stage_flags, "hours": _hourly_counts, "activity": _activity}
 
-    The stream maintains the per-(session, user) flags as operator state;
-    after each micro-batch the summary is recomputed from the complete flag
-    table and the stored row replaced, so replaying a batch is harmless.
-    Arrival order, lateness and copies cannot change max-based flags.
-    """
-    checkpoint, sink = stream_location(spark, "funnel_summary", source)
-    flags = (
-        read_feed_stream(spark, source, files_per_batch)
-        .groupBy("session_id", "user_id")
-        .agg(
-            F.max(stage_flag("event_type", PRODUCT_VIEW)).alias("visited_product"),
-            F.max(stage_flag("event_type", ADD_TO_CART)).alias("added_to_cart"),
-            F.max(stage_flag("event_type", CHECKOUT_INITIATED)).alias("initiated_checkout"),
-            F.max(stage_flag("event_type", PAYMENT_COMPLETED)).alias("completed_payment"),
-            F.max("cart_value_inr").cast(MONEY).alias("final_cart_value"),
-        )
-    )
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        funnel.funnel_summary(batch).write.mode("overwrite").parquet(sink)
+def ingest_events(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The stored events of the feed, each event id once, however late or often its copies come."""
+    results = follow_feed(spark, source, _SUMMARIES, batch_bytes)
+    return stored_events(spark, results)
 
-    run_until_caught_up(
-        flags.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    )
-    return spark.read.parquet(sink)
 
+def live_funnel_summary(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The funnel summary over everything the feed has brought."""
+    results = follow_feed(spark, source, _SUMMARIES, batch_bytes)
+    flags = spark.read.schema(_FLAG_SCHEMA).parquet(f"{results}/flags")
+    merged = flags.groupBy("session_id", "user_id").agg(
+        *[F.max(name).alias(name) for name in _FLAGS], F.max("final_cart_value").alias("final_cart_value")
+    )
+    return funnel.funnel_summary(merged)
 
-def stream_funnel_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The live funnel summary over the exports folder's event feed."""
-    return live_funnel_summary(spark, feed_files(base_dir))
 
+def hourly_stage_counts(
+    spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES, only_closed: bool = False
+) -> DataFrame:
+    """Events per hour and event type, counting rows received within two hours of the hour's end.
 
-HOURLY_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("event_type", T.StringType()),
-        T.StructField("events", T.LongType()),
-    ]
-)
+    With ``only_closed``, hours are reported once the feed's latest ``received_at`` has passed that limit.  A counted
+    row that comes later still corrects its hour.
+    """
+    results = follow_feed(spark, source, _SUMMARIES, batch_bytes)
+    counts = (
+        spark.read.schema(_HOUR_SCHEMA).parquet(f"{results}/hours")
+        .groupBy("window_start", "event_type").agg(F.sum("events").alias("events"))
+        .select("window_start", (F.col("window_start") + hours(1)).alias("window_end"), "event_type", "events")
+    )
+    if only_closed:
+        counts = counts.filter(F.col("window_end") + hours(LATE_LIMIT_HOURS) < F.lit(_latest(spark, results)))
+    return counts
 
 
-def hourly_stage_counts(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Events per hour and event type, counting rows received within two hours of the hour's end.
+def session_windows(
+    spark: SparkSession, source: str, gap_minutes: int = SPAN_MINUTES, batch_bytes: int = BATCH_BYTES,
+    only_closed: bool = False,
+) -> DataFrame:
+    """User sessions, split where more than ``gap_minutes`` (30 or more) pass without an event.
 
-    Each (hour, type) row is emitted once its window closes under the
-    watermark.  Windows still open when the feed is exhausted are read from
-    the operator state and reported with the closed ones.
+    Counted events arrive at most two hours after they happened.  With ``only_closed``, sessions are reported once the
+    feed's latest ``received_at`` is past the gap after their last event.  A counted event that comes later may still
+    extend a session or join two.
     """
-    checkpoint, sink = stream_location(spark, "hourly_stage_counts", source)
-    hour = hour_start(F.col("event_timestamp"))
-    counted = (
-        read_feed_stream(spark, source, files_per_batch)
-        .filter(F.col("event_timestamp").isNotNull())
-        .withColumn(_ET, utc_instant(F.col("event_timestamp")))
-        .withWatermark(_ET, WATERMARK)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .filter(F.col("received_at") <= hour + hours(1 + LATE_LIMIT_HOURS))
-        .withColumn("_hour", hour)
-    )
-    windows = counted.groupBy(F.window(_ET, "1 hour"), "_hour", "event_type").agg(
-        F.count(F.lit(1)).alias("events")
+    if gap_minutes < SPAN_MINUTES:
+        raise ValueError(f"gap_minutes must be at least {SPAN_MINUTES}, got {gap_minutes}")
+    results = follow_feed(spark, source, _SUMMARIES, batch_bytes)
+    spans = (
+        spark.read.schema(_ACTIVITY_SCHEMA).parquet(f"{results}/activity")
+        .groupBy("user_id", "span").agg(*_merged_activity())
     )
-    run_until_caught_up(
-        windows.select(F.col("_hour").alias("window_start"), "event_type", "events")
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-    )
-    closed = spark.read.schema(HOURLY_SCHEMA).parquet(sink)
-    state = open_state(spark, checkpoint, "_hour")
-    if state is not None:
-        still_open = state.select(
-            F.col("key._hour").alias("window_start"),
-            F.col("key.event_type").alias("event_type"),
-            F.col("value.count").cast("long").alias("events"),
-        )
-        closed = closed.unionByName(still_open)
-    return closed.select(
-        "window_start", (F.col("window_start") + hours(1)).alias("window_end"), "event_type", "events"
+    in_order = Window.partitionBy("user_id").orderBy("span")
+    starts = F.col("session_start") > F.lag("last_event_at").over(in_order) + minutes(gap_minutes)
+    numbered = spans.withColumn("_starts", F.coalesce(starts.cast("int"), F.lit(1))).withColumn(
+        "_session", F.sum("_starts").over(in_order)
     )
+    sessions = numbered.groupBy("user_id", "_session").agg(*_merged_activity()).drop("_session")
+    if only_closed:
+        sessions = sessions.filter(F.col("last_event_at") + minutes(gap_minutes) < F.lit(_latest(spark, results)))
+    return sessions
 
 
-def stream_hourly_stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly event counts per type over the exports folder's event feed."""
-    return hourly_stage_counts(spark, feed_files(base_dir))
+def _latest(spark: SparkSession, results: str):
+    """The latest ``received_at`` that the feed has brought."""
+    return stored_events(spark, results).agg(F.max("received_at")).first()[0]
 
 
-SESSION_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("session_start", T.TimestampNTZType()),
-        T.StructField("last_event_at", T.TimestampNTZType()),
-        T.StructField("events", T.LongType()),
-        T.StructField("visited_product", T.IntegerType()),
-        T.StructField("added_to_cart", T.IntegerType()),
-        T.StructField("initiated_checkout", T.IntegerType()),
-        T.StructField("completed_payment", T.IntegerType()),
-        T.StructField("max_cart_value", MONEY),
-    ]
-)
+def stream_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the exports folder's event feed exactly once per event id."""
+    return ingest_events(spark, feed_files(base_dir))
 
 
-def session_windows(spark: SparkSession, source: str, gap_minutes: int = 30, files_per_batch: int = 1) -> DataFrame:
-    """Close user sessions after ``gap_minutes`` of inactivity and report each once.
+def stream_funnel_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The live funnel summary over the exports folder's event feed."""
+    return live_funnel_summary(spark, feed_files(base_dir))
+
 
-    Counted events arrive at most two hours after they happened; copies of
-    an event id count once.  A gap of exactly the limit stays in the session.
-    Sessions still open when the feed is exhausted are read from the
-    operator state.
-    """
-    checkpoint, sink = stream_location(spark, f"session_windows_{gap_minutes}", source)
-    counted = (
-        read_feed_stream(spark, source, files_per_batch)
-        .filter(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
-        .filter(F.col("received_at") <= F.col("event_timestamp") + hours(LATE_LIMIT_HOURS))
-        .withColumn(_ET, utc_instant(F.col("event_timestamp")))
-        .withWatermark(_ET, WATERMARK)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    aggregates = [
-        F.min("event_timestamp").alias("session_start"),
-        F.max("event_timestamp").alias("last_event_at"),
-        F.count(F.lit(1)).alias("events"),
-        F.max(stage_flag("event_type", PRODUCT_VIEW)).alias("visited_product"),
-        F.max(stage_flag("event_type", ADD_TO_CART)).alias("added_to_cart"),
-        F.max(stage_flag("event_type", CHECKOUT_INITIATED)).alias("initiated_checkout"),
-        F.max(stage_flag("event_type", PAYMENT_COMPLETED)).alias("completed_payment"),
-        F.max("cart_value_inr").alias("max_cart_value"),
-    ]
-    sessions = counted.groupBy("user_id", F.session_window(_ET, f"{gap_minutes} minutes")).agg(*aggregates)
-    run_until_caught_up(
-        sessions.select(*SESSION_SCHEMA.fieldNames())
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-    )
-    closed = spark.read.schema(SESSION_SCHEMA).parquet(sink)
-    state = open_state(spark, checkpoint, "session_window")
-    if state is not None:
-        v = _positional(state)  # user_id, session_window, then the aggregation buffers in order
-        buffers = v.columns[-len(aggregates):]
-        still_open = v.select(
-            F.col("_c0").alias("user_id"),
-            *[F.col(b).cast(f.dataType).alias(f.name) for b, f in zip(buffers, SESSION_SCHEMA.fields[1:])],
-        )
-        closed = closed.unionByName(still_open)
-    return closed
-
-
-def _positional(state: DataFrame) -> DataFrame:
-    """State values with fields renamed by position (buffer names repeat).
-
-    A struct cast renames fields by position without resolving the
-    duplicated names.
-    """
-    value_type = state.schema["value"].dataType
-    renamed = T.StructType(
-        [T.StructField(f"_c{i}", f.dataType, f.nullable) for i, f in enumerate(value_type.fields)]
-    )
-    return state.select(F.col("value").cast(renamed).alias("v")).select("v.*")
+def stream_hourly_stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly event counts per type over the exports folder's event feed."""
+    return hourly_stage_counts(spark, feed_files(base_dir))
 
 
 def stream_session_windows(spark: SparkSession, base_dir: str) -> DataFrame:
