@@ -205,7 +205,7 @@ def rfm_kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def session_conversion_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Probability that a session pays, learned from its early events; held-out split marked."""
+    """Probability that a session still unpaid after ten minutes pays later, learned from its events until then."""
     return models.conversion_model(read_events(spark, base_dir, RFM_INPUT))
 
 

@@ -1,5 +1,6 @@
 """Model queries: held-out accuracy and clustering quality against simple baselines."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
@@ -23,6 +24,26 @@ def test_conversion_model_beats_chance_on_held_out_sessions(spark, sf001):
     assert _auc(test) > 0.7
 
 
+def test_sessions_are_judged_at_one_age(spark):
+    # made-up sessions: one pays at once, one after the judged age, one never
+    start = dt.datetime(2026, 1, 1)
+    rows = [
+        (f"{session}{minute}", session, start + dt.timedelta(minutes=minute), kind, None)
+        for session, minute, kind in [
+            ("now", 0, "Product View"), ("now", 3, "Payment Completed"),
+            ("later", 0, "Product View"), ("later", 10, "Add to Cart"), ("later", 11, "Add to Cart"),
+            ("later", 12, "Payment Completed"),
+            ("never", 0, "Product View"), ("never", 40, "Add to Cart"),
+        ]
+    ]
+    events = spark.createDataFrame(
+        rows + rows[:3],
+        "event_id string, session_id string, event_timestamp timestamp_ntz, event_type string, cart_value_inr decimal(12,2)",
+    )
+    found = {r.session_id: (r.label, r.early_events, r.early_carts) for r in models.early_session_features(events).collect()}
+    assert found == {"later": (1, 2.0, 1.0), "never": (0, 1.0, 0.0)}
+
+
 def test_kmeans_groups_are_tighter_than_one_group(spark, sf001):
     clustered = customers.rfm_kmeans_segments(spark, sf001)
     rows = clustered.collect()
