@@ -29,36 +29,12 @@ def approx_daily_distinct(events: DataFrame, lg_config_k: int = 16) -> DataFrame
     )
 
 
-def heavy_users(
-    events: DataFrame,
-    share: float = 0.01,
-    sample_rows: int = 2_000_000,
-    seed: int = 17,
-) -> DataFrame:
+def heavy_users(events: DataFrame, share: float = 0.01) -> DataFrame:
     """Users holding at least ``share`` of the rows with a user, with their row counts.
 
-    Two passes.  A Bernoulli sample of about ``sample_rows`` rows proposes
-    candidates holding at least half the share in the sample; there are at
-    most 2/share of them, a proven bound, so they are broadcast.  The second
-    pass counts only the candidates' rows over the whole table, so reported
-    counts are exact and a heavy user is missed only if its sample share
-    falls below half its true share, which for a share of 1% and a sample of
-    two million rows is far beyond any practical probability.
+    Every row is counted.  Counts combine before the shuffle, so a heavy
+    user costs one row per task.
     """
     rows = events.filter(F.col("user_id").isNotNull()).select("user_id")
-    n = rows.count()
-    if n == 0:
-        return rows.select("user_id", F.lit(0).cast("long").alias("approx_rows")).limit(0)
-    fraction = min(1.0, sample_rows / n)
-    sampled = rows.sample(fraction=fraction, seed=seed) if fraction < 1.0 else rows
-    sample_n = max(1, int(round(n * fraction)))
-    candidates = (
-        sampled.groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .filter(F.col("_c") >= F.lit(share / 2 * sample_n))
-        .select("user_id")
-    )
-    counted = rows.join(F.broadcast(candidates), "user_id").groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("approx_rows")
-    )
-    return counted.filter(F.col("approx_rows") >= F.lit(share * n))
+    least = share * rows.count()
+    return rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("approx_rows")).filter(F.col("approx_rows") >= least)
