@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from shopflow.functions.timeexpr import days
 from shopflow.operators import funnel, kpis, models, orders as order_ops, rfm
-from shopflow.plans.clickstream import KPI_SQL_TEMPLATE, SESSION_STAGE_FLAGS_SQL, SUMMARY_SELECT_SQL
+from shopflow.plans.clickstream import KPI_SQL_TEMPLATE
 from shopflow.plans.orders import (
     BUILD_ORDER_FACT_SQL,
     converted_orders,
@@ -330,14 +330,6 @@ FROM prev FULL OUTER JOIN cur ON prev.user_id = cur.user_id
 GROUP BY 1, 2
 """
 
-FUNNEL_BY_SEGMENT_SQL = f"""
-WITH r AS ({RFM_SEGMENTS_SQL}),
-flags AS (
-  SELECT f.*, r.Customer_Segment FROM ({SESSION_STAGE_FLAGS_SQL}) f LEFT JOIN r ON f.user_id = r.user_id)
-SELECT Customer_Segment, {SUMMARY_SELECT_SQL}
-FROM flags GROUP BY Customer_Segment
-"""
-
 PAYMENT_MIX_BY_SEGMENT_SQL = f"""
 WITH r AS ({RFM_FROM_ORDER_FACT_SQL}),
 o AS ({BUILD_ORDER_FACT_SQL}),

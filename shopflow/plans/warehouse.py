@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from shopflow import schemas
 from shopflow.functions.stages import is_stage
 from shopflow.operators import events as event_ops
-from shopflow.schemas import MONEY_SUM, PAYMENT_COMPLETED
+from shopflow.schemas import MONEY_SUM, PAYMENT_COMPLETED, STAGES
 from shopflow.operators.ordering import range_count
 from shopflow.session import output_path
 from shopflow.sources.tables import read_events
@@ -51,25 +51,24 @@ def read_event_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 LAYOUT_TABLE = "user_events_layout"
 TYPE_KEY = "event_type_key"
+OTHER_TYPE_FOLDERS = 8
 
 
 def event_type_key(event_type: Column) -> Column:
-    """Directory-safe partition value for an event type.
+    """Partition value for an event type: the stage itself, or one of a fixed number of folders for all else.
 
-    Plain short labels are kept as they are, so the common stages get
-    readable partitions; anything else (long junk, symbols, edge spaces) is
-    named by a hash, which keeps paths short and valid on every file system.
+    Feeds bring ever new misspelt labels, which must not each make a folder.
     """
-    plain = event_type.rlike(r"^[A-Za-z0-9]([A-Za-z0-9 _-]{0,62}[A-Za-z0-9])?$")
-    return F.when(plain, event_type).otherwise(F.concat(F.lit("h-"), F.substring(F.sha2(event_type, 256), 1, 24)))
+    other = F.concat(F.lit("other-"), F.pmod(F.xxhash64(event_type), F.lit(OTHER_TYPE_FOLDERS)).cast("string"))
+    return F.when(event_type.isin(*STAGES), event_type).otherwise(other)
 
 
 def write_event_layout(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
     """Store the feed partitioned by event type and bucketed and sorted by session.
 
     The bucket count follows the input size (about 64 MB per bucket, at
-    least the cluster's parallelism) unless given.  Reading one event type
-    prunes other partitions; a session lookup reads
+    least the cluster's parallelism) unless given.  ``lookup_events`` of one
+    event type reads its partition only; a session lookup reads
     one bucket (bucket pruning) and few row groups, since rows are sorted by
     session; user lookups use Parquet bloom filters on ``user_id``.  Rows are
     hash-partitioned by session first so each task writes one bucket; a

@@ -9,9 +9,6 @@ from shopflow.plans import clickstream as c
 from .conftest import compare_with_sql, data_root
 
 CASES = [
-    (c.session_stage_flags, c.SESSION_STAGE_FLAGS_SQL),
-    (c.funnel_summary, c.FUNNEL_SUMMARY_SQL),
-    (c.funnel_by_day, c.FUNNEL_BY_DAY_SQL),
     (c.sessionize_events, c.SESSIONIZE_EVENTS_SQL),
     (c.next_event, c.NEXT_EVENT_SQL),
     (c.stage_transition_matrix, c.STAGE_TRANSITION_MATRIX_SQL),
@@ -21,16 +18,12 @@ CASES = [
     (c.session_abandonment_rate, c.SESSION_ABANDONMENT_RATE_SQL),
     (c.abandoned_cart_sessions, c.ABANDONED_CART_SESSIONS_SQL),
     (c.lost_gmv_by_furthest_stage, c.LOST_GMV_BY_FURTHEST_STAGE_SQL),
-    (c.lost_gmv_reconciliation, c.LOST_GMV_RECONCILIATION_SQL),
-    (c.top_lost_gmv_users, c.TOP_LOST_GMV_USERS_SQL),
-    (c.user_funnel_profile, c.USER_FUNNEL_PROFILE_SQL),
     (c.kpi_headline, c.KPI_HEADLINE_SQL),
     (c.kpi_panel_by_day, c.KPI_PANEL_BY_DAY_SQL),
     (c.sequence_events, c.SEQUENCE_EVENTS_SQL),
     (c.user_event_history, c.USER_EVENT_HISTORY_SQL),
     (c.event_contract_check, c.EVENT_CONTRACT_CHECK_SQL),
     (c.late_event_report, c.LATE_EVENT_REPORT_SQL),
-    (c.cohort_conversion, c.COHORT_CONVERSION_SQL),
 ]
 
 

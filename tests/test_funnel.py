@@ -4,10 +4,11 @@ from decimal import Decimal
 import pytest
 
 from shopflow.operators import funnel
-from shopflow.plans import clickstream
+from shopflow.plans import clickstream, customers
 from shopflow.schemas import FACT_USER_EVENTS
 
-from .conftest import compare_with_sql
+from . import plain_funnel
+from .conftest import assert_same_rows, sf_dir
 
 V, C, K, P = "Product View", "Add to Cart", "Checkout Initiated", "Payment Completed"
 
@@ -66,11 +67,25 @@ def test_flagship_small_scale(spark, sf0001):
     assert out.count() == 1
 
 
+REPORTS = [
+    (clickstream.session_stage_flags, plain_funnel.stage_flags),
+    (clickstream.funnel_summary, plain_funnel.funnel_summary),
+    (clickstream.funnel_by_day, plain_funnel.funnel_by_day),
+    (clickstream.lost_gmv_reconciliation, plain_funnel.lost_gmv_reconciliation),
+    (clickstream.top_lost_gmv_users, plain_funnel.top_lost_gmv_users),
+    (clickstream.user_funnel_profile, plain_funnel.user_funnel_profile),
+    (clickstream.cohort_conversion, plain_funnel.cohort_conversion),
+]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_funnel_summary_matches_sql(spark, scale):
-    from .conftest import data_root
-    import os
+@pytest.mark.parametrize("job,plain", REPORTS, ids=[j.__name__ for j, _ in REPORTS])
+def test_report_matches_plain_python(spark, scale, job, plain):
+    assert_same_rows(job(spark, sf_dir(scale)).collect(), plain(sf_dir(scale)))
 
-    base = os.path.join(data_root(), scale)
-    compare_with_sql(clickstream.funnel_summary(spark, base), clickstream.FUNNEL_SUMMARY_SQL, base)
-    compare_with_sql(clickstream.session_stage_flags(spark, base), clickstream.SESSION_STAGE_FLAGS_SQL, base)
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_funnel_by_segment_matches_plain_python(spark, scale):
+    segments = {r.user_id: r.Customer_Segment for r in customers.rfm_segments(spark, sf_dir(scale)).collect()}
+    expected = plain_funnel.funnel_by_segment(sf_dir(scale), segments)
+    assert_same_rows(customers.funnel_by_segment(spark, sf_dir(scale)).collect(), expected)

@@ -12,10 +12,11 @@ from pyspark.sql import types as T
 
 from shopflow.operators import events as event_ops, funnel
 from shopflow.operators.scoring import add_quantile_bins, dense_rank_values
-from shopflow.plans import clickstream, warehouse
+from shopflow.plans import warehouse
 from shopflow.sources.warehouse import scan_csv_columns
 
-from .conftest import compare_with_sql
+from . import plain_funnel
+from .conftest import assert_same_rows
 
 
 def test_expanding_then_flagging_recovers_reach(spark):
@@ -88,4 +89,4 @@ def test_scan_csv_columns_binds_by_name(spark):
 
 def test_sql_over_the_warehouse_table(spark, sf001):
     warehouse.publish_event_fact(spark, sf001)
-    compare_with_sql(warehouse.warehouse_funnel_summary(spark), clickstream.FUNNEL_SUMMARY_SQL, sf001)
+    assert_same_rows(warehouse.warehouse_funnel_summary(spark).collect(), plain_funnel.funnel_summary(sf001))

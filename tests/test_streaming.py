@@ -10,13 +10,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shopflow.plans import clickstream
 from shopflow.streaming import jobs
 from shopflow.streaming.jobs import EVENT_INGEST_SQL as INGEST_SQL
 from shopflow.streaming.jobs import HOURLY_STAGE_COUNTS_SQL as HOURLY_SQL
 from shopflow.streaming.jobs import SESSION_WINDOWS_SQL as SESSIONS_SQL
 
-from .conftest import compare_with_sql, data_root
+from . import plain_funnel
+from .conftest import assert_same_rows, compare_with_sql, data_root, duck
 
 FEED_SCHEMA = pa.schema(
     [
@@ -48,16 +48,16 @@ def feed(request):
 
 
 @pytest.mark.parametrize(
-    "job,sql",
+    "job,expected",
     [
         (jobs.ingest_events, INGEST_SQL),
-        (jobs.live_funnel_summary, clickstream.FUNNEL_SUMMARY_SQL),
+        (jobs.live_funnel_summary, plain_funnel.funnel_summary),
         (jobs.hourly_stage_counts, HOURLY_SQL),
         (jobs.session_windows, SESSIONS_SQL),
     ],
     ids=["ingest", "funnel", "hourly", "sessions"],
 )
-def test_stream_with_restart_equals_batch(spark, feed, job, sql):
+def test_stream_with_restart_equals_batch(spark, feed, job, expected):
     base, parts = feed
     folder = tempfile.mkdtemp(prefix="feed-")
     source = os.path.join(folder, "user_events*.parquet")
@@ -67,7 +67,8 @@ def test_stream_with_restart_equals_batch(spark, feed, job, sql):
     for p in parts[2:]:
         shutil.copy(p, folder)
     result = job(spark, source, batch_bytes=1)
-    compare_with_sql(result, sql, base)
+    rows = expected(base) if callable(expected) else duck(base).execute(expected).fetchall()
+    assert_same_rows(result.collect(), rows)
     again = job(spark, source)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, result.collect()))
 
@@ -75,7 +76,7 @@ def test_stream_with_restart_equals_batch(spark, feed, job, sql):
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_stream_jobs_on_exports_folder(spark, scale):
     base = os.path.join(data_root(), scale)
-    compare_with_sql(jobs.stream_funnel_summary(spark, base), clickstream.FUNNEL_SUMMARY_SQL, base)
+    assert_same_rows(jobs.stream_funnel_summary(spark, base).collect(), plain_funnel.funnel_summary(base))
     compare_with_sql(jobs.stream_hourly_stage_counts(spark, base), HOURLY_SQL, base)
 
 

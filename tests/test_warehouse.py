@@ -1,11 +1,13 @@
 """Stored outputs: round trips, layouts, idempotent merges and the full refresh."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopflow.plans import customers, refresh, warehouse
+from shopflow.schemas import STAGES
 from shopflow.sources.tables import read_events
 
 from .conftest import assert_same_rows, compare_with_sql, data_root
@@ -48,7 +50,9 @@ def test_event_layout_lookups(spark, odd):
             warehouse.lookup_events(spark, event_type=junk.event_type), src.filter(F.col("event_type") == junk.event_type)
         )
     plan = warehouse.lookup_events(spark, event_type="Product View")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(event_type_key" in plan or "event_type_key" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*event_type_key#\d+ = Product View", plan)
+    folders = spark.table(warehouse.LAYOUT_TABLE).select(warehouse.TYPE_KEY).distinct().count()
+    assert folders <= len(STAGES) + warehouse.OTHER_TYPE_FOLDERS < src.select("event_type").distinct().count()
 
 
 def test_merge_inserts_only_new_ids_and_is_idempotent(spark, odd):
