@@ -54,9 +54,9 @@ def store_rfm(df: DataFrame, name: str = RFM_TABLE, csv_name: str = "dim_custome
     return stored
 
 
-def rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+def rfm_segments(spark: SparkSession, base_dir: str, lookback_days: int = 365) -> DataFrame:
     """Score buyers, replace the stored customer dimension and its CSV export, return it."""
-    return store_rfm(rfm_plan(spark, base_dir))
+    return store_rfm(rfm_plan(spark, base_dir, lookback_days))
 
 
 def rfm_segment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,8 +179,8 @@ def approx_rfm_quantile_edges(spark: SparkSession, base_dir: str, accuracy: int
     of sorting the users.
     """
     probs = [0.2, 0.4, 0.6, 0.8]
-    scored = rfm_plan(spark, base_dir)
-    cuts = scored.agg(
+    events = read_events(spark, base_dir, RFM_INPUT)
+    cuts = rfm.rfm_metrics(events, rfm.scope_ends(events)).agg(
         F.percentile_approx(F.col("Monetary").cast("double"), probs, accuracy).alias("Monetary"),
         F.percentile_approx(F.col("Recency").cast("double"), probs, accuracy).alias("Recency"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ def prepared_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def converted_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Prepared orders with BRL amounts converted to INR at 19."""
-    return order_ops.convert_currency(prepared_orders(spark, base_dir))
+def converted_orders(spark: SparkSession, base_dir: str, rate: Decimal | str = order_ops.DEFAULT_RATE) -> DataFrame:
+    """Prepared orders with BRL amounts converted to INR at ``rate``."""
+    return order_ops.convert_currency(prepared_orders(spark, base_dir), rate)
 
 
 def build_order_fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,9 +33,9 @@ def build_order_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return replace_parquet(prepared_orders(spark, base_dir), output_path(spark, "order_fact"))
 
 
-def convert_order_currency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Prepared orders in INR at 19 per BRL, keeping the BRL amount."""
-    return converted_orders(spark, base_dir)
+def convert_order_currency(spark: SparkSession, base_dir: str, rate: Decimal | str = order_ops.DEFAULT_RATE) -> DataFrame:
+    """Prepared orders in INR at ``rate`` per BRL, keeping the BRL amount."""
+    return converted_orders(spark, base_dir, rate)
 
 
 def backfill_order_sessions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,19 +9,21 @@ funnel and the customer scoring read it.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.stages import is_stage
 from shopflow.operators import events as event_ops, funnel, rfm
+from shopflow.operators.orders import DEFAULT_RATE, build_order_fact, convert_currency
 from shopflow.plans.customers import rfm_sql, store_rfm
 from shopflow.plans.orders import BACKFILL_ORDER_SESSIONS_SQL, converted_orders
 from shopflow.plans.warehouse import publish_events
-from shopflow.schemas import EVENT_COLUMNS, PAYMENT_COMPLETED
+from shopflow.schemas import EVENT_COLUMNS, PAYMENT_COMPLETED, TABLES
 from shopflow.session import output_path
 from shopflow.sources.tables import read_events
-from shopflow.sources.warehouse import replace_parquet
+from shopflow.sources.warehouse import replace_parquet, scan_csv_columns
 
 
 def unpaid_observed_events(events: DataFrame) -> DataFrame:
@@ -41,17 +43,16 @@ def combined_events(converted: DataFrame, events: DataFrame) -> DataFrame:
     return event_ops.sequence_events(combined, materialize_input=True).select(*EVENT_COLUMNS)
 
 
-def run_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the refresh end to end and return customers per segment.
+def refresh(converted: DataFrame, events: DataFrame, lookback_days: int = 365) -> DataFrame:
+    """Rebuild every stored output from converted orders and the event feed; returns the stored customer table.
 
     Writes: the converted order table, the combined event table and its CSV
     export, the warehouse event table, the funnel summary row and the stored
     customer table with its CSV export.
     """
-    converted = replace_parquet(converted_orders(spark, base_dir), output_path(spark, "orders_converted"))
-    combined = replace_parquet(
-        combined_events(converted, read_events(spark, base_dir)), output_path(spark, "refresh_events")
-    )
+    spark = events.sparkSession
+    converted = replace_parquet(converted, output_path(spark, "orders_converted"))
+    combined = replace_parquet(combined_events(converted, events), output_path(spark, "refresh_events"))
     # the three outputs below only read the stored combined events, so their
     # Spark jobs are submitted together and share the cluster
     with ThreadPoolExecutor(max_workers=3) as pool:
@@ -59,13 +60,36 @@ def run_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
         summary = pool.submit(
             replace_parquet, funnel.events_funnel_summary(combined), output_path(spark, "refresh_funnel_summary")
         )
-        scored = pool.submit(lambda: store_rfm(rfm.rfm_segments(combined)))
+        scored = pool.submit(lambda: store_rfm(rfm.rfm_segments(combined, lookback_days)))
         published.result()
         summary.result()
-        stored = scored.result()
+        return scored.result()
+
+
+def run_full_refresh(
+    spark: SparkSession, base_dir: str, rate: Decimal | str = DEFAULT_RATE, lookback_days: int = 365
+) -> DataFrame:
+    """Run the refresh over Parquet exports and return customers per segment."""
+    stored = refresh(converted_orders(spark, base_dir, rate), read_events(spark, base_dir), lookback_days)
     return rfm.segment_counts(stored)
 
 
+def refresh_from_csv(
+    spark: SparkSession, csv_dir: str, rate: Decimal | str = DEFAULT_RATE, lookback_days: int = 365
+) -> DataFrame:
+    """Run the refresh over headed CSV exports (``raw_orders.csv`` and so on) and return the stored customer table.
+
+    Columns are found by their header, whatever their order in the files.
+    """
+
+    def export(name: str) -> DataFrame:
+        columns = {field.name: field.dataType for field in TABLES[name]}
+        return scan_csv_columns(spark, f"{csv_dir.rstrip('/')}/{name}.csv", columns)
+
+    orders = build_order_fact(export("raw_orders"), export("order_payments"), export("order_customers"))
+    return refresh(convert_currency(orders, rate), export("user_events"), lookback_days)
+
+
 def refresh_funnel_summary(spark: SparkSession) -> DataFrame:
     """The funnel summary row written by the latest refresh."""
     return spark.read.parquet(output_path(spark, "refresh_funnel_summary"))

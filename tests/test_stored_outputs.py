@@ -1,15 +1,19 @@
 """Filters that reach the scan, and stored outputs that lose or keep nothing they should not."""
 
 import datetime as dt
+import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from shopflow.functions.stages import is_stage
-from shopflow.plans import customers
+from shopflow.plans import customers, refresh
 from shopflow.session import output_path
-from shopflow.sources.tables import read_events
+from shopflow.sources.tables import read_events, read_table
 from shopflow.sources.warehouse import read_csv, write_csv
 
+from .conftest import assert_same_rows
+
 
 def test_payment_filter_reaches_the_scan(spark, sf0001):
     paid = read_events(spark, sf0001, ["event_id", "event_type"]).filter(is_stage("event_type", "Payment Completed"))
@@ -28,3 +32,15 @@ def test_full_history_run_replaces_months_it_no_longer_has(spark, sf0001):
     stale = history.limit(1).withColumn("snapshot_month", F.lit(dt.date(1999, 1, 31)))
     stale.write.mode("append").partitionBy("snapshot_month").parquet(output_path(spark, "rfm_snapshot_history"))
     assert customers.rfm_snapshot_history(spark, sf0001).select("snapshot_month").distinct().count() == months
+
+
+def test_refresh_from_csv_equals_parquet(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="csv-exports-")
+    for name in ("raw_orders", "order_payments", "order_customers", "user_events"):
+        table = read_table(spark, sf0001, name)
+        write_csv(table.select(*reversed(table.columns)), f"{folder}/{name}.csv")
+    for rate, lookback_days in ((Decimal("18.75"), 180), (Decimal(19), 365)):
+        from_csv = refresh.refresh_from_csv(spark, folder, rate, lookback_days).collect()
+        refresh.run_full_refresh(spark, sf0001, rate, lookback_days)
+        assert from_csv
+        assert_same_rows(from_csv, spark.table(customers.RFM_TABLE).collect())
