@@ -82,6 +82,12 @@ def _sketches(width: int):
     return sketch
 
 
+def _apart(cell: pa.Table) -> np.ndarray:
+    """One row for ``side`` and one for ``part``, as far as the cell has them; two documents meet if all rows differ."""
+    columns = [np.asarray(cell[name]) for name in ("side", "part") if name in cell.column_names]
+    return np.array(columns, np.int64).reshape(len(columns), len(cell))
+
+
 def _promising(percent: int):
     """Documents that some other of their cell can be linked with, by their size and a byte of each coordinate.
 
@@ -93,14 +99,15 @@ def _promising(percent: int):
         sizes = np.asarray(cell["n_shingles"])
         found = np.zeros(len(sizes), bool)
         order = np.argsort(sizes, kind="stable")
-        outlines, ordered = outlines[order], sizes[order]
+        outlines, ordered, apart = outlines[order], sizes[order], _apart(cell)[:, order]
         # sorted by size, those that a document can be linked with follow it closely
         stops = np.searchsorted(ordered, ordered * 100 // percent, "right")
         for i, stop in enumerate(stops.tolist()):
-            near = np.flatnonzero((outlines[i + 1 : stop] == outlines[i]).sum(axis=1) >= MATCHES) + i + 1
+            meet = (apart[:, i + 1 : stop] != apart[:, i : i + 1]).all(axis=0)
+            near = np.flatnonzero(((outlines[i + 1 : stop] == outlines[i]).sum(axis=1) >= MATCHES) & meet) + i + 1
             if len(near):
                 found[order[i]] = found[order[near]] = True
-        return cell.select(["cell", "doc_id"]).filter(pa.array(found))
+        return cell.drop_columns(["n_shingles", "outline"]).filter(pa.array(found))
 
     return promising
 
@@ -108,7 +115,7 @@ def _promising(percent: int):
 def _links(width: int, percent: int):
     def links(group: pa.Table) -> pa.Table:
         group = group.sort_by("doc_id").combine_chunks()
-        ids = group["doc_id"].to_numpy()
+        ids, apart = group["doc_id"].to_numpy(), _apart(group)
         parts = [(shingle_sets(texts, width)) for _, texts in words.chunks(group["text"])]
         shingles = np.concatenate([x for x, _ in parts])
         sizes = np.concatenate([np.diff(x) for _, x in parts])
@@ -120,7 +127,8 @@ def _links(width: int, percent: int):
         for i in range(len(ids) - 1):
             later = slice(i + 1, None)
             matches = (coordinates[later] == coordinates[i]).sum(axis=1)
-            near = np.flatnonzero((matches >= MATCHES) & (root[later] != root[i])) + i + 1
+            meet = (apart[:, later] != apart[:, i : i + 1]).all(axis=0)
+            near = np.flatnonzero((matches >= MATCHES) & (root[later] != root[i]) & meet) + i + 1
             if not len(near):
                 continue
             marked[numbers[first[i] : first[i + 1]]] = True
@@ -140,18 +148,38 @@ def _links(width: int, percent: int):
 
 
 def _compare(documents: DataFrame, sketches: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links among documents placed in the same cell (``cell``, ``doc_id``)."""
+    """Links among documents (``doc_id``) placed in the same cell, which all columns but those of ``_apart`` name."""
+    cell = [name for name in placed.columns if name not in ("doc_id", "side", "part")]
     outlines = sketches.select("doc_id", "n_shingles", "outline")
     promising = materialize(
-        placed.distinct().join(outlines, "doc_id").select("cell", "doc_id", "n_shingles", "outline")
-        .groupBy("cell").applyInArrow(_promising(percent), "cell long, doc_id long"),
+        placed.distinct().join(outlines, "doc_id").select(*placed.columns, "n_shingles", "outline")
+        .groupBy(cell).applyInArrow(_promising(percent), placed.schema),
         "promising",
     )
     if promising.count() <= MAX_SENT_IDS:
         # few enough to be sent to where the texts are, so that only theirs are shuffled
         documents = documents.join(F.broadcast(promising.select("doc_id").distinct()), "doc_id", "left_semi")
     texts = promising.join(documents.select("doc_id", "text"), "doc_id")
-    return texts.select("cell", "doc_id", "text").groupBy("cell").applyInArrow(_links(width, percent), "a long, b long")
+    return texts.select(*placed.columns, "text").groupBy(cell).applyInArrow(_links(width, percent), "a long, b long")
+
+
+def _pairs_of_parts(members: DataFrame) -> DataFrame:
+    """Cells (``leader``, ``i``, ``j``) in which members that are ``alone`` meet all others of their leader's group.
+
+    Those alone and those linked to the leader are dealt over parts of about ``GROUP_COST`` each.  A cell holds two parts,
+    or one whose documents meet each other, so it stays small however many are alone.  Two linked parts need not meet.
+    """
+    cost = lambda which: F.ceil(F.coalesce(F.sum(F.when(F.expr(which), F.col("cost"))), F.lit(0)) / GROUP_COST)
+    dealt = members.groupBy("leader").agg(cost("alone").alias("loners"), cost("not alone").alias("others"))
+    own = "if(alone, pmod(xxhash64(doc_id), loners), loners + pmod(xxhash64(doc_id), others))"
+    return (
+        members.join(dealt.filter("loners > 0"), "leader").withColumn("own", F.expr(own))
+        .withColumn("other", F.explode(F.expr("sequence(0, if(alone, loners + others, loners) - 1)")))
+        .select(
+            "leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id",
+            F.expr("if(own = other, doc_id, own)").alias("side"), "part",
+        )
+    )
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -209,20 +237,19 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     links = materialize(_compare(documents, sketches, placed.select(cell, "doc_id"), width, percent), "links")
     groups = components(links)
 
-    large = materialize(parts.filter("parts > 1").select("leader", "doc_id", "parts", "part"), "large-groups")
+    large = materialize(parts.filter("parts > 1 and doc_id <> leader").select("leader", "doc_id", "cost", "part"), "large-groups")
     if large.limit(1).count():
         # in a group dealt over several cells, those not yet linked to its leader meet all the others
         own = groups.select("doc_id", F.col("component_id").alias("own"))
         leads = groups.select(F.col("doc_id").alias("leader"), F.col("component_id").alias("lead"))
-        alone = (
+        judged = materialize(
             large.join(own, "doc_id", "left").join(leads, "leader", "left")
-            .filter("coalesce(own, doc_id) <> coalesce(lead, leader)")
-            .select("leader", "doc_id", everywhere)
+            .select(*large.columns, F.expr("coalesce(own, doc_id) <> coalesce(lead, leader)").alias("alone")),
+            "judged",
         )
-        placed = large.select("leader", "doc_id", "part").union(alone)
-        more = materialize(_compare(documents, sketches, placed.select(cell, "doc_id"), width, percent), "links")
+        more = materialize(_compare(documents, sketches, _pairs_of_parts(judged), width, percent), "links")
         groups = components(links.union(more))
-        release(more)
+        release(more, judged)
     release(links, members, large)
 
     found = (

@@ -62,6 +62,27 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, group_cost):
     assert found == brute_groups(rows, 2, 80)
 
 
+def test_texts_from_one_template_are_compared_in_small_cells(spark, monkeypatch):
+    chance = random.Random(7)
+    template = [f"t{k}" for k in range(100)]
+    rows = []  # made up: alike in the template only, but for some that copy another's own words too
+    for i in range(160):
+        own = rows[i // 2][1].split()[100:] if i % 9 == 8 else [f"w{chance.randrange(10**9)}" for _ in range(25)]
+        rows.append((i, " ".join(template + own[:-1] + [f"x{i}"])))
+    sizes, compare = [], near._compare
+
+    def measured(documents, sketches, placed, *rest):
+        cell = [name for name in placed.columns if name not in ("doc_id", "side", "part")]
+        sizes.append(placed.distinct().groupBy(cell).count().agg(F.max("count")).first()[0])
+        return compare(documents, sketches, placed, *rest)
+
+    monkeypatch.setattr(near, "_compare", measured)
+    monkeypatch.setattr(near, "GROUP_COST", 6000)  # about 18 of these documents
+    found = {r[0]: tuple(r)[1:] for r in near.near_duplicates(rows_of(spark, rows), 2, 80).collect()}
+    assert found == brute_groups(rows, 2, 80)
+    assert len(sizes) == 2 and sizes[1] < 80
+
+
 def test_exact_duplicates_keep_the_largest_id(spark):
     rows = made_up_texts()
     groups = {}
