@@ -33,6 +33,7 @@ def _search(pivots: np.ndarray, k: int):
             ids, points, wanted = np.asarray(candidates["vec_id"]), _matrix(candidates), _matrix(queries)
             table = np.sqrt(((points[:, None, :] - pivots) ** 2).sum(axis=2)).T.copy()
             squares = (points**2).sum(axis=1)
+            repeated = len(np.unique(ids)) < len(ids)
             for query, own in zip(wanted, queries["vec_id"].to_pylist()):
                 apart = np.zeros(len(points))
                 for distances, distance in zip(table, np.sqrt(((pivots - query) ** 2).sum(axis=1))):
@@ -48,7 +49,10 @@ def _search(pivots: np.ndarray, k: int):
                     near = near[ids[near] != own]
                     new = np.stack([np.rint(points[near] @ query).astype(np.int64), ids[near]], axis=1)
                     best = np.concatenate([best, new])
-                    best = best[np.lexsort((best[:, 1], -best[:, 0]))[:k]]
+                    best = best[np.lexsort((best[:, 1], -best[:, 0]))]
+                    if repeated:
+                        best = best[np.sort(np.unique(best[:, 1], return_index=True)[1])]
+                    best = best[:k]
                 out += [(own, i, score) for score, i in best.tolist()]
         columns = list(zip(*out)) or [[], [], []]
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns)})
@@ -63,7 +67,8 @@ def top_inner_products(vectors: DataFrame, query_every: int = 50, k: int = 5) ->
     stays below 2**53.  A query is no candidate for itself; equal scores go to the smaller ``vec_id``.  Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; fewer rows where there are fewer candidates.  Vectors that
     are null or empty, hold a null or non-finite component or have a null ``vec_id`` take no part, and vectors meet
-    others of their length only.  Other columns are ignored.
+    others of their length only.  A repeated ``vec_id`` stands for one vector: it is asked for once, takes one rank, and
+    if its rows differ, the highest score counts.  Other columns are ignored.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
@@ -72,7 +77,7 @@ def top_inner_products(vectors: DataFrame, query_every: int = 50, k: int = 5) ->
         .select(F.col("vec_id").cast("long").alias("vec_id"), F.size("embedding").alias("length"), whole.alias("vector")),
         "vectors",
     )
-    queries = usable.filter(F.col("vec_id") % query_every == 0)
+    queries = usable.filter(F.col("vec_id") % query_every == 0).distinct()
     results = None
     for length, n in usable.groupBy("length").count().collect():
         points, wanted = (x.filter(F.col("length") == length) for x in (usable, queries))
@@ -93,6 +98,7 @@ def top_inner_products(vectors: DataFrame, query_every: int = 50, k: int = 5) ->
         results = found if results is None else results.union(found)
     if results is None:
         results = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score long")
+    results = results.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = results.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -30,6 +30,15 @@ def test_search_finds_the_highest_scores(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_search_gives_repeated_rows_one_rank(spark):
+    points = np.random.default_rng(2).normal(size=(60, 4))
+    rows = [(i, x.tolist()) for i, x in enumerate(points)]
+    search = lambda rows: sorted(map(tuple, top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()))
+    expected = search(rows)
+    assert len(expected) == 10
+    assert search(rows + rows[:1] + rows) == expected
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = table(spark, folder, "labels")
