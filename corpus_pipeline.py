@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import mixture, piece_tokens, toxicity
+from shopflow.llm.case import lower_ascii
 from shopflow.llm.exact_duplicates import exact_duplicates
 from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.queries import documents, labels, tokenizer
@@ -24,9 +25,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with equal texts."""
-    dropped = exact_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group with equal texts, also where rows repeat an id or have none."""
+    found = materialize(
+        exact_duplicates(docs).select(F.col("doc_id").alias("_id"), "kept", F.xxhash64("text_sha256").alias("_text")), "copies"
+    )
+    digest = F.sha2(lower_ascii(F.coalesce("text", F.lit(""))), 256)
+    keyed = docs.withColumn("_text", F.xxhash64(digest))
+    dropped = found.filter("not kept").select("_id", F.col("_text").alias("_other")).distinct()
+    kept = keyed.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_other")), "left_anti")
+    repeated = materialize(found.filter("kept").groupBy("_text").count().filter("count > 1").select("_text"), "repeated")
+    if repeated.limit(1).count():
+        again = kept.join(repeated, "_text", "left_semi").withColumn("_digest", digest).dropDuplicates(["_digest"])
+        kept = kept.join(repeated, "_text", "left_anti").select(*docs.columns).union(again.select(*docs.columns))
+    return kept.select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mixture takes them, shuffled."""
-    return mixture.mixed_documents(docs, mixture.mix(docs))
+    return mixture.mixed_documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

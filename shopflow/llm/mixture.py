@@ -157,9 +157,15 @@ def mixture_report(mixture: Mixture) -> DataFrame:
     )
 
 
-def mixed_documents(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """The rows of ``documents`` that the mixture takes, as often as it does, each shard in a random order."""
-    order = F.xxhash64("doc_id", "_pass", F.lit(seed + 1))
-    drawn = mixture.drawn.select("doc_id", F.col("pass").alias("_pass"), F.col("shard").alias("_shard"))
-    shards = documents.join(drawn, "doc_id").repartition("_shard")
-    return shards.sortWithinPartitions("_shard", order).select(*(documents[c] for c in documents.columns))
+def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows of ``documents`` as often as their mixture takes them, each shard in a random order.
+
+    Rows are told apart by their content, so those without a ``doc_id`` or with a repeated one are taken like all others.
+    """
+    key = F.xxhash64("doc_id", F.isnull("source"), "source", "text")
+    mixture = mix(documents.select(key.alias("doc_id"), "source", "text"), seed=seed)
+    # identical rows share a key, and each of them is to come once in a pass
+    drawn = mixture.drawn.select(F.col("doc_id").alias("_key"), F.col("pass").alias("_pass"), F.col("shard").alias("_shard"))
+    shards = documents.withColumn("_key", key).join(drawn.distinct(), "_key").repartition("_shard")
+    order = F.xxhash64("_key", "_pass", F.lit(seed + 1))
+    return shards.sortWithinPartitions("_shard", order).select(*documents.columns)

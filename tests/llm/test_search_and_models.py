@@ -1,6 +1,7 @@
 """Search against brute force, classifiers on held-out labels, and the mixture's totals."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -77,6 +78,21 @@ def test_mixture_comes_near_its_targets(spark):
     assert first["taken"].sum() == pytest.approx(1.5 * first["size"].sum(), rel=0.01)
 
 
+def test_one_row_of_each_text_stays(spark):
+    rows = [(5, "same"), (5, "same"), (5, "SAME"), (None, "alone"), (None, "alone"), (None, "same"), (7, "other"), (3, "other"), (4, "third")]
+    documents = spark.createDataFrame([(i, "a", text) for i, text in rows], "doc_id long, source string, text string")
+    kept = corpus_pipeline.drop_copies(spark, documents, "").collect()
+    assert sorted(row["text"].lower() for row in kept) == ["alone", "other", "same", "third"]
+
+
+def test_mixture_takes_rows_with_missing_and_repeated_ids(spark):
+    rows = [(None, f"without id {i}") for i in range(5)] + [(1, "three times")] * 3 + [(2, "one text"), (2, "another text")]
+    documents = spark.createDataFrame([(i, "a", text) for i, text in rows], "doc_id long, source string, text string")
+    taken = Counter(row["text"] for row in corpus_pipeline.mix_sources(spark, documents, "").collect())
+    for text, times in Counter(text for _, text in rows).items():
+        assert taken[text] in (times, 2 * times)
+
+
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
 def test_every_stage_takes_odd_and_empty_tables(spark, name):
     stage = dict(corpus_pipeline.STAGES)[name]
