@@ -61,7 +61,7 @@ def exact_duplicates(documents: DataFrame, files_per_batch: int = 1000) -> DataF
 
     Texts are equal when they are identical after lower-casing A-Z; a null text equals an empty one.  Returns
     ``doc_id``, ``keep_id``, ``group_size`` (documents with that text), ``kept`` and ``text_sha256``, the digest of the
-    lower-cased text.  A repeated ``doc_id`` counts each time and its rows stay or go together.  A null ``doc_id`` is
+    lower-cased text.  A repeated ``doc_id`` counts each time; its rows with equal texts stay or go together.  A null ``doc_id`` is
     smaller than all others, so such a row stays only if all its equals lack an id too.  Other columns are ignored.
     Raises ValueError if two different texts share a digest.
     """
@@ -74,15 +74,15 @@ def exact_duplicates(documents: DataFrame, files_per_batch: int = 1000) -> DataF
     )
     groups = materialize(_keyed_state(fingerprints, files_per_batch), "text-groups")
 
-    copied = groups.filter("group_size > 1")
-    members = fingerprints.join(copied, "digest").select("doc_id", "keep_id")
+    # a digest alone could be that of a third of all rows, so texts are dealt by their id too
+    members = fingerprints.join(groups.filter("group_size > 1"), "digest").select("doc_id", "digest").distinct()
     # the texts of a group are all equal if its smallest equals its largest
     compared = (
-        texts.join(members, "doc_id").select("keep_id", lower_ascii(F.col("text")).alias("text"))
-        .groupBy("keep_id").agg(F.min("text").alias("low"), F.max("text").alias("high"))
+        texts.select("doc_id", lower_ascii(F.col("text")).alias("text")).withColumn("digest", F.sha2("text", 256))
+        .join(members, ["doc_id", "digest"]).groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
     )
-    if collisions := compared.filter("low <> high").select("keep_id").take(1):
-        raise ValueError(f"document {collisions[0][0]} shares its digest with a different text")
+    if collisions := compared.filter("low <> high").select("digest").take(1):
+        raise ValueError(f"different texts share the digest {collisions[0][0]}")
     return fingerprints.join(groups, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"),

@@ -165,7 +165,8 @@ def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
     key = F.xxhash64("doc_id", F.isnull("source"), "source", "text")
     mixture = mix(documents.select(key.alias("doc_id"), "source", "text"), seed=seed)
     # identical rows share a key, and each of them is to come once in a pass
-    drawn = mixture.drawn.select(F.col("doc_id").alias("_key"), F.col("pass").alias("_pass"), F.col("shard").alias("_shard"))
-    shards = documents.withColumn("_key", key).join(drawn.distinct(), "_key").repartition("_shard")
-    order = F.xxhash64("_key", "_pass", F.lit(seed + 1))
-    return shards.sortWithinPartitions("_shard", order).select(*documents.columns)
+    drawn = mixture.drawn.select(F.col("doc_id").alias("key"), "pass", "shard").distinct()
+    # each row travels as one value, so that its columns may have any names
+    rows = documents.select(key.alias("key"), F.struct(*documents.columns).alias("row"))
+    order = F.xxhash64("key", "pass", F.lit(seed + 1))
+    return rows.join(drawn, "key").repartition("shard").sortWithinPartitions("shard", order).select("row.*")

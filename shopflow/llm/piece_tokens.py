@@ -10,18 +10,20 @@ from __future__ import annotations
 import codecs
 import functools
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from shopflow.llm import words
 
 SPACE = "▁"
-#: Distinct words whose encoding a worker remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+#: Distinct words, and letters in them, whose encoding a worker remembers before it starts anew.
+REMEMBERED_WORDS, REMEMBERED_LETTERS = 200_000, 4_000_000
 #: Words merged together, few enough for their arrays to stay in a processor's cache.
 MERGED_WORDS = 4096
 #: Ids decoded together, unless one text alone has more.
@@ -100,6 +102,7 @@ class PieceModel:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.known_letters = 0
         self.ids = np.zeros(0, np.int32)
         self.starts = np.zeros(0, np.int64)
         self.counts = np.zeros(0, np.int64)
@@ -169,7 +172,7 @@ class PieceModel:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text; none for a null or empty one."""
         numbers, lengths = [], []
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > REMEMBERED_WORDS or self.known_letters > REMEMBERED_LETTERS:
             self._forget()
         known = self.known
         for text in texts.to_pylist():
@@ -180,6 +183,7 @@ class PieceModel:
             lengths.append(len(found))
         if len(known) > len(self.counts):
             new = list(known)[len(self.counts) :]
+            self.known_letters += sum(map(len, new))
             merged = [self.merge(new[k : k + MERGED_WORDS]) for k in range(0, len(new), MERGED_WORDS)]
             ids, counts = (np.concatenate(x) for x in zip(*merged))
             self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(counts) - counts]
@@ -249,3 +253,26 @@ def decode(ids: Column, model_path: str) -> Column:
 
     text.__annotations__ = {"lists": pa.Array, "return": pa.Array}
     return F.arrow_udf(text, "string")(ids)
+
+
+def encode_and_decode(texts: DataFrame, model_path: str) -> DataFrame:
+    """``texts`` with the ``ids`` of each ``text`` (array<int>), and in ``text`` what these ids spell.
+
+    Every text is encoded once, and rows pass in slices of about a megabyte, so that memory does not grow with their
+    number.  A null or empty text has no ids and spells an empty text.  A column ``ids`` is replaced.
+    """
+    texts = texts.drop("ids")
+    others = [name for name in texts.columns if name != "text"]
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _model(model_path)
+        for batch in batches:
+            for start, part in words.chunks(batch.column("text")):
+                ids = model.encode(part)
+                beside = batch.select(others).slice(start, len(part))
+                yield pa.RecordBatch.from_arrays([*beside.columns, model.decode(ids), ids], [*others, "text", "ids"])
+
+    schema = StructType(
+        [texts.schema[name] for name in others] + [StructField("text", StringType()), StructField("ids", ArrayType(IntegerType()))]
+    )
+    return texts.select(*others, "text").mapInArrow(pass_on, schema)

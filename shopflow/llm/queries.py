@@ -32,14 +32,12 @@ def labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text with SentencePiece and decode it again: token count and digests of the ids and of the text."""
-    model = tokenizer("piece_bpe_32k.model")
-    encoded = documents(spark, folder).select("doc_id", piece_tokens.encode(F.col("text"), model).alias("ids"))
-    decoded = encoded.withColumn("decoded", piece_tokens.decode(F.col("ids"), model))
-    return decoded.select(
+    texts = documents(spark, folder).select("doc_id", "text")
+    return piece_tokens.encode_and_decode(texts, tokenizer("piece_bpe_32k.model")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

@@ -96,6 +96,12 @@ def test_exact_duplicates_keep_the_largest_id(spark):
         assert {r[0]: tuple(r)[1:] for r in exact_duplicates(rows_of(spark, rows), files).collect()} == expected
 
 
+def test_a_repeated_id_may_have_different_texts(spark):
+    rows = [(5, "a"), (5, "b"), (7, "a")]
+    found = sorted(tuple(r)[:4] for r in exact_duplicates(rows_of(spark, rows)).collect())
+    assert found == [(5, 5, 1, True), (5, 7, 2, False), (7, 7, 2, True)]
+
+
 def test_repeated_lines_stay_in_the_first_document(spark):
     rows = made_up_texts()
     key = lambda line: line.strip(SPACES).translate(FOLD)

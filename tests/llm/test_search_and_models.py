@@ -93,6 +93,24 @@ def test_mixture_takes_rows_with_missing_and_repeated_ids(spark):
         assert taken[text] in (times, 2 * times)
 
 
+def test_texts_that_share_an_id_with_a_near_copy_stay(spark):
+    long = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, long), (2, long + " more"), (2, "nothing like the others")]
+    documents = spark.createDataFrame([(i, "a", text) for i, text in rows], "doc_id long, source string, text string")
+    kept = [row["text"] for row in corpus_pipeline.drop_near_copies(spark, documents, "").collect()]
+    assert len(kept) == 2 and "nothing like the others" in kept
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
+def test_stages_return_the_users_own_columns(spark, name):
+    own = ["_text", "_id", "_key", "_pass", "_shard", "_toxicity", "row", "number", "kept", "digest", "pass", "shard", "key"]
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    documents = table(spark, folder, "documents").limit(40).select("*", *(F.lit(f"my {c}").alias(c) for c in own))
+    found = dict(corpus_pipeline.STAGES)[name](spark, documents, folder)
+    assert found.columns == documents.columns
+    assert {tuple(r) for r in found.select(own).distinct().collect()} == {tuple(f"my {c}" for c in own)}
+
+
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
 def test_every_stage_takes_odd_and_empty_tables(spark, name):
     stage = dict(corpus_pipeline.STAGES)[name]

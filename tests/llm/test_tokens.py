@@ -8,7 +8,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
-from shopflow.llm.piece_tokens import decode, encode
+from shopflow.llm.piece_tokens import decode, encode, encode_and_decode
 from shopflow.llm.token_counts import token_count
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -33,6 +33,19 @@ def test_encoding_equals_the_library_and_decodes_back(spark, texts):
         assert text == library.decode(ids)
 
 
+def test_each_text_is_encoded_once_on_the_way_there_and_back(spark, texts):
+    table = spark.createDataFrame([(i, t, "mine") for i, t in enumerate(texts)], "i int, text string, ids string")
+    found = encode_and_decode(table, PIECES)
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    rows = found.select("i", "ids", "text").collect()
+    assert len(rows) == len(texts)
+    for i, ids, text in rows:
+        assert ids == library.encode(texts[i] or "") and text == library.decode(ids)
+    assert encode_and_decode(table.limit(0), PIECES).collect() == []
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan
+
+
 def test_decoding_any_ids_equals_the_library(spark):
     chance = random.Random(4)
     lists = [[chance.choice([chance.randrange(32_000), chance.randrange(259)]) for _ in range(8)] for _ in range(500)]
