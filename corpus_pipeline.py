@@ -10,54 +10,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import mixture, piece_tokens, toxicity
-from shopflow.llm.case import lower_ascii
 from shopflow.llm.exact_duplicates import exact_duplicates
 from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.queries import documents, labels, tokenizer
 from shopflow.session import materialize
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` whole as ``row``, its ``text``, and a number of its own as ``doc_id``.
+
+    Stored, so that a row keeps its number.  Thus rows without an id, or with another's, are told apart, and no column of
+    the user's can clash with those of an operator.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct(*docs.columns).alias("row"))
+    return materialize(numbered, "numbered").withColumn("text", F.col("row.text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier does not call toxic."""
+    """Documents that the classifier does not call toxic.
+
+    Null and empty texts score as texts without words; repeated rows score alike.  Without toxic labels none go.
+    """
     model = toxicity.train(docs, labels(spark, sf_dir))
-    scored = docs.withColumn("_toxicity", toxicity.score(F.col("text"), model))
-    return scored.filter("_toxicity < 0.5").select(*docs.columns)
+    return docs.filter(toxicity.score(F.col("text"), model) < 0.5)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group with equal texts, also where rows repeat an id or have none."""
-    found = materialize(
-        exact_duplicates(docs).select(F.col("doc_id").alias("_id"), "kept", F.xxhash64("text_sha256").alias("_text")), "copies"
-    )
-    digest = F.sha2(lower_ascii(F.coalesce("text", F.lit(""))), 256)
-    keyed = docs.withColumn("_text", F.xxhash64(digest))
-    dropped = found.filter("not kept").select("_id", F.col("_text").alias("_other")).distinct()
-    kept = keyed.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_other")), "left_anti")
-    repeated = materialize(found.filter("kept").groupBy("_text").count().filter("count > 1").select("_text"), "repeated")
-    if repeated.limit(1).count():
-        again = kept.join(repeated, "_text", "left_semi").withColumn("_digest", digest).dropDuplicates(["_digest"])
-        kept = kept.join(repeated, "_text", "left_anti").select(*docs.columns).union(again.select(*docs.columns))
-    return kept.select(*docs.columns)
+    """One row of each group with equal texts; null and empty texts are equal."""
+    rows = _numbered(docs)
+    kept = exact_duplicates(rows.select("doc_id", "text")).filter("kept").select("doc_id")
+    return rows.join(kept, "doc_id", "left_semi").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    dropped = near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates; texts without words stay."""
+    rows = _numbered(docs)
+    kept = near_duplicates(rows.select("doc_id", "text")).filter("kept").select("doc_id")
+    return rows.join(kept, "doc_id", "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mixture takes them, shuffled."""
+    """Rows as often as the mixture takes them, shuffled; texts without words count as size 0."""
     return mixture.mixed_documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, with their number and the text that they decode to."""
-    model = tokenizer("piece_bpe_32k.model")
-    encoded = docs.select("doc_id", "source", piece_tokens.encode(F.col("text"), model).alias("ids"))
-    return encoded.select(
-        "doc_id", "source", F.size("ids").alias("n_tokens"), "ids", piece_tokens.decode(F.col("ids"), model).alias("text")
-    )
+    """The token ids of every document, with their number and the text that they decode to; none for a null text."""
+    encoded = piece_tokens.encode_and_decode(docs.select("doc_id", "source", "text"), tokenizer("piece_bpe_32k.model"))
+    return encoded.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids", "text")
 
 
 STAGES = [
