@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import mixture, piece_tokens, toxicity
+from shopflow.llm.case import lower_ascii
 from shopflow.llm.exact_duplicates import exact_duplicates
 from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.queries import documents, labels, tokenizer
@@ -37,9 +38,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group with equal texts; null and empty texts are equal."""
-    rows = _numbered(docs)
-    kept = exact_duplicates(rows.select("doc_id", "text")).filter("kept").select("doc_id")
-    return rows.join(kept, "doc_id", "left_semi").select("row.*")
+    kept = materialize(
+        exact_duplicates(docs).filter("kept").groupBy("text_sha256", "doc_id").agg(F.count(F.lit(1)).alias("times")), "copies"
+    )
+    # each row travels as one value, so that its columns may have any names
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"),
+        F.sha2(lower_ascii(F.coalesce("text", F.lit(""))), 256).alias("digest"),
+    )
+    staying = rows.join(kept, (F.col("digest") == F.col("text_sha256")) & F.col("id").eqNullSafe(F.col("doc_id")))
+    if kept.filter("times > 1").limit(1).count():  # rows that repeat an id and its text, too
+        staying = staying.filter("times = 1").union(staying.filter("times > 1").dropDuplicates(["digest"]))
+    return staying.select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
