@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm import mixture as mixing
 from shopflow.llm import piece_tokens, quality, toxicity, vector_search
+from shopflow.llm.benchmark_overlap import benchmark_overlap
 from shopflow.llm.exact_duplicates import exact_duplicates
 from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.repeated_lines import drop_repeated_lines
@@ -91,3 +92,12 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def exact_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """Find for each document the equal one that stays."""
     return exact_duplicates(documents(spark, folder))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Find documents that hold ten words in a row of a benchmark item, or a whole shorter item."""
+    found = benchmark_overlap(documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
