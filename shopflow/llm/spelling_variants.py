@@ -23,7 +23,7 @@ from shopflow.session import materialize, release
 LETTERS = "A-Za-zÀ-ÿ"
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 200_000
-#: Words under one half; where there are more, they meet under three quarters instead.
+#: Words in a task on average, and under one half at most; where there are more, they meet under three quarters instead.
 PART_WORDS = 20_000
 
 
@@ -121,13 +121,19 @@ def word_counts(documents: DataFrame, shortest: int = 1, least: int = 1) -> Data
     return counts.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
 
-def _pairs(part: pa.Table) -> pa.Table:
-    backwards = part["backwards"][0].as_py()
-    words = part["word"].to_pylist()
-    pairs = Acceptor([w[::-1] for w in words] if backwards else words).one_edit_apart()
-    pairs = [(a[::-1], b[::-1]) for a, b in pairs] if backwards else list(pairs)
-    counts = dict(zip(words, part["n"].to_pylist()))
-    both = pairs + [(b, a) for a, b in pairs]
+def _pairs(bucket: pa.Table) -> pa.Table:
+    """The pairs within each part of the vocabulary that the bucket has."""
+    counts, parts = {}, {}
+    for part, backwards, word, n in zip(*(bucket[name].to_pylist() for name in ("part", "backwards", "word", "n"))):
+        counts[word] = n
+        parts.setdefault((part, backwards), []).append(word)
+    pairs = set()
+    for (_, backwards), words in parts.items():
+        if backwards:
+            pairs.update((a[::-1], b[::-1]) for a, b in Acceptor([w[::-1] for w in words]).one_edit_apart())
+        else:
+            pairs |= Acceptor(words).one_edit_apart()
+    both = pairs | {(b, a) for a, b in pairs}
     return pa.table({
         "word": pa.array([a for a, _ in both], pa.string()), "near": pa.array([b for _, b in both], pa.string()),
         "near_n": pa.array([counts[b] for _, b in both], pa.int64()),
@@ -155,11 +161,14 @@ def near_words(counts: DataFrame) -> DataFrame:
     rest = F.expr("if(backwards, left(word, length(word) - known), substring(word, known + 1))")
     split = (
         parts.filter(F.col("size") > PART_WORDS).select("*", sides("last")).withColumn("rest", rest).withColumn("quarter", quarter)
-        .withColumn("more", F.expr("concat(last, if(last, right(rest, quarter), left(rest, quarter)))"))
+        .withColumn("more", F.expr("concat(last, ' ', if(last, right(rest, quarter), left(rest, quarter)))"))
     )
     whole = parts.filter(F.col("size") <= PART_WORDS).withColumn("more", F.lit(""))
-    columns = [*key, "more", "word", "n"]
-    pairs = whole.select(columns).union(split.select(columns)).groupBy(*key, "more")
+    buckets = parts.count() // PART_WORDS + 1
+    part = F.concat_ws(" ", *key, "more").alias("part")
+    columns = [F.expr(f"pmod(xxhash64(class, half, more), {buckets})").alias("bucket"), part, "backwards", "word", "n"]
+    # a number of partitions given here stands, while others are merged by the size of their rows, not by the work on them
+    pairs = whole.select(columns).union(split.select(columns)).repartition(buckets, "bucket").groupBy("bucket")
     return pairs.applyInArrow(_pairs, "word string, near string, near_n long").distinct()
 
 
