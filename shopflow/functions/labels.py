@@ -33,6 +33,5 @@ def canonical_stage_label(label: str | None) -> str | None:
 @F.pandas_udf(T.StringType())
 def canonical_stage(labels: pd.Series) -> pd.Series:
     """Vectorised :func:`canonical_stage_label` over a batch of labels."""
-    uniques = pd.unique(labels.dropna())
-    mapping = {u: canonical_stage_label(u) for u in uniques}
-    return labels.map(mapping)
+    mapping = {label: canonical_stage_label(label) for label in labels.unique()}
+    return labels.map(mapping).astype(object)

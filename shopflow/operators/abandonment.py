@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions.stages import is_stage, stage_flag, stage_rank
-from shopflow.functions.timeexpr import interval_seconds
+from shopflow.functions.timeexpr import interval_seconds, whole_days
 from shopflow.schemas import (
     ADD_TO_CART,
     CHECKOUT_INITIATED,
@@ -22,6 +22,7 @@ from shopflow.schemas import (
     PRODUCT_VIEW,
     STAGES,
 )
+from shopflow.session import materialize
 
 
 def session_outcomes(events: DataFrame) -> DataFrame:
@@ -56,6 +57,66 @@ def abandoned_cart_sessions(events: DataFrame) -> DataFrame:
     )
 
 
+def next_payments(moments: DataFrame, payments: DataFrame) -> DataFrame:
+    """``moments`` (``user_id``, ``at`` and others) with ``next_at``, the user's first payment after ``at``, or null.
+
+    ``payments`` has ``user_id`` and ``at``, neither null.  Both sides are put in order by user and day, so no task
+    orders more than a day of one user; where a day has no later payment, the first one of the user's following days
+    counts, looked up among one row for each user and day.
+    """
+    day = F.to_date("at").alias("day")
+    others = [c for c in moments.columns if c not in ("user_id", "at")]
+    rows = moments.select("user_id", "at", day, F.struct(*others).alias("moment"), F.lit(None).cast("timestamp_ntz").alias("paid_at"))
+    no_moment = F.lit(None).cast(rows.schema["moment"].dataType).alias("moment")
+    paid = payments.distinct().select("user_id", "at", day, no_moment, F.col("at").alias("paid_at"))
+    # from the latest on; a payment at the very moment comes after it in this order, so it is not counted
+    later_today = Window.partitionBy("user_id", "day").orderBy(F.desc("at"), F.col("paid_at").asc_nulls_first())
+    today = rows.union(paid).withColumn("today", F.min("paid_at").over(later_today)).filter("moment is not null")
+    later_days = Window.partitionBy("user_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        rows.select("user_id", "day", "paid_at").union(paid.select("user_id", "day", "paid_at"))
+        .groupBy("user_id", "day").agg(F.min("paid_at").alias("first"))
+        .select("user_id", "day", F.min("first").over(later_days).alias("later"))
+    )
+    return today.join(days, ["user_id", "day"]).select("user_id", "at", "moment.*", F.coalesce("today", "later").alias("next_at"))
+
+
+def abandoned_cart_recovery(events: DataFrame) -> DataFrame:
+    """For each abandoned cart the first payment that one of its session's users made afterwards, in any session.
+
+    Returns ``session_id``, ``lost_cart_value``, ``last_event_at`` (the session's latest time), ``next_purchase_at`` and
+    ``days_to_purchase`` in whole 24-hour periods.  A payment at the very time of the last event does not count.
+    """
+    visits = materialize(
+        events.filter(F.col("session_id").isNotNull()).groupBy("session_id", "user_id").agg(
+            F.max(stage_flag("event_type", ADD_TO_CART)).alias("carted"),
+            F.max(stage_flag("event_type", PAYMENT_COMPLETED)).alias("paid"),
+            F.max("cart_value_inr").alias("value"),
+            F.max("event_timestamp").alias("last"),
+        ),
+        "visits",
+    )
+    carts = materialize(
+        visits.groupBy("session_id")
+        .agg(F.max("carted").alias("carted"), F.max("paid").alias("paid"), F.max("value").alias("lost_cart_value"), F.max("last").alias("at"))
+        .filter("carted = 1 and paid = 0").select("session_id", "lost_cart_value", "at"),
+        "carts",
+    )
+    payments = events.filter(
+        is_stage("event_type", PAYMENT_COMPLETED) & F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()
+    ).select("user_id", F.col("event_timestamp").alias("at"))
+    holders = visits.filter("user_id is not null").select("session_id", "user_id")
+    moments = carts.filter("at is not null").join(holders, "session_id").select("user_id", "at", "session_id")
+    found = next_payments(moments, payments).groupBy("session_id").agg(F.min("next_at").alias("next_purchase_at"))
+    return carts.join(found, "session_id", "left").select(
+        "session_id",
+        "lost_cart_value",
+        F.col("at").alias("last_event_at"),
+        "next_purchase_at",
+        whole_days(F.col("next_purchase_at") - F.col("at")).alias("days_to_purchase"),
+    )
+
+
 def lost_gmv_by_furthest_stage(events: DataFrame) -> DataFrame:
     """Abandoned sessions and their lost value, split by checkout reached or not."""
     spark = events.sparkSession

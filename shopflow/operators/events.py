@@ -37,10 +37,11 @@ def conform_events(events: DataFrame) -> DataFrame:
     a missing cart value becomes 0.00, and the six warehouse columns come out
     in their declared order and types.  Running it twice changes nothing.
     """
-    canonical = F.col("event_type").isin(*STAGES)
+    # missing labels need no mapping either
+    canonical = F.col("event_type").isNull() | F.col("event_type").isin(*STAGES)
     cols = [c for c in EVENT_COLUMNS if c != "event_type"]
     known = events.filter(canonical)
-    other = events.filter(~canonical | F.col("event_type").isNull()).withColumn(
+    other = events.filter(~canonical).withColumn(
         "event_type", canonical_stage(F.col("event_type"))
     )
     return known.unionByName(other).select(

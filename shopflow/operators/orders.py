@@ -17,8 +17,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.functions.stages import is_stage
 from shopflow.functions.timeexpr import whole_days
-from shopflow.schemas import MONEY, MONEY_SUM
+from shopflow.schemas import MONEY, MONEY_SUM, PAYMENT_COMPLETED
 
 DEFAULT_RATE = Decimal("19.0")
 
@@ -165,3 +166,39 @@ def orders_as_payments(converted: DataFrame) -> DataFrame:
         F.col("transaction_amount_inr").alias("cart_value_inr"),
     )
 
+
+
+def order_payment_reconciliation(converted: DataFrame, events: DataFrame) -> DataFrame:
+    """Paid orders beside the feed's payment events of the same user at the same time.
+
+    One row for each ``user_id`` and ``paid_at`` found on either side, with the number and the total of both.  Orders
+    without a time, and payments without a user or time, are left out; copies of an event count once.
+    """
+    none, amount = F.lit(0).cast("long"), lambda column, kind: F.col(column).cast(kind)
+    orders = converted.filter(F.col("order_timestamp").isNotNull()).select(
+        "user_id", F.col("order_timestamp").alias("paid_at"), F.lit(1).cast("long").alias("orders"), none.alias("payment_events"),
+        amount("transaction_amount_inr", MONEY_SUM).alias("order_inr"), F.lit(0).cast(MONEY).alias("event_inr"),
+    )
+    payments = (
+        events.filter(
+            is_stage("event_type", PAYMENT_COMPLETED) & F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()
+        )
+        .select("event_id", "user_id", "event_timestamp", "cart_value_inr").distinct()
+        .select(
+            "user_id", F.col("event_timestamp").alias("paid_at"), none.alias("orders"), F.lit(1).cast("long").alias("payment_events"),
+            F.lit(0).cast(MONEY_SUM).alias("order_inr"), amount("cart_value_inr", MONEY).alias("event_inr"),
+        )
+    )
+    # both sides pass through one shuffle instead of a join, and combine before it
+    total = lambda column, kind: F.coalesce(F.sum(column), F.lit(0)).cast(kind).alias(column)
+    both = orders.union(payments).groupBy("user_id", "paid_at").agg(
+        F.sum("orders").alias("orders"), F.sum("payment_events").alias("payment_events"),
+        total("order_inr", "decimal(32,2)"), total("event_inr", MONEY_SUM),
+    )
+    status = (
+        F.when(F.col("payment_events") == 0, F.lit("missing_event"))
+        .when(F.col("orders") == 0, F.lit("missing_order"))
+        .when(F.col("order_inr") != F.col("event_inr"), F.lit("amount_differs"))
+        .otherwise(F.lit("matched"))
+    )
+    return both.withColumn("status", status)

@@ -52,6 +52,11 @@ def next_event(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def abandoned_cart_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each abandoned cart with its user's next purchase, to tell postponed carts from lost ones."""
+    return abandonment.abandoned_cart_recovery(read_events(spark, base_dir, _FLAG_INPUT))
+
+
 def stage_transition_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of consecutive event-type pairs within sessions."""
     return event_ops.stage_transitions(next_event(spark, base_dir))
@@ -269,6 +274,21 @@ SELECT session_id, session_start, val AS lost_cart_value, users::BIGINT AS users
 FROM s WHERE c = 1 AND p = 0
 """
 
+ABANDONED_CART_RECOVERY_SQL = f"""
+WITH s AS ({_SESSIONS_SQL}),
+a AS (
+  SELECT session_id, any_value(val) AS lost_cart_value, max(event_timestamp) AS last_event_at
+  FROM s JOIN user_events USING (session_id) WHERE c = 1 AND p = 0 GROUP BY session_id),
+n AS (
+  SELECT a.session_id, min(pay.event_timestamp) AS next_purchase_at
+  FROM a JOIN user_events AS own ON own.session_id = a.session_id
+  JOIN user_events AS pay ON pay.user_id = own.user_id AND pay.event_timestamp > a.last_event_at
+  WHERE pay.event_type = 'Payment Completed' GROUP BY a.session_id)
+SELECT session_id, lost_cart_value, last_event_at, next_purchase_at,
+       datediff('microsecond', last_event_at, next_purchase_at) // 86400000000 AS days_to_purchase
+FROM a LEFT JOIN n USING (session_id)
+"""
+
 LOST_GMV_BY_FURTHEST_STAGE_SQL = f"""
 WITH s AS ({_SESSIONS_SQL}),
 stops(stopped_at) AS (VALUES ('Add to Cart'), ('Checkout Initiated')),

@@ -79,6 +79,11 @@ def rfm_from_order_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return rfm.rfm_segments(order_ops.orders_as_payments(converted_orders(spark, base_dir)))
 
 
+def repurchase_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's learned chance to buy again within 90 days, beside whether they did."""
+    return models.repurchase_model(read_events(spark, base_dir, RFM_INPUT))
+
+
 def kpi_panel_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five dashboard measures per RFM segment of each row's user (null: no segment)."""
     events = read_events(spark, base_dir, RFM_INPUT)

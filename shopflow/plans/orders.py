@@ -52,6 +52,12 @@ def order_fact_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def order_payment_reconciliation(spark: SparkSession, base_dir: str, rate: Decimal | str = order_ops.DEFAULT_RATE) -> DataFrame:
+    """Orders and payment events of the same user and time side by side, with what is missing or differs."""
+    columns = ["event_id", "user_id", "event_timestamp", "event_type", "cart_value_inr"]
+    return order_ops.order_payment_reconciliation(converted_orders(spark, base_dir, rate), read_events(spark, base_dir, columns))
+
+
 def order_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, buyers and sales in BRL and INR per purchase date."""
     return order_ops.order_daily_totals(converted_orders(spark, base_dir))
@@ -195,3 +201,22 @@ SELECT 'orders' AS dataset, count(*)::BIGINT AS row_count, count(DISTINCT user_i
 UNION ALL
 SELECT 'events', count(*)::BIGINT, count(DISTINCT session_id)::BIGINT FROM user_events
 """
+
+ORDER_PAYMENT_RECONCILIATION_SQL = f"""
+WITH o AS (
+  SELECT user_id, order_timestamp AS paid_at, count(*) AS orders, sum(transaction_amount_inr) AS order_inr
+  FROM ({CONVERT_ORDER_CURRENCY_SQL}) WHERE order_timestamp IS NOT NULL GROUP BY 1, 2),
+e AS (
+  SELECT user_id, event_timestamp AS paid_at, count(*) AS payment_events, coalesce(sum(cart_value_inr), 0) AS event_inr
+  FROM (
+    SELECT event_id, any_value(user_id) AS user_id, any_value(event_timestamp) AS event_timestamp,
+           any_value(cart_value_inr) AS cart_value_inr
+    FROM user_events WHERE event_type = 'Payment Completed' AND user_id IS NOT NULL AND event_timestamp IS NOT NULL
+    GROUP BY event_id)
+  GROUP BY 1, 2)
+SELECT user_id, paid_at, coalesce(orders, 0) AS orders, coalesce(payment_events, 0) AS payment_events,
+       coalesce(order_inr, 0) AS order_inr, coalesce(event_inr, 0) AS event_inr,
+       CASE WHEN e.user_id IS NULL THEN 'missing_event' WHEN o.user_id IS NULL THEN 'missing_order'
+            WHEN coalesce(order_inr, 0) <> event_inr THEN 'amount_differs' ELSE 'matched' END AS status
+FROM o FULL JOIN e USING (user_id, paid_at)
+"""

@@ -22,8 +22,8 @@ from shopflow.plans.orders import BACKFILL_ORDER_SESSIONS_SQL, converted_orders
 from shopflow.plans.warehouse import publish_events
 from shopflow.schemas import EVENT_COLUMNS, PAYMENT_COMPLETED, TABLES
 from shopflow.session import output_path
-from shopflow.sources.tables import read_events
-from shopflow.sources.warehouse import replace_parquet, scan_csv_columns
+from shopflow.sources.tables import read_events, read_table
+from shopflow.sources.warehouse import replace_parquet, scan_csv_columns, write_csv
 
 
 def unpaid_observed_events(events: DataFrame) -> DataFrame:
@@ -90,6 +90,17 @@ def refresh_from_csv(
     return refresh(convert_currency(orders, rate), export("user_events"), lookback_days)
 
 
+def refresh_from_csv_exports(
+    spark: SparkSession, base_dir: str, rate: Decimal | str = "18.75", lookback_days: int = 180
+) -> DataFrame:
+    """Export the tables as headed CSV and refresh from these files, at another exchange rate and look-back."""
+    folder = output_path(spark, "csv_exports")
+    for name in TABLES:
+        write_csv(read_table(spark, base_dir, name), f"{folder}/{name}.csv")
+    customers = refresh_from_csv(spark, folder, rate, lookback_days)
+    return customers.withColumn("Monetary", F.col("Monetary").cast("decimal(32,2)"))
+
+
 def refresh_funnel_summary(spark: SparkSession) -> DataFrame:
     """The funnel summary row written by the latest refresh."""
     return spark.read.parquet(output_path(spark, "refresh_funnel_summary"))

@@ -13,6 +13,7 @@ from shopflow.functions.stages import is_stage
 from shopflow.operators import events as event_ops
 from shopflow.schemas import MONEY_SUM, PAYMENT_COMPLETED, STAGES
 from shopflow.operators.ordering import range_count
+from shopflow.plans.customers import rfm_segments
 from shopflow.session import output_path
 from shopflow.sources.tables import read_events
 from shopflow.operators.funnel import events_funnel_summary
@@ -47,6 +48,29 @@ def read_event_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_csv(spark, path, schemas.USER_EVENTS)
 
 
+#: Customers who had lapsed and came back to the site after their last payment, without buying.
+RETURNED_LAPSED_CUSTOMERS = """
+WITH last_payments AS (
+  SELECT user_id, max(event_timestamp) AS paid_at FROM fact_user_events WHERE event_type = 'Payment Completed' GROUP BY user_id
+)
+SELECT user_id, Customer_Segment, Monetary, count(DISTINCT session_id) AS visits,
+       max(event_timestamp) AS last_visit_at, max(cart_value_inr) AS largest_cart_inr
+FROM dim_customer_rfm JOIN last_payments USING (user_id) JOIN fact_user_events USING (user_id)
+WHERE Customer_Segment IN ('At Risk', 'Hibernating') AND event_timestamp > paid_at
+GROUP BY user_id, Customer_Segment, Monetary
+"""
+
+
+def answer_question(spark: SparkSession, base_dir: str, question: str = RETURNED_LAPSED_CUSTOMERS) -> DataFrame:
+    """Store the event table and the scored customers, then run ``question``, an analyst's query over both as SQL text.
+
+    The tables are ``fact_user_events`` and ``dim_customer_rfm``.
+    """
+    publish_event_fact(spark, base_dir)
+    rfm_segments(spark, base_dir)
+    return query_warehouse(spark, question)
+
+
 # --- lookup layout ----------------------------------------------------------
 
 LAYOUT_TABLE = "user_events_layout"

@@ -17,6 +17,7 @@ CASES = [
     (c.furthest_stage_distribution, c.FURTHEST_STAGE_DISTRIBUTION_SQL),
     (c.session_abandonment_rate, c.SESSION_ABANDONMENT_RATE_SQL),
     (c.abandoned_cart_sessions, c.ABANDONED_CART_SESSIONS_SQL),
+    (c.abandoned_cart_recovery, c.ABANDONED_CART_RECOVERY_SQL),
     (c.lost_gmv_by_furthest_stage, c.LOST_GMV_BY_FURTHEST_STAGE_SQL),
     (c.kpi_headline, c.KPI_HEADLINE_SQL),
     (c.kpi_panel_by_day, c.KPI_PANEL_BY_DAY_SQL),

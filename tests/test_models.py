@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import models
 from shopflow.plans import customers
+from shopflow.sources.tables import read_events
 
 
 def _auc(pairs):
@@ -62,3 +63,33 @@ def test_kmeans_recovers_separated_groups(spark):
     out = {r.user_id: r.cluster for r in models.rfm_clusters(df, k=3).collect()}
     for g in range(3):
         assert {out[f"u{g}-{i}"] for i in range(40)} == {g}
+
+
+def test_repurchase_chances_rank_buyers_and_ignore_the_future(spark, sf001):
+    events = read_events(spark, sf001)
+    first = {r.user_id: (r.probability, r.bought_again) for r in models.repurchase_model(events).collect()}
+    rows = [r.asDict() for r in events.collect()]
+    latest = max(r["event_timestamp"] for r in rows if r["event_timestamp"])
+    cut = latest - dt.timedelta(days=90)
+    paid = [r for r in rows if r["event_type"] == "Payment Completed" and r["user_id"] and r["event_timestamp"]]
+    later = {r["user_id"] for r in paid if r["event_timestamp"] > cut}
+    assert {u: b for u, (_, b) in first.items()} == {r["user_id"]: int(r["user_id"] in later) for r in paid if r["event_timestamp"] <= cut}
+    assert len(first) > 1000 and _auc(list(first.values())) >= 0.6
+    # all that is known after the cut but the latest time changes
+    future = F.col("event_timestamp") > F.lit(str(cut)).cast("timestamp_ntz")
+    changed = events.withColumn("event_type", F.when(future, F.lit("Search")).otherwise(F.col("event_type"))).withColumn(
+        "cart_value_inr", F.when(future, F.lit(None)).otherwise(F.col("cart_value_inr"))
+    )
+    second = {r.user_id: (r.probability, r.bought_again) for r in models.repurchase_model(changed).collect()}
+    assert second.keys() == first.keys() and not any(b for _, b in second.values())
+    assert max(abs(second[u][0] - first[u][0]) for u in first) < 1e-9
+
+
+def test_repurchase_without_earlier_customers(spark, sf001):
+    events = read_events(spark, sf001)
+    assert models.repurchase_model(events.limit(0)).collect() == []
+    # made-up events: one customer, whose only payment is too late to learn from
+    start = dt.datetime(2026, 1, 1)
+    rows = [("a", "u", "s", start, "Payment Completed", None), ("b", "u", "s", start + dt.timedelta(days=90), "Search", None)]
+    one = spark.createDataFrame(rows, events.select("event_id", "user_id", "session_id", "event_timestamp", "event_type", "cart_value_inr").schema)
+    assert [tuple(r) for r in models.repurchase_model(one).collect()] == [("u", 0.0, 0)]

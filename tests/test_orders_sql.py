@@ -17,6 +17,7 @@ CASES = [
     (o.order_time_span, o.ORDER_TIME_SPAN_SQL),
     (o.repeat_buyer_share, o.REPEAT_BUYER_SHARE_SQL),
     (o.spend_quantile_score, o.SPEND_QUANTILE_SCORE_SQL),
+    (o.order_payment_reconciliation, o.ORDER_PAYMENT_RECONCILIATION_SQL),
     (o.dataset_counts, o.DATASET_COUNTS_SQL),
 ]
 

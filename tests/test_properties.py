@@ -42,6 +42,14 @@ def test_conform_matches_python_definition_and_is_idempotent(spark, odd):
     assert_same_rows(event_ops.conform_events(out.withColumn("received_at", F.lit(None))).collect(), out.collect())
 
 
+def test_conform_keeps_missing_and_unknown_labels(spark, odd):
+    events = read_events(spark, odd)
+    for label in (None, "no stage"):
+        labelled = events.withColumn("event_type", F.lit(label).cast("string"))
+        out = event_ops.conform_events(labelled)
+        assert out.count() == events.count() and [r[0] for r in out.select("event_type").distinct().collect()] == [label]
+
+
 def test_conform_handles_spelling_variants():
     # made-up spellings for the test
     for raw, want in [("add_to_cart", "Add to Cart"), ("  CHECKOUT   initiated ", "Checkout Initiated"),

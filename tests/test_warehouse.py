@@ -4,11 +4,13 @@ import os
 import re
 
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from shopflow.plans import customers, refresh, warehouse
 from shopflow.schemas import STAGES
 from shopflow.sources.tables import read_events
+from shopflow.sources.warehouse import query_warehouse
 
 from .conftest import assert_same_rows, compare_with_sql, data_root
 
@@ -105,3 +107,35 @@ def test_full_refresh_and_rerun(spark, sf001):
     assert spark.table(customers.RFM_TABLE).count() == sum(r.customers for r in first) + spark.table(
         customers.RFM_TABLE
     ).filter("Customer_Segment is null").count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_questions_are_answered_from_the_stored_tables(spark, scale):
+    base = os.path.join(data_root(), scale)
+    found = warehouse.answer_question(spark, base).collect()
+    events = [r for r in spark.table("fact_user_events").distinct().collect() if r.event_timestamp]
+    paid_at = {}
+    for r in events:
+        if r.event_type == "Payment Completed" and r.user_id is not None:
+            paid_at[r.user_id] = max(r.event_timestamp, paid_at.get(r.user_id, r.event_timestamp))
+    expected = []
+    for c in spark.table("dim_customer_rfm").filter("Customer_Segment IN ('At Risk', 'Hibernating')").collect():
+        later = [r for r in events if r.user_id == c.user_id and r.event_timestamp > paid_at[c.user_id]]
+        if later:
+            visits = len({r.session_id for r in later} - {None})
+            expected.append((c.user_id, c.Customer_Segment, c.Monetary, visits, max(r.event_timestamp for r in later), max(r.cart_value_inr for r in later)))
+    assert expected and sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_only_queries_are_accepted(spark, odd):
+    warehouse.publish_event_fact(spark, odd)
+    count = query_warehouse(spark, "WITH e AS (TABLE fact_user_events) SELECT count(*) AS n FROM e -- all of them").first().n
+    assert [r.n for r in query_warehouse(spark, "SELECT n FROM VALUES (2), (3), (1) AS t(n) ORDER BY n DESC;").collect()] == [3, 2, 1]
+    commands = [
+        "DROP TABLE fact_user_events", "INSERT INTO fact_user_events SELECT * FROM fact_user_events", "SET a = b", "CACHE TABLE fact_user_events",
+        "SELECT 1); DROP TABLE fact_user_events; SELECT (1", "FROM fact_user_events INSERT INTO fact_user_events SELECT *", "", "SELECT 1 /*",
+    ]
+    for text in commands:
+        with pytest.raises(ParseException):
+            query_warehouse(spark, text)
+    assert spark.table("fact_user_events").count() == count
