@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions.timeexpr import days
-from shopflow.operators import funnel, kpis, models, orders as order_ops, rfm
+from shopflow.operators import approx, funnel, kpis, models, orders as order_ops, rfm
 from shopflow.plans.clickstream import KPI_SQL_TEMPLATE
 from shopflow.plans.orders import (
     BUILD_ORDER_FACT_SQL,
@@ -176,32 +176,11 @@ def rfm_snapshot_history(spark: SparkSession, base_dir: str, months: Sequence[dt
     )
 
 
-def approx_rfm_quantile_edges(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Quintile cut points of Monetary and Recency from a mergeable quantile sketch.
-
-    ``percentile_approx`` has rank error at most 1/accuracy of the rows, far
-    inside the 1% a tier preview needs, and merges partial sketches instead
-    of sorting the users.
-    """
-    probs = [0.2, 0.4, 0.6, 0.8]
+def approx_rfm_quantile_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quintile cut points of customers' spend and recency, from sketches that merge instead of a sort of all users."""
     events = read_events(spark, base_dir, RFM_INPUT)
-    cuts = rfm.rfm_metrics(events, rfm.scope_ends(events)).agg(
-        F.percentile_approx(F.col("Monetary").cast("double"), probs, accuracy).alias("Monetary"),
-        F.percentile_approx(F.col("Recency").cast("double"), probs, accuracy).alias("Recency"),
-    )
-    rows = []
-    for metric in ("Monetary", "Recency"):
-        rows.append(
-            cuts.select(
-                F.lit(metric).alias("metric"),
-                F.posexplode(F.col(metric)).alias("_i", "value"),
-            ).select(
-                "metric",
-                F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1).alias("quantile"),
-                F.col("value").cast("double").alias("value"),
-            )
-        )
-    return rows[0].unionByName(rows[1])
+    metrics = rfm.rfm_metrics(events, rfm.scope_ends(events))
+    return approx.quantile_cuts(approx.metric_sketches(metrics, ["Monetary", "Recency"]), [0.2, 0.4, 0.6, 0.8])
 
 
 def rfm_kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:

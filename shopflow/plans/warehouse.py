@@ -88,17 +88,13 @@ def event_type_key(event_type: Column) -> Column:
 
 
 def write_event_layout(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
-    """Store the feed partitioned by event type and bucketed and sorted by session.
+    """Store the feed partitioned by event type and bucketed and sorted by session; returns it as ``stored_layout`` does.
 
     The bucket count follows the input size (about 64 MB per bucket, at
-    least the cluster's parallelism) unless given.  ``lookup_events`` of one
-    event type reads its partition only; a session lookup reads
-    one bucket (bucket pruning) and few row groups, since rows are sorted by
-    session; user lookups use Parquet bloom filters on ``user_id``.  Rows are
+    least the cluster's parallelism) unless given.  Rows are
     hash-partitioned by session first so each task writes one bucket; a
     session holding a large share of rows therefore lands in one writer task,
     which is the price of keeping every session in a single bucket.
-    Returns the stored table read back, without the partition key.
     """
     events = read_events(spark, base_dir)
     n = buckets or range_count(events)
@@ -114,7 +110,25 @@ def write_event_layout(spark: SparkSession, base_dir: str, buckets: int | None =
         .sortBy("session_id", "event_timestamp")
         .saveAsTable(LAYOUT_TABLE)
     )
-    return spark.table(LAYOUT_TABLE).select(*schemas.USER_EVENTS.fieldNames())
+    return stored_layout(spark)
+
+
+def stored_layout(spark: SparkSession) -> DataFrame:
+    """All rows of the stored layout, in the columns of the feed.
+
+    Plain filters read little: of one event type only its folder, of one
+    session a single bucket and few row groups, since rows are sorted by
+    session, and of one user the row groups whose bloom filter may hold it.
+    """
+    table = spark.table(LAYOUT_TABLE)
+    columns = schemas.USER_EVENTS.fieldNames()
+    # a stage's name is that of its folder, so a filter on it selects folders; and the others say of each stage that they
+    # don't have it, by which the planner leaves them out
+    stages = table.filter(F.col(TYPE_KEY).isin(*STAGES)).withColumn("event_type", F.col(TYPE_KEY))
+    others = table.filter(~F.col(TYPE_KEY).isin(*STAGES))
+    for stage in STAGES:
+        others = others.filter(~F.col("event_type").eqNullSafe(stage))
+    return stages.select(columns).union(others.select(columns))
 
 
 def lookup_events(
@@ -124,14 +138,12 @@ def lookup_events(
     user_id: str | None = None,
 ) -> DataFrame:
     """Rows of the stored layout matching every given value exactly."""
-    df = spark.table(LAYOUT_TABLE)
-    if event_type is not None:
-        df = df.filter((F.col(TYPE_KEY) == event_type_key(F.lit(event_type))) & (F.col("event_type") == event_type))
-    if session_id is not None:
-        df = df.filter(F.col("session_id") == session_id)
-    if user_id is not None:
-        df = df.filter(F.col("user_id") == user_id)
-    return df.select(*schemas.USER_EVENTS.fieldNames())
+    wanted = {"event_type": event_type, "session_id": session_id, "user_id": user_id}
+    found = stored_layout(spark)
+    for column, value in wanted.items():
+        if value is not None:
+            found = found.filter(F.col(column) == value)
+    return found
 
 
 # --- idempotent merges --------------------------------------------------------

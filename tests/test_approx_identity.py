@@ -4,9 +4,10 @@ brute-force union-find over the same rows."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow.plans import clickstream
-from shopflow.operators import identity
+from shopflow.operators import approx, identity
 from shopflow.schemas import FACT_USER_EVENTS
 
 from .conftest import data_root, duck
@@ -100,3 +101,11 @@ def test_session_durations_against_exact(spark, scale):
             hi = sum(v <= r.median_duration_seconds + 1e-6 for v in values)
             target = 0.5 * len(values)
             assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1
+
+
+def test_sketches_of_several_runs_merge(spark):
+    values = spark.range(30_000).select((F.col("id") % 10_000).cast("decimal(12,2)").alias("spent"), F.lit(None).cast("long").alias("none"))
+    parts = [approx.metric_sketches(values.filter(F.col("spent") % 3 == i), ["spent", "none"]) for i in range(3)]
+    cuts = approx.quantile_cuts(parts[0].union(parts[1]).union(parts[2]), [0.1, 0.5, 0.99]).collect()
+    assert [r.metric for r in cuts] == ["spent"] * 3
+    assert all(abs(r.value - r.quantile * 10_000) <= 50 for r in cuts)
