@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.stages import is_stage
@@ -202,3 +202,49 @@ def order_payment_reconciliation(converted: DataFrame, events: DataFrame) -> Dat
         .otherwise(F.lit("matched"))
     )
     return both.withColumn("status", status)
+
+
+def purchase_retention(converted: DataFrame) -> DataFrame:
+    """How many of each month's new buyers order again in each later month, and what they spend.
+
+    One row for each ``cohort_month`` and ``months_since`` with an order.  Orders without a time are left out.
+    """
+    monthly = (
+        converted.filter(F.col("order_timestamp").isNotNull())
+        .groupBy("user_id", F.trunc("order_timestamp", "month").alias("month"))
+        .agg(F.sum("transaction_amount_inr").alias("spent"))
+    )
+    # windows see a row for each month of a user, and then a row for each month of a cohort
+    cohort = F.min("month").over(Window.partitionBy("user_id")).alias("cohort_month")
+    number = lambda month: F.year(month) * 12 + F.month(month)
+    sizes = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_month"))
+    return (
+        monthly.select("month", "spent", cohort)
+        .groupBy("cohort_month", (number("month") - number("cohort_month")).alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("buyers"), F.sum("spent").cast("decimal(32,2)").alias("sales_inr"))
+        .select("cohort_month", "months_since", "buyers", (F.col("buyers") / sizes).alias("retention_share"), "sales_inr")
+    )
+
+
+def second_order_timing(converted: DataFrame) -> DataFrame:
+    """The share of buyers who order again within so many days, by the product-limit (Kaplan-Meier) estimate.
+
+    A buyer without a second order counts as waiting up to the latest order of all, so recent buyers don't lower the
+    estimate.  One row for each number of whole days after which someone ordered again.
+    """
+    dated = converted.filter(F.col("order_timestamp").isNotNull()).select("user_id", "order_timestamp", "order_id")
+    in_order = Window.partitionBy("user_id").orderBy("order_timestamp", "order_id")
+    second = F.max(F.when(F.col("place") == 2, F.col("order_timestamp")))
+    until = F.coalesce("second", dated.agg(F.max("order_timestamp")).scalar())
+    waits = (
+        # a filter on the place is applied before rows are shuffled, too, so frequent buyers cost no more than others
+        dated.withColumn("place", F.row_number().over(in_order)).filter("place <= 2")
+        .groupBy("user_id").agg(F.min("order_timestamp").alias("first"), second.alias("second"))
+        .groupBy(whole_days(until - F.col("first")).alias("days_since_first"))
+        .agg(F.count(F.lit(1)).alias("users"), F.count("second").alias("reordered"))
+    )
+    # one row for each day at most
+    by_wait = Window.orderBy("days_since_first")
+    still_waiting = F.sum("users").over(by_wait.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("at_risk")
+    share = 1 - F.product(1 - F.col("reordered") / F.col("at_risk")).over(by_wait)
+    return waits.select("days_since_first", still_waiting, "reordered").filter("reordered > 0").withColumn("returned_share", share)

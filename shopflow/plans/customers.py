@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopflow.functions.stages import is_stage
 from shopflow.functions.timeexpr import days
 from shopflow.operators import approx, funnel, kpis, models, orders as order_ops, rfm
 from shopflow.plans.clickstream import KPI_SQL_TEMPLATE
@@ -18,6 +19,7 @@ from shopflow.plans.orders import (
     quantile_score_ctes,
     quantile_score_sql,
 )
+from shopflow.schemas import PAYMENT_COMPLETED
 from shopflow.session import output_path
 from shopflow.sources.tables import read_events, read_payments
 from shopflow.sources.warehouse import declare_table, replace_table_contents, write_csv
@@ -84,6 +86,26 @@ def repurchase_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.repurchase_model(read_events(spark, base_dir, RFM_INPUT))
 
 
+def rfm_repurchase_backtest(spark: SparkSession, base_dir: str, days_back: int = 90) -> DataFrame:
+    """How many customers of each RFM segment bought in the last ``days_back`` days, segments being those before them."""
+    events = read_events(spark, base_dir, RFM_INPUT)
+    latest = events.agg(F.max("event_timestamp").cast("string")).first()[0]
+    cut = F.lit(latest).cast("timestamp_ntz") - days(days_back)
+    segments = rfm.rfm_segments(events.filter(F.col("event_timestamp") <= cut)).select(
+        "user_id", F.coalesce("Customer_Segment", F.lit("none")).alias("Customer_Segment")
+    )
+    later = events.filter(is_stage("event_type", PAYMENT_COMPLETED) & F.col("user_id").isNotNull() & (F.col("event_timestamp") > cut))
+    spent = later.select("event_id", "user_id", "cart_value_inr").distinct().groupBy("user_id").agg(
+        F.coalesce(F.sum("cart_value_inr"), F.lit(0)).alias("spent")
+    )
+    joined = segments.join(spent, "user_id", "left").groupBy("Customer_Segment")
+    return joined.agg(
+        F.count(F.lit(1)).alias("customers"), F.count("spent").alias("returning_customers"),
+        (F.count("spent") / F.count(F.lit(1))).alias("return_rate"),
+        F.coalesce(F.sum("spent"), F.lit(0)).cast("decimal(22,2)").alias("later_gmv_inr"),
+    )
+
+
 def kpi_panel_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five dashboard measures per RFM segment of each row's user (null: no segment)."""
     events = read_events(spark, base_dir, RFM_INPUT)
@@ -338,3 +360,16 @@ KPI_PANEL_BY_SEGMENT_SQL = KPI_SQL_TEMPLATE.format(
     join_a="LEFT JOIN a ON keys.Customer_Segment IS NOT DISTINCT FROM a.Customer_Segment",
     join_pay="LEFT JOIN pay ON keys.Customer_Segment IS NOT DISTINCT FROM pay.Customer_Segment",
 )
+
+RFM_REPURCHASE_BACKTEST_SQL = f"""
+WITH c AS (SELECT max(event_timestamp) - INTERVAL 90 DAY AS cut FROM user_events),
+r AS ({rfm_sql("SELECT * FROM user_events WHERE event_timestamp <= (SELECT max(event_timestamp) - INTERVAL 90 DAY FROM user_events)")}),
+p AS (
+  SELECT user_id, coalesce(sum(cart_value_inr), 0) AS spent
+  FROM (SELECT DISTINCT event_id, user_id, cart_value_inr FROM user_events, c
+        WHERE event_type = 'Payment Completed' AND event_timestamp > cut)
+  WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT coalesce(Customer_Segment, 'none') AS Customer_Segment, count(*) AS customers, count(spent) AS returning_customers,
+       count(spent) / count(*) AS return_rate, coalesce(sum(spent), 0) AS later_gmv_inr
+FROM r LEFT JOIN p USING (user_id) GROUP BY 1
+"""

@@ -58,6 +58,16 @@ def order_payment_reconciliation(spark: SparkSession, base_dir: str, rate: Decim
     return order_ops.order_payment_reconciliation(converted_orders(spark, base_dir, rate), read_events(spark, base_dir, columns))
 
 
+def purchase_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's new buyers followed through later months: buyers, share and sales."""
+    return order_ops.purchase_retention(converted_orders(spark, base_dir))
+
+
+def second_order_timing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long new buyers take to order again, allowing for those still too recent to tell."""
+    return order_ops.second_order_timing(converted_orders(spark, base_dir))
+
+
 def order_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, buyers and sales in BRL and INR per purchase date."""
     return order_ops.order_daily_totals(converted_orders(spark, base_dir))
@@ -220,3 +230,28 @@ SELECT user_id, paid_at, coalesce(orders, 0) AS orders, coalesce(payment_events,
             WHEN coalesce(order_inr, 0) <> event_inr THEN 'amount_differs' ELSE 'matched' END AS status
 FROM o FULL JOIN e USING (user_id, paid_at)
 """
+
+PURCHASE_RETENTION_COHORTS_SQL = f"""
+WITH o AS (SELECT * FROM ({CONVERT_ORDER_CURRENCY_SQL}) WHERE order_timestamp IS NOT NULL),
+c AS (SELECT user_id, date_trunc('month', min(order_timestamp)) AS cohort_month FROM o GROUP BY 1),
+n AS (SELECT cohort_month, count(*) AS size FROM c GROUP BY 1)
+SELECT cohort_month::DATE AS cohort_month, date_diff('month', cohort_month, order_timestamp)::INTEGER AS months_since,
+       count(DISTINCT user_id) AS buyers, count(DISTINCT user_id) / any_value(size) AS retention_share,
+       sum(transaction_amount_inr) AS sales_inr
+FROM o JOIN c USING (user_id) JOIN n USING (cohort_month) GROUP BY 1, 2
+"""
+
+SECOND_ORDER_TIMING_SQL = f"""
+WITH o AS (
+  SELECT user_id, order_timestamp, row_number() OVER (PARTITION BY user_id ORDER BY order_timestamp, order_id) AS place,
+         max(order_timestamp) OVER () AS latest
+  FROM ({CONVERT_ORDER_CURRENCY_SQL}) WHERE order_timestamp IS NOT NULL),
+w AS (
+  SELECT a.user_id, b.user_id IS NOT NULL AS again,
+         datediff('microsecond', a.order_timestamp, coalesce(b.order_timestamp, a.latest)) // 86400000000 AS wait
+  FROM o AS a LEFT JOIN o AS b ON a.user_id = b.user_id AND b.place = 2 WHERE a.place = 1),
+d AS (SELECT DISTINCT wait AS days FROM w WHERE again),
+r AS (SELECT days, count(*) AS at_risk, count(*) FILTER (again AND wait = days) AS reordered FROM d JOIN w ON wait >= days GROUP BY 1)
+SELECT days AS days_since_first, at_risk, reordered, 1 - product(1 - reordered / at_risk) OVER (ORDER BY days) AS returned_share
+FROM r
+"""

@@ -74,6 +74,20 @@ def run_full_refresh(
     return rfm.segment_counts(stored)
 
 
+def refresh_funnel_by_source(spark: SparkSession, base_dir: str, rate: Decimal | str = DEFAULT_RATE) -> DataFrame:
+    """The refresh's funnel in two rows: sessions backfilled from orders, and unpaid sessions observed in the feed."""
+    sources = {
+        "backfilled": event_ops.orders_to_events(converted_orders(spark, base_dir, rate), numbered=False),
+        "observed": unpaid_observed_events(read_events(spark, base_dir)),
+    }
+    first, second = (
+        funnel.events_funnel_summary(events).select(F.lit(name).alias("source"), "*")
+        .withColumn("lost_cart_gmv_inr", F.col("lost_cart_gmv_inr").cast("decimal(32,2)"))
+        for name, events in sources.items()
+    )
+    return first.union(second)
+
+
 def refresh_from_csv(
     spark: SparkSession, csv_dir: str, rate: Decimal | str = DEFAULT_RATE, lookback_days: int = 365
 ) -> DataFrame:

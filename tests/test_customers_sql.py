@@ -15,6 +15,7 @@ CASES = [
     (c.segment_value_summary, c.SEGMENT_VALUE_SUMMARY_SQL),
     (c.rfm_from_order_fact, c.RFM_FROM_ORDER_FACT_SQL),
     (c.rfm_segment_migration, c.RFM_SEGMENT_MIGRATION_SQL),
+    (c.rfm_repurchase_backtest, c.RFM_REPURCHASE_BACKTEST_SQL),
     (c.kpi_panel_by_segment, c.KPI_PANEL_BY_SEGMENT_SQL),
     (c.payment_mix_by_segment, c.PAYMENT_MIX_BY_SEGMENT_SQL),
 ]

@@ -18,6 +18,8 @@ CASES = [
     (o.repeat_buyer_share, o.REPEAT_BUYER_SHARE_SQL),
     (o.spend_quantile_score, o.SPEND_QUANTILE_SCORE_SQL),
     (o.order_payment_reconciliation, o.ORDER_PAYMENT_RECONCILIATION_SQL),
+    (o.purchase_retention_cohorts, o.PURCHASE_RETENTION_COHORTS_SQL),
+    (o.second_order_timing, o.SECOND_ORDER_TIMING_SQL),
     (o.dataset_counts, o.DATASET_COUNTS_SQL),
 ]
 

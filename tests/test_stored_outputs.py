@@ -44,3 +44,13 @@ def test_refresh_from_csv_equals_parquet(spark, sf0001):
         refresh.run_full_refresh(spark, sf0001, rate, lookback_days)
         assert from_csv
         assert_same_rows(from_csv, spark.table(customers.RFM_TABLE).collect())
+
+
+def test_funnel_by_source_adds_up_to_the_refresh(spark, sf0001):
+    backfilled, observed = refresh.refresh_funnel_by_source(spark, sf0001).orderBy("source").collect()
+    refresh.run_full_refresh(spark, sf0001)
+    whole = refresh.refresh_funnel_summary(spark).first()
+    assert (backfilled.source, observed.source) == ("backfilled", "observed")
+    assert observed.payment_sessions == 0 and backfilled.lost_cart_gmv_inr == 0
+    for column in set(whole.asDict()) - {"session_conversion_rate_pct"}:
+        assert backfilled[column] + observed[column] == whole[column]
