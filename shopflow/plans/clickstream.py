@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import abandonment, approx, events as event_ops, funnel, identity, kpis, quality
+from shopflow.operators import abandonment, approx, events as event_ops, funnel, identity, kpis, models, paths, quality
 from shopflow.sources.tables import read_events
 
 _FLAG_INPUT = ["session_id", "user_id", "event_timestamp", "event_type", "cart_value_inr"]
@@ -35,6 +35,28 @@ def funnel_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return funnel.funnel_summary(dated, by=["session_date"])
 
 
+def funnel_report_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The funnel summary as each day's refresh would have given it, to explain why published figures changed."""
+    return funnel.funnel_history(read_events(spark, base_dir, [*_FLAG_INPUT, "received_at"]))
+
+
+def funnel_drop_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days and funnel steps with their drop-outs against the four weeks before, alerts where a step seems broken."""
+    return funnel.drop_alerts(session_stage_flags(spark, base_dir))
+
+
+def session_path_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole paths of sessions through the funnel, with their frequency and cart value."""
+    return paths.path_report(
+        read_events(spark, base_dir, ["event_id", "user_id", "session_id", "event_timestamp", "event_type", "cart_value_inr"])
+    )
+
+
+def automated_traffic_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The funnel with and without users who browse like programs, since bots distort conversion."""
+    return models.funnel_without_automated(read_events(spark, base_dir, ["event_id", *_FLAG_INPUT]))
+
+
 def conform_event_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed rows in the warehouse schema with canonical stage labels."""
     return event_ops.conform_events(read_events(spark, base_dir))
@@ -418,3 +440,65 @@ SELECT furthest_stage, coalesce(count(s.session_id), 0)::BIGINT AS sessions, avg
 FROM labels LEFT JOIN s USING (r) GROUP BY furthest_stage
 """
 
+
+FUNNEL_REPORT_HISTORY_SQL = """
+WITH days AS (SELECT DISTINCT CAST(received_at AS DATE) AS report_date FROM user_events WHERE received_at IS NOT NULL),
+seen AS (
+  SELECT CAST(received_at AS DATE) AS d, session_id, user_id, event_type = 'Product View' AS v, event_type = 'Add to Cart' AS c,
+         event_type = 'Checkout Initiated' AS k, event_type = 'Payment Completed' AS p, cart_value_inr AS val
+  FROM user_events),
+pairs AS (
+  SELECT report_date, session_id, coalesce(bool_or(v), false) AS v, coalesce(bool_or(c), false) AS c,
+         coalesce(bool_or(k), false) AS k, coalesce(bool_or(p), false) AS p, max(val) AS val
+  FROM days JOIN seen ON d <= report_date GROUP BY report_date, session_id, user_id)
+SELECT report_date, count(DISTINCT session_id)::BIGINT AS total_sessions, count(*) FILTER (WHERE v)::BIGINT AS product_view_sessions,
+       count(*) FILTER (WHERE v AND c)::BIGINT AS cart_sessions, count(*) FILTER (WHERE c AND k)::BIGINT AS checkout_sessions,
+       count(*) FILTER (WHERE k AND p)::BIGINT AS payment_sessions,
+       CASE WHEN count(*) FILTER (WHERE v) > 0
+            THEN round(100 * count(*) FILTER (WHERE p) / count(*) FILTER (WHERE v), 2) END::DOUBLE AS session_conversion_rate_pct,
+       sum(CASE WHEN c AND NOT p THEN val ELSE 0 END) AS lost_cart_gmv_inr
+FROM pairs GROUP BY report_date
+"""
+
+FUNNEL_DROP_ALERTS_SQL = """
+WITH f AS (
+  SELECT CAST(min(event_timestamp) AS DATE) AS session_date,
+         [max((event_type = 'Product View')::INT), max((event_type = 'Add to Cart')::INT),
+          max((event_type = 'Checkout Initiated')::INT), max((event_type = 'Payment Completed')::INT)] AS flags
+  FROM user_events GROUP BY session_id, user_id),
+s AS (
+  SELECT session_date, step, count(*) AS entered, count(*) FILTER (WHERE flags[i + 1] = 1) AS continued
+  FROM f, (VALUES ('view to cart', 1), ('cart to checkout', 2), ('checkout to payment', 3)) AS steps(step, i)
+  WHERE session_date IS NOT NULL AND flags[i] = 1 GROUP BY session_date, step),
+e AS (
+  SELECT s.session_date, s.step, any_value(s.entered) AS entered, any_value(s.continued) AS continued,
+         sum(b.continued) / sum(b.entered) AS expected_rate
+  FROM s LEFT JOIN s AS b ON b.step = s.step AND b.session_date BETWEEN s.session_date - 28 AND s.session_date - 1
+  GROUP BY s.session_date, s.step),
+d AS (
+  SELECT *, CASE WHEN expected_rate > 0 AND expected_rate < 1 THEN
+         round((continued / entered - expected_rate) / sqrt(expected_rate * (1 - expected_rate) / entered), 6) END AS deviation
+  FROM e)
+SELECT session_date, step, entered::BIGINT, continued::BIGINT, expected_rate, deviation, coalesce(deviation < -3, false) AS alert
+FROM d
+"""
+
+SESSION_PATH_REPORT_SQL = """
+WITH labels AS (
+  SELECT *, lower(trim(regexp_replace(replace(event_type, '_', ' '), '[\\s\\x{00A0}]+', ' ', 'g'))) AS label FROM user_events),
+ev AS (
+  SELECT DISTINCT event_id, session_id, event_timestamp, cart_value_inr,
+         CASE label WHEN 'product view' THEN 'Product View' WHEN 'add to cart' THEN 'Add to Cart'
+                    WHEN 'checkout initiated' THEN 'Checkout Initiated' WHEN 'payment completed' THEN 'Payment Completed' END AS stage
+  FROM labels WHERE session_id IS NOT NULL AND event_timestamp IS NOT NULL),
+o AS (
+  SELECT *, lag(stage) OVER (PARTITION BY session_id ORDER BY event_timestamp, event_id) AS before
+  FROM ev WHERE stage IS NOT NULL),
+s AS (
+  SELECT session_id, max(cart_value_inr) AS val,
+         string_agg(stage, ' > ' ORDER BY event_timestamp, event_id) FILTER (WHERE before IS NULL OR before <> stage) AS path
+  FROM o GROUP BY session_id)
+SELECT path, count(*)::BIGINT AS sessions, count(*) / (SELECT count(*) FROM s) AS session_share,
+       coalesce(sum(val), 0) AS cart_value_inr
+FROM s GROUP BY path
+"""

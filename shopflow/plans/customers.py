@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from shopflow.functions.stages import is_stage
 from shopflow.functions.timeexpr import days
-from shopflow.operators import approx, funnel, kpis, models, orders as order_ops, rfm
+from shopflow.operators import approx, funnel, kpis, models, orders as order_ops, people, rfm
 from shopflow.plans.clickstream import KPI_SQL_TEMPLATE
 from shopflow.plans.orders import (
     BUILD_ORDER_FACT_SQL,
@@ -21,7 +21,7 @@ from shopflow.plans.orders import (
 )
 from shopflow.schemas import PAYMENT_COMPLETED
 from shopflow.session import output_path
-from shopflow.sources.tables import read_events, read_payments
+from shopflow.sources.tables import read_customers, read_events, read_payments, read_raw_orders
 from shopflow.sources.warehouse import declare_table, replace_table_contents, write_csv
 
 RFM_INPUT = ["event_id", "user_id", "session_id", "event_timestamp", "event_type", "cart_value_inr"]
@@ -47,15 +47,41 @@ def rfm_plan(spark: SparkSession, base_dir: str, lookback_days: int = 365) -> Da
     return rfm.rfm_segments(read_events(spark, base_dir, RFM_INPUT), lookback_days)
 
 
-def store_rfm(df: DataFrame, name: str = RFM_TABLE, csv_name: str = "dim_customer_rfm_csv") -> DataFrame:
-    """Replace the stored customer table with ``df`` and export it as headed CSV."""
+def _store(df: DataFrame, schema: T.StructType, name: str, csv_name: str) -> DataFrame:
     spark = df.sparkSession
-    declare_table(spark, name, RFM_SCHEMA, output_path(spark, name))
-    stored = replace_table_contents(df.select(*[F.col(f.name).cast(f.dataType) for f in RFM_SCHEMA.fields]), name)
+    declare_table(spark, name, schema, output_path(spark, name))
+    stored = replace_table_contents(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), name)
     write_csv(stored, output_path(spark, csv_name))
     return stored
 
 
+def store_rfm(df: DataFrame, name: str = RFM_TABLE, csv_name: str = "dim_customer_rfm_csv") -> DataFrame:
+    """Replace the stored customer table with ``df`` and export it as headed CSV."""
+    return _store(df, RFM_SCHEMA, name, csv_name)
+
+
+CUSTOMER_TABLE = "dim_customer"
+
+CUSTOMER_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("zip_code_prefix", T.StringType()),
+        T.StructField("orders", T.LongType()),
+        T.StructField("first_order_at", T.TimestampNTZType()),
+        T.StructField("last_order_at", T.TimestampNTZType()),
+    ]
+)
+
+
+def build_customer_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per person with a clean home location and order dates; replaces the stored table and its CSV export."""
+    orders = read_raw_orders(spark, base_dir, ["order_id", "customer_id", "order_purchase_timestamp"])
+    dimension = people.customer_dimension(read_customers(spark, base_dir), orders)
+    return _store(dimension, CUSTOMER_SCHEMA, CUSTOMER_TABLE, f"{CUSTOMER_TABLE}_csv")
+
+
 def rfm_segments(spark: SparkSession, base_dir: str, lookback_days: int = 365) -> DataFrame:
     """Score buyers, replace the stored customer dimension and its CSV export, return it."""
     return store_rfm(rfm_plan(spark, base_dir, lookback_days))
@@ -373,3 +399,24 @@ SELECT coalesce(Customer_Segment, 'none') AS Customer_Segment, count(*) AS custo
        count(spent) / count(*) AS return_rate, coalesce(sum(spent), 0) AS later_gmv_inr
 FROM r LEFT JOIN p USING (user_id) GROUP BY 1
 """
+
+BUILD_CUSTOMER_DIMENSION_SQL = """
+WITH o AS (
+  SELECT customer_id, count(DISTINCT order_id) AS orders, min(order_purchase_timestamp) AS first_at, max(order_purchase_timestamp) AS last_at
+  FROM raw_orders GROUP BY customer_id),
+c AS (
+  SELECT *, nullif(trim(regexp_replace(customer_city, '[\\s\\x{00A0}]+', ' ', 'g')), '') AS clean
+  FROM (SELECT DISTINCT * FROM order_customers)),
+forms AS (SELECT clean, count(*) AS n FROM c WHERE clean IS NOT NULL GROUP BY clean),
+cities AS (SELECT lower(clean) AS folded, first(clean ORDER BY n DESC, clean) AS city FROM forms GROUP BY 1),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_unique_id ORDER BY last_at DESC NULLS LAST, customer_id) AS place
+  FROM c LEFT JOIN o USING (customer_id)),
+p AS (
+  SELECT customer_unique_id AS user_id, max(clean) FILTER (WHERE place = 1) AS clean,
+         max(customer_state) FILTER (WHERE place = 1) AS state, max(customer_zip_code_prefix) FILTER (WHERE place = 1) AS zip_code_prefix,
+         coalesce(sum(orders), 0)::BIGINT AS orders, min(first_at) AS first_order_at, max(last_at) AS last_order_at
+  FROM r GROUP BY customer_unique_id)
+SELECT user_id, city, state, zip_code_prefix, orders, first_order_at, last_order_at
+FROM p LEFT JOIN cities ON folded = lower(clean)
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from pyspark.sql import types as T
 
 from shopflow import schemas
 from shopflow.functions.stages import is_stage
+from shopflow.functions.timeexpr import days
 from shopflow.operators import events as event_ops
 from shopflow.schemas import MONEY_SUM, PAYMENT_COMPLETED, STAGES
 from shopflow.operators.ordering import range_count
-from shopflow.plans.customers import rfm_segments
-from shopflow.session import output_path
+from shopflow.plans.customers import RFM_TABLE, rfm_segments, store_rfm
+from shopflow.session import materialize, output_path, release
 from shopflow.sources.tables import read_events
 from shopflow.operators.funnel import events_funnel_summary
 from shopflow.sources.warehouse import declare_table, query_warehouse, read_csv, replace_table_contents, write_csv
@@ -36,6 +38,41 @@ def publish_event_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_events(read_events(spark, base_dir))
 
 
+def _replace_from_itself(changed: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``store`` a table's changed rows, which must lie elsewhere while its files are replaced."""
+    copy = materialize(changed, "changed")
+    stored = store(copy)
+    release(copy)
+    return stored
+
+
+def forget_users(spark: SparkSession, inactive_days: int = 365) -> DataFrame:
+    """Remove the ids of users last seen over ``inactive_days`` days before the latest stored event; returns the event table.
+
+    Their events stay, without a user, so that measures per session don't change.  Their rows in the stored table of scored
+    customers go.  Both tables and their CSV exports are written anew, so that no file of theirs holds a forgotten id.
+    Users without a dated event stay.  Running it again changes nothing.
+    """
+    events = spark.table(EVENT_TABLE)
+    last_seen = materialize(events.groupBy("user_id").agg(F.max("event_timestamp").alias("last_seen")), "last-seen")
+    latest = last_seen.agg(F.max("last_seen").cast("string")).first()[0]  # as text, it can't shift with the time zone
+    cut = F.lit(latest).cast("timestamp_ntz") - days(inactive_days)
+    forgotten = last_seen.filter(F.col("user_id").isNotNull() & (F.col("last_seen") < cut)).select("user_id")
+    marked = events.join(forgotten.withColumn("forgotten", F.lit(True)), "user_id", "left")
+    kept_id = F.when(F.col("forgotten").isNull(), F.col("user_id"))
+    stored = _replace_from_itself(marked.withColumn("user_id", kept_id).select(events.columns), publish_events)
+    if spark.catalog.tableExists(RFM_TABLE):
+        _replace_from_itself(spark.table(RFM_TABLE).join(forgotten, "user_id", "left_anti"), store_rfm)
+    release(last_seen)
+    return stored
+
+
+def forget_inactive_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the feed as the event table, then remove the identity of people not seen for a year from what is stored."""
+    publish_event_fact(spark, base_dir)
+    return forget_users(spark)
+
+
 def warehouse_funnel_summary(spark: SparkSession) -> DataFrame:
     """The funnel summary of the stored warehouse event table."""
     return events_funnel_summary(query_warehouse(spark, "SELECT * FROM fact_user_events"))
@@ -304,3 +341,13 @@ def customer_metrics_upsert(spark: SparkSession, base_dir: str, days_per_merge:
             merge_payment_batch(rest.filter((day >= F.lit(start)) & (day < F.lit(end))))
             start = end
     return customer_metrics(spark)
+
+
+FORGET_INACTIVE_USERS_SQL = """
+WITH gone AS (
+  SELECT user_id FROM user_events GROUP BY user_id
+  HAVING max(event_timestamp) < (SELECT max(event_timestamp) FROM user_events) - INTERVAL 365 DAY)
+SELECT event_id, CASE WHEN user_id NOT IN (SELECT user_id FROM gone WHERE user_id IS NOT NULL) THEN user_id END AS user_id,
+       session_id, event_timestamp, event_type, coalesce(cart_value_inr, 0) AS cart_value_inr
+FROM user_events
+"""

@@ -24,6 +24,9 @@ CASES = [
     (c.sequence_events, c.SEQUENCE_EVENTS_SQL),
     (c.user_event_history, c.USER_EVENT_HISTORY_SQL),
     (c.event_contract_check, c.EVENT_CONTRACT_CHECK_SQL),
+    (c.funnel_report_history, c.FUNNEL_REPORT_HISTORY_SQL),
+    (c.funnel_drop_alerts, c.FUNNEL_DROP_ALERTS_SQL),
+    (c.session_path_report, c.SESSION_PATH_REPORT_SQL),
     (c.late_event_report, c.LATE_EVENT_REPORT_SQL),
 ]
 

@@ -9,6 +9,7 @@ from shopflow.plans import customers as c
 from .conftest import compare_with_sql, data_root
 
 CASES = [
+    (c.build_customer_dimension, c.BUILD_CUSTOMER_DIMENSION_SQL),
     (c.rfm_segments, c.RFM_SEGMENTS_SQL),
     (c.rfm_segment_counts, c.RFM_SEGMENT_COUNTS_SQL),
     (c.rfm_score_grid, c.RFM_SCORE_GRID_SQL),

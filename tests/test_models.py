@@ -2,11 +2,13 @@
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from shopflow.operators import models
 from shopflow.plans import customers
+from shopflow.schemas import FACT_USER_EVENTS
 from shopflow.sources.tables import read_events
 
 
@@ -93,3 +95,37 @@ def test_repurchase_without_earlier_customers(spark, sf001):
     rows = [("a", "u", "s", start, "Payment Completed", None), ("b", "u", "s", start + dt.timedelta(days=90), "Search", None)]
     one = spark.createDataFrame(rows, events.select("event_id", "user_id", "session_id", "event_timestamp", "event_type", "cart_value_inr").schema)
     assert [tuple(r) for r in models.repurchase_model(one).collect()] == [("u", 0.0, 0)]
+
+
+def test_programs_are_told_from_people_by_how_they_browse(spark):
+    """Made-up traffic: one busy program, ten quiet ones that browse alike, and 150 people."""
+    start, draw = dt.datetime(2026, 3, 1), random.Random(5)
+    rows = []
+
+    def browse(user, session, length, gap, types):
+        at = start + dt.timedelta(hours=draw.randrange(2000))
+        for i in range(length):
+            at += dt.timedelta(seconds=gap())
+            rows.append((f"{session}-{i}", user, session, at, draw.choice(types), Decimal("10.00")))
+
+    def program(user, sessions):
+        for n in range(sessions):
+            browse(user, f"{user}-{n}", draw.randint(15, 30), lambda: draw.uniform(4, 6), ["Product View"] * 9 + ["Add to Cart"])
+
+    program("busy", 80)
+    for n in range(10):
+        program(f"quiet{n}", 1)
+    for n in range(150):
+        for m in range(5):
+            kinds = ["Product View", "Add to Cart", "Checkout Initiated", "Payment Completed"]
+            browse(f"person{n}", f"person{n}-{m}", draw.randint(2, 18), lambda: draw.uniform(5, 200), kinds)
+    rows.append(("odd", None, None, None, None, None))
+    events = spark.createDataFrame(rows + rows[:50], FACT_USER_EVENTS)
+    chances = {row.user_id: row.probability for row in models.automated_users(events, heavy_share=0.1).collect()}
+    assert len(chances) == 161
+    assert all((chance >= 0.5) == (not user.startswith("person")) for user, chance in chances.items())
+    report = {row.traffic: row for row in models.funnel_without_automated(events, heavy_share=0.1).collect()}
+    assert (report["automated"].users, report["people"].users, report["all"].users) == (11, 150, 161)
+    assert report["people"].total_sessions + report["automated"].total_sessions == report["all"].total_sessions
+    assert {row.probability for row in models.automated_users(events.filter("user_id like 'person%'"), 0.1).collect()} == {0.0}
+    assert models.funnel_without_automated(events.limit(0)).count() == 0

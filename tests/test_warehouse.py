@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
+from shopflow.operators import kpis
 from shopflow.plans import customers, refresh, warehouse
 from shopflow.schemas import STAGES
+from shopflow.session import output_path
 from shopflow.sources.tables import read_events
 from shopflow.sources.warehouse import query_warehouse
 
@@ -35,6 +37,29 @@ def test_publish_replaces_and_keeps_text(spark, odd):
     assert first.columns == second.columns
 
 
+def _ids_in_files(spark, table):
+    parquet = spark.read.parquet(output_path(spark, table)).select("user_id")
+    export = spark.read.option("header", True).csv(output_path(spark, f"{table}_csv")).select("user_id")
+    return {row.user_id for row in parquet.union(export).distinct().collect()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_forgotten_users_leave_every_stored_file(spark, scale):
+    base = os.path.join(data_root(), scale)
+    customers.rfm_segments(spark, base, lookback_days=3650)  # also scores people who are to be forgotten
+    source = read_events(spark, base)
+    before = kpis.kpi_measures(source).collect()
+    scored = spark.table(customers.RFM_TABLE).count()
+    compare_with_sql(warehouse.forget_inactive_users(spark, base), warehouse.FORGET_INACTIVE_USERS_SQL, base)
+    kept = spark.table(warehouse.EVENT_TABLE)
+    gone = {row.user_id for row in source.select("user_id").exceptAll(kept.select("user_id")).distinct().collect()}
+    assert gone and not gone & (_ids_in_files(spark, warehouse.EVENT_TABLE) | _ids_in_files(spark, customers.RFM_TABLE))
+    assert 0 < spark.table(customers.RFM_TABLE).count() < scored
+    assert_same_rows(kpis.kpi_measures(kept).collect(), before)
+    rows = kept.collect()
+    assert_same_rows(warehouse.forget_users(spark).collect(), rows)
+
+
 def test_event_layout_lookups(spark, odd):
     stored = warehouse.write_event_layout(spark, odd)
     src = read_events(spark, odd)
