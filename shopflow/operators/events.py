@@ -147,12 +147,13 @@ def next_event(events: DataFrame) -> DataFrame:
         "*",
         F.lead("event_id").over(in_bucket).alias("_next_id"),
         F.lead("event_type").over(in_bucket).alias("_next_type"),
-    ).filter(F.col("_next_id").isNull() | (F.col("_next_id") != F.col("event_id")))
-    firsts = ev.groupBy("session_id", _BUCKET).agg(
-        F.min(F.struct("event_timestamp", "event_id", "event_type")).alias("_first")
+        F.row_number().over(in_bucket).alias("_place"),
     )
+    # taken from the ordered rows, so that both sides of the join read the same shuffled events
+    firsts = e1.filter("_place = 1")
+    e1 = e1.filter(F.col("_next_id").isNull() | (F.col("_next_id") != F.col("event_id")))
     across = Window.partitionBy("session_id").orderBy(_BUCKET)
-    firsts = firsts.select("session_id", _BUCKET, F.lead("_first.event_type").over(across).alias("_next_bucket_type"))
+    firsts = firsts.select("session_id", _BUCKET, F.lead("event_type").over(across).alias("_next_bucket_type"))
     return e1.join(firsts, ["session_id", _BUCKET]).select(
         "event_id",
         "session_id",
