@@ -150,10 +150,13 @@ def mix(
 
 
 def mixture_report(mixture: Mixture) -> DataFrame:
-    """Each document with the words that the mixture takes of it, repeats counted."""
-    taken = mixture.drawn.groupBy("doc_id").agg(F.sum("size").alias("taken"))
+    """Each document with the words that the mixture takes of it, repeats counted, and the ``shards`` that they go to."""
+    taken = mixture.drawn.groupBy("doc_id").agg(
+        F.sum("size").alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards")
+    )
     return mixture.documents.join(taken, "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"),
+        F.coalesce("shards", F.array().cast("array<int>")).alias("shards"),
     )
 
 

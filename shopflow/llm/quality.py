@@ -19,8 +19,6 @@ from shopflow.session import materialize
 
 #: Words and word pairs are told apart by their hash's remainder by this number.
 BUCKETS = 10_000
-#: The model of good texts is counted on at most so many of them.
-MAX_GOOD = 20_000
 #: Parts of the range of scores that are counted to find where the drawn ones begin.
 BINS = 20_000
 
@@ -46,10 +44,13 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), *map(pa.array, counts)], ["bucket", "good", "all"])
 
 
-def log_ratios(documents: DataFrame, labels: DataFrame) -> np.ndarray:
-    """For each bucket the logarithm of its share in good texts over its share in all texts."""
+def log_ratios(documents: DataFrame, labels: DataFrame, max_good: int = 20_000) -> np.ndarray:
+    """For each bucket the logarithm of its share in good texts over its share in all texts.
+
+    Good texts are at most ``max_good`` of those labelled so, by the hash of their id; all texts are counted.
+    """
     good = labels.filter("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_GOOD).withColumn("good", F.lit(True))
+    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_good).withColumn("good", F.lit(True))
     # the limit above bounds what is broadcast
     marked = documents.join(F.broadcast(good), "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("good"))
     counts = (
@@ -76,12 +77,13 @@ def importance(text: Column, ratios: np.ndarray) -> Column:
     return F.arrow_udf(weights, "double")(text)
 
 
-def resample(documents: DataFrame, labels: DataFrame, share: float | None = None) -> DataFrame:
+def resample(documents: DataFrame, labels: DataFrame, share: float | None = None, max_good: int = 20_000) -> DataFrame:
     """Draws ``share`` of the documents by importance; by default the share of good ones among the labels.
 
     Returns ``doc_id``, ``log_importance``, ``draw`` (the same with Gumbel noise, which depends on ``doc_id`` only) and
     ``kept``.  ``labels`` has ``doc_id`` and ``quality`` (0 or 1).  Null and empty texts have importance 1.  Repeated rows
     are drawn each for itself, ties by the smaller ``doc_id``.  Without labels every document is kept.
+    ``max_good`` bounds the labelled texts that the model of good ones is counted on.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     if share is None:
@@ -89,7 +91,7 @@ def resample(documents: DataFrame, labels: DataFrame, share: float | None = None
         share = 1.0 if share is None else share
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit("gumbel")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     scored = materialize(
-        documents.select("doc_id", importance(F.col("text"), log_ratios(documents, labels)).alias("log_importance"))
+        documents.select("doc_id", importance(F.col("text"), log_ratios(documents, labels, max_good)).alias("log_importance"))
         .withColumn("draw", F.col("log_importance") - F.log(-F.log(uniform))),
         "importance",
     )

@@ -19,8 +19,6 @@ from shopflow.llm import words
 
 #: Words are told apart by this many bits of their codes.
 BITS = 18
-#: The classifier is fitted on at most so many confirmed toxic texts, and so many unlabelled ones.
-MAX_POSITIVE, MAX_UNLABELLED = 10_000, 20_000
 #: A word gets a weight if its shares of confirmed toxic and of unlabelled texts differ by so many standard errors.
 LEAST_DEVIATION = 5.0
 EPOCHS, BATCHES, STEP, DECAY = 60, 20, 0.05, 1e-3
@@ -108,18 +106,18 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids, positive, lists], ["doc_id", "positive", "numbers"])
 
 
-def train(documents: DataFrame, labels: DataFrame) -> Model:
+def train(documents: DataFrame, labels: DataFrame, max_positive: int = 10_000, max_unlabelled: int = 20_000) -> Model:
     """Learn from the labels that are not held out.
 
-    Takes at most ``MAX_POSITIVE`` texts labelled toxic and ``MAX_UNLABELLED`` of all other texts that are not held out,
-    both by the hash of their id.  The prior is the share of toxic ones among all labels not held out.
+    The model has a fixed number of weights, which a bounded sample settles: at most ``max_positive`` texts labelled toxic
+    and ``max_unlabelled`` of all texts that are not held out, both by the hash of their id.  The prior is the share of toxic ones among all labels not held out.
     """
     learnt = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
     prior = learnt.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
     by_hash = F.xxhash64("doc_id")
-    positive = learnt.filter("toxic = 1").select("doc_id").distinct().orderBy(by_hash, "doc_id").limit(MAX_POSITIVE)
+    positive = learnt.filter("toxic = 1").select("doc_id").distinct().orderBy(by_hash, "doc_id").limit(max_positive)
     others = documents.filter(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id")
-    others = others.orderBy(by_hash, "doc_id").limit(MAX_UNLABELLED)
+    others = others.orderBy(by_hash, "doc_id").limit(max_unlabelled)
     chosen = positive.withColumn("positive", F.lit(True)).union(others.withColumn("positive", F.lit(False)))
     # the limits above bound what is broadcast
     sample = (
@@ -146,14 +144,16 @@ def score(text: Column, model: Model) -> Column:
     return F.arrow_udf(scores, "double")(text)
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def score_toxicity(
+    documents: DataFrame, labels: DataFrame, max_positive: int = 10_000, max_unlabelled: int = 20_000
+) -> DataFrame:
     """Each document's toxicity: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null in either are left out, and labels without a
     document are no harm.  Without any toxic label all texts score the same.  Repeated rows are scored each time.
+    ``max_positive`` and ``max_unlabelled`` bound the texts that the classifier is fitted on; every text is scored.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    scored = documents.select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text"), train(documents, labels)).alias("score")
-    )
+    model = train(documents, labels, max_positive, max_unlabelled)
+    scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
