@@ -38,6 +38,30 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), F.when(den != 0, den.cast("double"))), F.lit(0.0))
 
 
+def _session_flags(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Whether each session, per ``keys``, viewed, carted and paid, and its largest cart value.
+
+    Rows without a session form one group: they count toward no measure but still make their slice appear.
+    """
+    return events.groupBy(*keys, "session_id").agg(
+        F.max(stage_flag("event_type", PRODUCT_VIEW)).alias("v"),
+        F.max(stage_flag("event_type", ADD_TO_CART)).alias("c"),
+        F.max(stage_flag("event_type", PAYMENT_COMPLETED)).alias("p"),
+        F.max("cart_value_inr").cast(MONEY).alias("value"),
+    )
+
+
+def _payment_totals(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The value of all payments per ``keys``, each event id once."""
+    return (
+        events.filter(is_stage("event_type", PAYMENT_COMPLETED))
+        .groupBy(*keys, "event_id")
+        .agg(F.max("cart_value_inr").alias("value"))
+        .groupBy(*keys)
+        .agg(F.sum("value").alias("_completed"))
+    )
+
+
 def kpi_measures(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The five measures for the whole frame, or per ``by`` slice.
 
@@ -45,15 +69,24 @@ def kpi_measures(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     if "event_type" in by:
         raise ValueError("event_type cannot be a slice: every measure sets its own stage filter")
-    keys = list(by)
-    # rows without a session form one group per slice: they count toward
-    # no measure but still make their slice appear
-    sessions = events.groupBy(*keys, "session_id").agg(
-        F.max(stage_flag("event_type", PRODUCT_VIEW)).alias("v"),
-        F.max(stage_flag("event_type", ADD_TO_CART)).alias("c"),
-        F.max(stage_flag("event_type", PAYMENT_COMPLETED)).alias("p"),
-        F.max("cart_value_inr").cast(MONEY).alias("value"),
+    return _measures(_session_flags(events, by), _payment_totals(events, by), list(by))
+
+
+def kpi_measures_by_user_group(events: DataFrame, groups: DataFrame, by: str) -> DataFrame:
+    """The five measures per group of users; ``groups`` has one row per ``user_id`` with its group ``by``.
+
+    Events are summed up per user first, so that the join with the groups carries sessions, not events.  Users without a
+    group, and events without a user, form a slice of their own.
+    """
+    flags = ("v", "c", "p", "value")
+    sessions = _session_flags(events, ["user_id"]).join(groups, "user_id", "left").groupBy(by, "session_id")
+    payments = _payment_totals(events, ["user_id"]).join(groups, "user_id", "left").groupBy(by)
+    return _measures(
+        sessions.agg(*[F.max(c).alias(c) for c in flags]), payments.agg(F.sum("_completed").alias("_completed")), [by]
     )
+
+
+def _measures(sessions: DataFrame, payments: DataFrame, keys: list[str]) -> DataFrame:
     real = F.col("session_id").isNotNull()
     session_side = sessions.groupBy(*keys).agg(
         F.sum(F.when(real, F.col("v"))).alias("_viewed"),
@@ -61,13 +94,6 @@ def kpi_measures(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.sum(F.when(real, F.col("p"))).alias("_paid"),
         F.sum(F.when(real & (F.col("c") == 1) & (F.col("p") == 0), F.col("value"))).alias("_lost"),
     )
-    payments = (
-        events.filter(is_stage("event_type", PAYMENT_COMPLETED))
-        .groupBy(*keys, "event_id")
-        .agg(F.max("cart_value_inr").alias("value"))
-        .groupBy(*keys)
-        .agg(F.sum("value").alias("_completed"))
-    )
     if keys:
         joined = _left_join_null_safe(session_side, payments, keys)
     else:

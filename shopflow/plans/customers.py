@@ -136,8 +136,7 @@ def kpi_panel_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five dashboard measures per RFM segment of each row's user (null: no segment)."""
     events = read_events(spark, base_dir, RFM_INPUT)
     segments = rfm.rfm_segments(events).select("user_id", "Customer_Segment")
-    sliced = events.join(segments, "user_id", "left")
-    return kpis.kpi_measures(sliced, by=["Customer_Segment"])
+    return kpis.kpi_measures_by_user_group(events, segments, "Customer_Segment")
 
 
 def rfm_segment_migration(spark: SparkSession, base_dir: str, days_back: int = 90) -> DataFrame:
