@@ -10,7 +10,7 @@ from shopflow.functions.stages import is_stage
 from shopflow.plans import customers, refresh
 from shopflow.session import output_path
 from shopflow.sources.tables import read_events, read_table
-from shopflow.sources.warehouse import read_csv, write_csv
+from shopflow.sources.warehouse import CSV_FILE_ROWS, read_csv, write_csv
 
 from .conftest import assert_same_rows
 
@@ -26,6 +26,12 @@ def test_csv_keeps_empty_text_and_null_apart(spark, tmp_path):
     assert sorted(map(tuple, read_csv(spark, str(tmp_path / "export"), rows.schema).collect())) == [(1, ""), (2, None), (3, " x ")]
 
 
+def test_csv_files_stay_small_whatever_one_task_writes(spark, tmp_path):
+    write_csv(spark.range(2 * CSV_FILE_ROWS + 1).coalesce(1), str(tmp_path / "export"))
+    assert len(list((tmp_path / "export").glob("*.csv"))) == 3
+    assert read_csv(spark, str(tmp_path / "export"), "id long").distinct().count() == 2 * CSV_FILE_ROWS + 1
+
+
 def test_full_history_run_replaces_months_it_no_longer_has(spark, sf0001):
     history = customers.rfm_snapshot_history(spark, sf0001)
     months = history.select("snapshot_month").distinct().count()
