@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import schemas
+from shopflow.functions.timeexpr import hour_start
 from shopflow.session import output_path
 
 #: Bytes of feed files that one micro-batch takes (at least one file).
 BATCH_BYTES = 256 << 30
 _MONTH = "event_month"
+_PLACE = "_place"
 
 
 def feed_files(base_dir: str) -> str:
@@ -39,13 +41,24 @@ def stream_location(spark: SparkSession, name: str, source: str) -> tuple[str, s
     return checkpoint, f"{root}/results"
 
 
+def without_copies(events: DataFrame) -> DataFrame:
+    """Each different row once.
+
+    Rows are brought together by session and hour before copies are dropped.  Few rows are copies, so dropping them
+    before the shuffle would fill each task's memory with nearly all it reads.  Sessions also stay together in the files,
+    which makes these smaller, and so are the shuffles of what is summed up from them.
+    """
+    place = F.xxhash64(F.coalesce("session_id", "event_id"), hour_start(F.col("event_timestamp")))
+    return events.withColumn(_PLACE, place).repartition(_PLACE).distinct().drop(_PLACE)
+
+
 def _store_new(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
     """Store the events of a batch that no earlier batch brought, and return them.
 
     Copies of an event carry the same month, so only those between the batch's first and last are searched.
     """
     dated = batch.withColumn(_MONTH, F.coalesce(F.substring(F.col("event_timestamp").cast("string"), 1, 7), F.lit("undated")))
-    new = dated.distinct()
+    new = without_copies(dated)
     if batch_id > 0:
         first, last = dated.agg(F.min(_MONTH), F.max(_MONTH)).first()
         stored = (
@@ -54,7 +67,8 @@ def _store_new(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
         )
         new = new.join(stored.select("event_id"), "event_id", "left_anti")
     path = f"{folder}/batch={batch_id}"
-    new.write.mode("overwrite").partitionBy(_MONTH).parquet(path)
+    in_order = new.sortWithinPartitions(_MONTH, "session_id", "event_timestamp")
+    in_order.write.mode("overwrite").partitionBy(_MONTH).parquet(path)
     return batch.sparkSession.read.schema(schemas.USER_EVENTS).parquet(path)
 
 

@@ -10,7 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shopflow.sources.tables import read_events
 from shopflow.streaming import jobs
+from shopflow.streaming.feed import without_copies
 from shopflow.streaming.jobs import EVENT_INGEST_SQL as INGEST_SQL
 from shopflow.streaming.jobs import HOURLY_STAGE_COUNTS_SQL as HOURLY_SQL
 from shopflow.streaming.jobs import SESSION_WINDOWS_SQL as SESSIONS_SQL
@@ -80,6 +82,13 @@ def test_stream_jobs_on_exports_folder(spark, scale):
     compare_with_sql(jobs.stream_hourly_stage_counts(spark, base), HOURLY_SQL, base)
 
 
+def test_copies_are_dropped_after_the_shuffle(spark):
+    """Before it, nearly every row of a task's input would be held in memory."""
+    once = without_copies(read_events(spark, os.path.join(data_root(), "sf0.001")))
+    after, before = once._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "Aggregate" in after and "Aggregate" not in before
+
+
 def test_late_rows_correct_closed_reports(spark):
     """Made-up feed: a view, another one 50 minutes later, and between them one that comes last and joins the two."""
     folder = tempfile.mkdtemp(prefix="feed-")
