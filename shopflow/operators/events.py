@@ -174,6 +174,8 @@ def stage_transitions(next_events: DataFrame) -> DataFrame:
 
 
 COPY_CHUNK = 100_000
+#: Numbers dealt to stored rows, so that a large group of copies can be split between ranges.
+COPY_NUMBERS = 1000
 
 
 def sequence_events(
@@ -188,8 +190,17 @@ def sequence_events(
     ``COPY_CHUNK`` copies; the chunk number is the last sort key, so the
     range pass spreads a large group of copies over several ranges by
     itself and no task expands, or sorts, a whole group.
+
+    With ``materialize_input`` the events are stored once, each with a number
+    as its last sort key.  It splits groups of copies just as well, without a
+    shuffle that collapses them.
     """
     columns = [c for c in EVENT_COLUMNS if c in events.columns]
+    if materialize_input:
+        numbered = events.select(*columns, (F.monotonically_increasing_id() % COPY_NUMBERS).cast("int").alias("_copy"))
+        order = ["session_id", "event_timestamp", "event_id", "_copy"]
+        placed = with_global_position(numbered, order, position_col="_first", materialize_input=True)
+        return _renumbered(placed, F.col("_first"), prefix, start)
     grouped = events.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     chunks = grouped.select(
         "*",
@@ -200,11 +211,14 @@ def sequence_events(
         ["session_id", "event_timestamp", "event_id", "_chunk"],
         position_col="_first",
         weight="_len",
-        materialize_input=materialize_input,
     )
     rows = positioned.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_len") - 1)).alias("_copy"))
+    return _renumbered(rows, F.col("_first") + F.col("_copy"), prefix, start)
+
+
+def _renumbered(rows: DataFrame, position: Column, prefix: str, start: int) -> DataFrame:
     return rows.select(
-        F.concat(F.lit(prefix), (F.col("_first") + F.col("_copy") + F.lit(start)).cast("string")).alias("event_id"),
+        F.concat(F.lit(prefix), (position + F.lit(start)).cast("string")).alias("event_id"),
         F.col("event_id").alias("old_event_id"),
         "user_id",
         "session_id",

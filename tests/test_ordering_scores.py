@@ -3,6 +3,10 @@
 import random
 from decimal import ROUND_HALF_EVEN, Decimal
 
+from pyspark.sql import functions as F
+
+from shopflow.operators import ordering
+from shopflow.operators.events import sequence_events
 from shopflow.operators.ordering import nulls_last_key, with_global_position, with_ranges
 from shopflow.operators.scoring import add_quantile_score
 
@@ -99,3 +103,27 @@ def test_renumbering_a_huge_group_of_copies(spark):
     assert max(hot_ids) - min(hot_ids) == copies - 1 and copies > 2 * COPY_CHUNK
     sessions = sessionize(hot.unionByName(others)).collect()
     assert len(sessions) == 21
+
+
+def test_stored_events_are_renumbered_from_sampled_ranges(spark, monkeypatch):
+    """Made-up events: one has 50,000 copies, which several ranges share."""
+    monkeypatch.setattr(ordering, "SAMPLE_BYTES", 1000)
+    copied = spark.range(50_000).select(F.lit("e").alias("event_id"), F.lit("m").alias("session_id"))
+    others = spark.range(20_000).select(
+        F.concat(F.lit("x"), "id").alias("event_id"), F.when(F.col("id") % 2 == 0, F.concat(F.lit("z"), "id")).alias("session_id")
+    )
+    events = copied.union(others).select(
+        "event_id", F.lit("u").alias("user_id"), "session_id", F.lit("2026-01-01").cast("timestamp_ntz").alias("event_timestamp"),
+        F.lit("Product View").alias("event_type"), F.lit(1).cast("decimal(12,2)").alias("cart_value_inr"),
+    )
+    renumbered = sequence_events(events, materialize_input=True)
+    rows = sorted((int(r.event_id[4:]), r.session_id, r.old_event_id) for r in renumbered.collect())
+    assert [r[0] for r in rows] == list(range(900000, 970000))
+    in_order = sorted(((r.session_id is None, r.session_id or "", r.event_id) for r in events.collect()))
+    assert [(s is None, s or "", e) for _, s, e in rows] == in_order
+
+
+def test_sampled_ranges_have_exact_totals(spark):
+    ranged, n, counts = with_ranges(spark.range(50_000), nulls_last_key(["id"]), 8, sample=0.02)
+    sizes = {r["_order_range"]: r["count"] for r in ranged.groupBy("_order_range").count().collect()}
+    assert n == 8 and counts == [sizes[i] for i in range(n)] and max(counts) < 15_000
