@@ -107,10 +107,10 @@ def refresh_from_csv(
 def refresh_from_csv_exports(
     spark: SparkSession, base_dir: str, rate: Decimal | str = "18.75", lookback_days: int = 180
 ) -> DataFrame:
-    """Export the tables as headed CSV and refresh from these files, at another exchange rate and look-back."""
+    """Export the tables as headed CSV, gzipped, and refresh from these files, at another exchange rate and look-back."""
     folder = output_path(spark, "csv_exports")
     for name in TABLES:
-        write_csv(read_table(spark, base_dir, name), f"{folder}/{name}.csv")
+        write_csv(read_table(spark, base_dir, name), f"{folder}/{name}.csv", compression="gzip")
     customers = refresh_from_csv(spark, folder, rate, lookback_days)
     return customers.withColumn("Monetary", F.col("Monetary").cast("decimal(32,2)"))
 

@@ -120,6 +120,14 @@ def test_customer_metrics_batches_and_repeats(spark, sf001):
     compare_with_sql(warehouse.customer_metrics(spark), CUSTOMER_METRICS_SQL, sf001)
 
 
+def test_refresh_reads_compressed_exports(spark, sf0001):
+    exported = refresh.refresh_from_csv_exports(spark, sf0001).collect()
+    files = os.listdir(output_path(spark, "csv_exports/user_events.csv").removeprefix("file:"))
+    assert exported and any(name.endswith(".csv.gz") for name in files) and not any(name.endswith(".csv") for name in files)
+    refresh.run_full_refresh(spark, sf0001, "18.75", 180)
+    assert_same_rows(exported, spark.table(customers.RFM_TABLE).collect())
+
+
 def test_full_refresh_and_rerun(spark, sf001):
     first = refresh.run_full_refresh(spark, sf001).collect()
     second = refresh.run_full_refresh(spark, sf001).collect()
