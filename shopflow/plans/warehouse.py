@@ -46,6 +46,15 @@ def _replace_from_itself(changed: DataFrame, store: Callable[[DataFrame], DataFr
     return stored
 
 
+def without_user_ids(events: DataFrame, forgotten: DataFrame) -> DataFrame:
+    """``events`` with a null ``user_id`` where it is one of the ``forgotten``.
+
+    The forgotten are held in memory and events pass by them, so a very busy user's events are never sorted in one task.
+    """
+    marked = events.join(forgotten.withColumn("forgotten", F.lit(True)).hint("shuffle_hash"), "user_id", "left")
+    return marked.withColumn("user_id", F.when(F.col("forgotten").isNull(), F.col("user_id"))).select(events.columns)
+
+
 def forget_users(spark: SparkSession, inactive_days: int = 365) -> DataFrame:
     """Remove the ids of users last seen over ``inactive_days`` days before the latest stored event; returns the event table.
 
@@ -58,9 +67,7 @@ def forget_users(spark: SparkSession, inactive_days: int = 365) -> DataFrame:
     latest = last_seen.agg(F.max("last_seen").cast("string")).first()[0]  # as text, it can't shift with the time zone
     cut = F.lit(latest).cast("timestamp_ntz") - days(inactive_days)
     forgotten = last_seen.filter(F.col("user_id").isNotNull() & (F.col("last_seen") < cut)).select("user_id")
-    marked = events.join(forgotten.withColumn("forgotten", F.lit(True)), "user_id", "left")
-    kept_id = F.when(F.col("forgotten").isNull(), F.col("user_id"))
-    stored = _replace_from_itself(marked.withColumn("user_id", kept_id).select(events.columns), publish_events)
+    stored = _replace_from_itself(without_user_ids(events, forgotten), publish_events)
     if spark.catalog.tableExists(RFM_TABLE):
         _replace_from_itself(spark.table(RFM_TABLE).join(forgotten, "user_id", "left_anti"), store_rfm)
     release(last_seen)

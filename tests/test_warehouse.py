@@ -60,6 +60,13 @@ def test_forgotten_users_leave_every_stored_file(spark, scale):
     assert_same_rows(warehouse.forget_users(spark).collect(), rows)
 
 
+def test_events_are_not_sorted_to_forget_users(spark, sf001):
+    events = read_events(spark, sf001)
+    forgotten = events.select("user_id").distinct()
+    plan = warehouse.without_user_ids(events, forgotten)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_event_layout_lookups(spark, odd):
     stored = warehouse.write_event_layout(spark, odd)
     src = read_events(spark, odd)
